@@ -28,20 +28,26 @@ DEFAULT_RUN_TS = _dt.datetime(2025, 1, 1, 0, 0, 0)
 
 # Movement feeds in export order: (feed name, bill type).
 MOVEMENT_FEEDS = (
-    ("transfer_in", 3),
-    ("transfer_back", 4),
-    ("internal_purchase_return", 4),
-    ("purchase_return", 10),
-    ("sale_return", 2),
-    ("sale", 1),
-    ("internal_purchase", 3),
-    ("purchase", 9),
-    ("distribution_return", 4),
-    ("stock_gain", 7),
-    ("stock_loss", 8),
+    ("export_transfer_in", 3),
+    ("export_transfer_back", 4),
+    ("export_internal_purchase_return", 4),
+    ("export_purchase_return", 10),
+    ("export_sale_return", 2),
+    ("export_sale", 1),
+    ("export_internal_purchase", 3),
+    ("export_purchase", 9),
+    ("export_distribution_return", 4),
+    ("export_stock_gain", 7),
+    ("export_stock_loss", 8),
 )
 FEED_ORDER = {name: i for i, (name, _) in enumerate(MOVEMENT_FEEDS)}
-OPENING_FEED = "opening_stock"
+OPENING_FEED = "export_opening_stock"
+FEED_PREFIX = "export_"
+
+
+def feed_name(name: str) -> str:
+    """Full feed name ('sale' and 'export_sale' both give 'export_sale')."""
+    return name if name.startswith(FEED_PREFIX) else FEED_PREFIX + name
 
 # Ledger come_from written by a rebuild, per bill type.
 REBUILD_COME_FROM = {

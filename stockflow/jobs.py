@@ -2,18 +2,28 @@
 
 Every function takes ``(spark, root)`` and returns a DataFrame; parameters
 take their documented defaults (``RunConfig``). Jobs that write reports keep
-them under a fresh folder inside the session's shared folder
-(``spark.checkpoint.dir``).
+them in a fresh folder inside the session's shared folder
+(``spark.checkpoint.dir``), so repeated calls never see each other's runs.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.config import RunConfig
-from stockflow.operators import movements
-from stockflow.session import apply_recommended_conf
+from stockflow.operators import diagnostics, movements, opening, ordering, records, scope, state
+from stockflow.plans import export as export_plan
+from stockflow.session import apply_recommended_conf, new_work_dir
+from stockflow.sinks.store import ReportStore, merge_into
 from stockflow.sources.tables import load_sources
+from stockflow.sources.tenants import load_tenant_sources as _load_tenant_sources
+
+DEFAULT_RUN = RunConfig(run_id="run-0001")
+# Ledger rows per tenant in one bounded export batch.
+DEFAULT_BATCH_ROWS = 100
 
 
 def _src(spark: SparkSession, root: str):
@@ -21,12 +31,72 @@ def _src(spark: SparkSession, root: str):
     return load_sources(spark, root)
 
 
+def _store(spark: SparkSession) -> ReportStore:
+    return ReportStore(spark, new_work_dir(spark, "reports"))
+
+
+# ---- scope ---------------------------------------------------------------
+def gate_tenants(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant: exported or not, and the software label of its records."""
+    return scope.gate_tenants(_src(spark, root).tenants)
+
+
+def insured_goods(spark: SparkSession, root: str) -> DataFrame:
+    """Items with a usable insurer code under the reporting scheme."""
+    return scope.insured_goods(_src(spark, root).goods_mapping)
+
+
+def enrolled_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Stores enrolled in the reporting scheme that hold an insurer store code."""
+    src = _src(spark, root)
+    return scope.enrolled_stores(src.store_enrolment, src.store_master)
+
+
+def visible_goods(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows whose item is not on the tenant's blocklist."""
+    src = _src(spark, root)
+    return scope.visible_goods(src.ledger_doc, src.tenants)
+
+
+def pending_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows still waiting to be reported (retail rows only)."""
+    return scope.pending_ledger(_src(spark, root).ledger_doc)
+
+
+def load_tenant_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Validated, routed tenant manifest (fails on any schema mismatch)."""
+    apply_recommended_conf(spark)
+    return _load_tenant_sources(spark, root)
+
+
+# ---- cleaning ------------------------------------------------------------
+def normalize_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Document-line quantities, prices and money as reported magnitudes."""
+    return records.normalize_line_amounts(_src(spark, root))
+
+
+def normalize_text_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned text money of retail settlements, with a validity flag."""
+    return records.normalize_retail_text_amounts(_src(spark, root))
+
+
+def repair_lot_dates(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Lot dates with missing or absurd years replaced by the reporting defaults."""
+    return records.repair_lot_dates(_src(spark, root).lot_master, cfg.run_date)
+
+
+def derive_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Settlement values of every retail sale and return line."""
+    return records.derive_settlement(_src(spark, root))
+
+
+# ---- movements -----------------------------------------------------------
 def _feed_job(feed: str):
-    def job(spark: SparkSession, root: str, cfg: RunConfig = RunConfig()) -> DataFrame:
+    def job(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
         return movements.export_feed(_src(spark, root), feed, cfg)
 
     job.__name__ = f"export_{feed}"
-    job.__doc__ = f"Pending insured movements of feed '{feed}' as insurance records."
+    job.__doc__ = f"Pending insured movements of feed 'export_{feed}' as insurance records."
     return job
 
 
@@ -43,18 +113,215 @@ export_stock_gain = _feed_job("stock_gain")
 export_stock_loss = _feed_job("stock_loss")
 
 
-def export_movements(spark: SparkSession, root: str, cfg: RunConfig = RunConfig()) -> DataFrame:
+def export_movements(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """All movement feeds of all exported tenants in one result."""
     return movements.export_movements(_src(spark, root), cfg)
 
 
 def attach_source_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each movement ledger row with its source document line and header."""
     return movements.attach_source_documents(_src(spark, root))
 
 
 def classify_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Export feed and bill type of each ledger movement."""
     return movements.classify_movements(_src(spark, root))
 
 
 def enrich_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Linked movements with item, insurer code, supplier, lot and store data."""
     return movements.enrich_movements(_src(spark, root))
+
+
+def export_opening_stock(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Opening stock per ledger row and insurer code."""
+    return opening.export_opening_stock(_src(spark, root), cfg)
+
+
+def opening_records(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Opening stock as 14-column opening report records."""
+    return opening.opening_records(_src(spark, root), cfg)
+
+
+def _run_rows(src, cfg: RunConfig) -> DataFrame:
+    """Movement rows a first run sends: opening rows reopened, rejected rows left out."""
+    rows = movements.movement_rows(src, cfg, ledger=state.reopen_opening_stock(src.ledger_doc))
+    return rows.filter(F.col("reject_field").isNull())
+
+
+def movement_records(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """A first run's movement records in the 49-column report layout."""
+    src = _src(spark, root)
+    numbered = ordering.assign_record_ids(_run_rows(src, cfg))
+    return records.to_movement_records(numbered, src, cfg.run_date)
+
+
+def retail_settlement_records(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Settlement columns of every exported retail sale and return record."""
+    rows = movements.movement_rows(_src(spark, root), cfg)
+    return records.retail_settlement_records(rows.filter(F.col("reject_field").isNull()))
+
+
+def assign_record_ids(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Record ids of all movement records, by feed, business date, ledger id and code."""
+    rows = movements.movement_rows(_src(spark, root), cfg)
+    return ordering.assign_record_ids(rows).select(
+        "tenant_id", "record_id", "ledger_id", "feed", "busi_date", "goods_code"
+    )
+
+
+def next_export_batch(
+    spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN, n: int = DEFAULT_BATCH_ROWS
+) -> DataFrame:
+    """Records of each tenant's oldest ``n`` pending ledger rows."""
+    return ordering.next_export_batch(movements.export_movements(_src(spark, root), cfg), n)
+
+
+def drain_export_batches(
+    spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN, n: int = DEFAULT_BATCH_ROWS
+) -> DataFrame:
+    """The batch each record of a full run falls in when exported ``n`` ledger rows at a time."""
+    rows = movements.feed_columns(_run_rows(_src(spark, root), cfg))
+    return ordering.plan_export_batches(rows, n).select(
+        "tenant_id", "ledger_id", "batch_no", "feed", "bill_type", "goods_code"
+    )
+
+
+def export_rejects(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Retail ledger rows refused for malformed text money."""
+    return diagnostics.export_rejects(movements.movement_rows(_src(spark, root), cfg))
+
+
+def orphan_ledger_links(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger movements whose source line or header is missing."""
+    return diagnostics.orphan_ledger_links(_src(spark, root))
+
+
+def fanout_report(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Ledger rows reported more than once, with their record and code counts."""
+    return diagnostics.fanout_report(movements.export_movements(_src(spark, root), cfg))
+
+
+def pending_backlog_by_reason(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Why each waiting ledger row produced no report record."""
+    return diagnostics.pending_backlog_by_reason(_src(spark, root), cfg)
+
+
+def reopen_opening_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger flags after opening stock is reopened for a run."""
+    led = scope.distinct_ledger(state.reopen_opening_stock(_src(spark, root).ledger_doc))
+    return led.select("tenant_id", F.col("id").alias("ledger_id"), "source_entity", "yb_complete_flag")
+
+
+# ---- runs ----------------------------------------------------------------
+def export_run(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """One full incremental export run; returns the movement records written."""
+    return export_plan.export_run(_src(spark, root), _store(spark), cfg)
+
+
+def write_movement_records(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """A run's movement records as a reader of the report table sees them after commit."""
+    store = _store(spark)
+    export_plan.export_run(_src(spark, root), store, cfg)
+    recs = export_plan.committed_movement_records(store).filter(F.col("run_id") == cfg.run_id)
+    return recs.select(
+        "tenant_id", F.col("id").alias("record_id"), "ledger_id", "feed", "bill_type", "goods_code", "run_id"
+    )
+
+
+def write_opening_stock(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """A run's opening-stock snapshot as a reader sees it after commit."""
+    store = _store(spark)
+    export_plan.export_run(_src(spark, root), store, cfg)
+    snap = export_plan.opening_snapshots(store).filter(F.col("run_id") == cfg.run_id)
+    return snap.select(
+        "tenant_id", "ledger_id", "id", "retail_code", "retail_name", "goods_code", "goods_name",
+        "goods_spec", "goods_type", "goods_unit", "goods_rx_flag", "goods_qty", "upload_date",
+        "software_name", "create_date", "erp_goods_code", "run_id",
+    )
+
+
+def export_retry_after_failure(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """A run stopped before its commit, then retried: the committed records."""
+    src = _src(spark, root)
+    store = _store(spark)
+    try:
+        export_plan.export_run(src, store, cfg, stop_before_commit=True)
+    except export_plan.RunInterrupted:
+        pass
+    return export_plan.export_run(src, store, cfg)
+
+
+def second_export_run(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Per exported tenant: opening and movement records of a second run after a first."""
+    src = _src(spark, root)
+    store = _store(spark)
+    export_plan.export_run(src, store, cfg)
+    second = replace(cfg, run_id=f"{cfg.run_id}-second")
+    recs = export_plan.export_run(src, store, second)
+    snap = export_plan.opening_snapshots(store).filter(F.col("run_id") == second.run_id)
+    tenants = scope.exported_tenants(src.tenants, cfg.default_vendor).select("tenant_id")
+    o = snap.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("opening_records"))
+    m = recs.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("movement_records"))
+    return (
+        tenants.join(o, "tenant_id", "left")
+        .join(m, "tenant_id", "left")
+        .select(
+            "tenant_id",
+            F.coalesce("opening_records", F.lit(0)).cast("bigint").alias("opening_records"),
+            F.coalesce("movement_records", F.lit(0)).cast("bigint").alias("movement_records"),
+        )
+    )
+
+
+def acknowledge_exported(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Ledger flags after a committed first run."""
+    src = _src(spark, root)
+    store = _store(spark)
+    export_plan.export_run(src, store, cfg)
+    acks = export_plan.run_acknowledgements(store, cfg.run_id)
+    return state.acknowledge_exported(src.ledger_doc, acks)
+
+
+def merge_acknowledgements(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """The acknowledgement table after merging a committed run (twice)."""
+    src = _src(spark, root)
+    store = _store(spark)
+    export_plan.export_run(src, store, cfg)
+    export_plan.export_run(src, store, cfg)
+    earlier = store.acknowledgements(export_plan.ACK_SCHEMA, exclude_run=cfg.run_id)
+    run_acks = export_plan.run_acknowledgements(store, cfg.run_id)
+    return state.merge_acknowledgements(earlier, run_acks, cfg.run_id)
+
+
+def merge_movement_records(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """A run's records merged twice into a keyed report table: each record once."""
+    store = _store(spark)
+    recs = export_plan.export_run(_src(spark, root), store, cfg)
+    staged = recs.select(
+        "tenant_id", "record_id", "ledger_id", "feed", "bill_type", "goods_code",
+        F.lit(cfg.run_id).alias("record_run_id"),
+    )
+    keys = ["tenant_id", "record_id"]
+    merge_into(store, "merged_movements", staged, keys, f"{cfg.run_id}-merge")
+    merged = merge_into(store, "merged_movements", staged, keys, f"{cfg.run_id}-merge")
+    return merged.filter(F.col("record_run_id") == cfg.run_id).withColumnRenamed("record_run_id", "run_id")
+
+
+def latest_opening_snapshot(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Each exported tenant's opening stock from its latest committed run."""
+    store = _store(spark)
+    export_plan.export_run(_src(spark, root), store, cfg)
+    return export_plan.latest_opening_snapshot(store).select(
+        "tenant_id", "ledger_id", "goods_code", "retail_code", "goods_qty", "run_id"
+    )
+
+
+def run_report(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Records, ledger rows and rejects per tenant and feed of one run; skipped tenants."""
+    src = _src(spark, root)
+    store = _store(spark)
+    recs = export_plan.export_run(src, store, cfg)
+    snap = export_plan.opening_snapshots(store).filter(F.col("run_id") == cfg.run_id)
+    rejects = export_plan.run_rejects(store, cfg.run_id)
+    return diagnostics.run_report(src.tenants, recs, snap, rejects, cfg.default_vendor)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.config import FEED_ORDER, MOVEMENT_FEEDS, OPENING_ENTITY, RunConfig
+from stockflow.config import FEED_ORDER, FEED_PREFIX, MOVEMENT_FEEDS, OPENING_ENTITY, RunConfig, feed_name
 from stockflow.functions.amounts import magnitude, text_money_valid
 from stockflow.operators import scope
 from stockflow.schemas import DEC, MOVEMENT_COLUMNS
@@ -75,17 +75,17 @@ def _feed_rules() -> list[tuple[str, Column]]:
     own_supplier = F.col("self_flag").eqNullSafe(True)
     resa = F.col("resa_type")
     conditions = {
-        "transfer_in": (cf == "StTransfer") & (io == 1),
-        "transfer_back": (cf == "StTransfer") & io.isNotNull() & (io != 1),
-        "internal_purchase_return": (cf == "SuBack") & own_supplier,
-        "purchase_return": (cf == "SuBack") & ~own_supplier,
-        "sale_return": (cf == "ResaDoc") & (resa == 2),
-        "sale": (cf == "ResaDoc") & (resa == 1),
-        "internal_purchase": (cf == "SuPur") & own_supplier,
-        "purchase": (cf == "SuPur") & ~own_supplier,
-        "distribution_return": cf == "GpcsBack",
-        "stock_gain": cf == "StOf",
-        "stock_loss": cf == "StLs",
+        "export_transfer_in": (cf == "StTransfer") & (io == 1),
+        "export_transfer_back": (cf == "StTransfer") & io.isNotNull() & (io != 1),
+        "export_internal_purchase_return": (cf == "SuBack") & own_supplier,
+        "export_purchase_return": (cf == "SuBack") & ~own_supplier,
+        "export_sale_return": (cf == "ResaDoc") & (resa == 2),
+        "export_sale": (cf == "ResaDoc") & (resa == 1),
+        "export_internal_purchase": (cf == "SuPur") & own_supplier,
+        "export_purchase": (cf == "SuPur") & ~own_supplier,
+        "export_distribution_return": cf == "GpcsBack",
+        "export_stock_gain": cf == "StOf",
+        "export_stock_loss": cf == "StLs",
     }
     return [(name, conditions[name]) for name, _ in MOVEMENT_FEEDS]
 
@@ -140,6 +140,7 @@ def _headers(src: Sources) -> DataFrame:
         "resa_type",
         "supply_id",
         *HEADER_SETTLEMENT,
+        F.lit(True).alias("header_found"),
     )
 
 
@@ -156,6 +157,22 @@ def link_documents(ledger_rows: DataFrame, src: Sources) -> DataFrame:
     return linked.join(_headers(src), ["tenant_id", "family", "doc_id"], "left")
 
 
+def _ledger_columns_all(ledger: DataFrame) -> DataFrame:
+    """Ledger columns the movement plan reads, with ``family`` (NULL: unknown)."""
+    return ledger.select(
+        "tenant_id",
+        F.col("id").alias("ledger_id"),
+        "come_from",
+        "source_entity",
+        "source_id",
+        "inout_flag",
+        "goods_id",
+        "create_dept_id",
+        "retail_flag",
+        ledger_family().alias("family"),
+    )
+
+
 def _ledger_columns(ledger: DataFrame) -> DataFrame:
     return ledger.select(
         "tenant_id",
@@ -280,7 +297,8 @@ def export_movements(src: Sources, cfg: RunConfig = RunConfig(), **kw) -> DataFr
 
 
 def export_feed(src: Sources, feed: str, cfg: RunConfig = RunConfig(), **kw) -> DataFrame:
-    """One movement feed (for example ``'sale'``) in the shared feed columns."""
+    """One movement feed (for example ``'export_sale'``) in the shared feed columns."""
+    feed = feed_name(feed)
     if feed not in FEED_ORDER:
         raise ValueError(f"unknown feed {feed}")
     rows = movement_rows(src, cfg, **kw).filter(F.col("feed") == feed)
@@ -311,7 +329,12 @@ def classify_movements(src: Sources) -> DataFrame:
     return (
         _classified(linked)
         .filter(F.col("feed").isNotNull())
-        .select("tenant_id", "ledger_id", "feed", "bill_type")
+        .select(
+            "tenant_id",
+            "ledger_id",
+            F.regexp_replace("feed", f"^{FEED_PREFIX}", "").alias("feed"),
+            "bill_type",
+        )
     )
 
 

@@ -163,5 +163,5 @@ EXPORT_STOCK_LOSS_SQL = SCOPE_CTES + FEED_SQL_BODIES["stock_loss"]
 
 # Every feed in one result, with the feed's name.
 EXPORT_MOVEMENTS_SQL = SCOPE_CTES + "\nUNION ALL\n".join(
-    f"SELECT *, '{name}' AS feed FROM ({body}) f_{name}" for name, body in FEED_SQL_BODIES.items()
+    f"SELECT *, 'export_{name}' AS feed FROM ({body}) f_{name}" for name, body in FEED_SQL_BODIES.items()
 )
