@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from stockflow.config import RunConfig
 from stockflow.operators import diagnostics, movements, opening, ordering, records, scope, state
+from stockflow.operators import rebuild as _rebuild
 from stockflow.plans import export as export_plan
+from stockflow.plans import rebuild as rebuild_plan
 from stockflow.session import apply_recommended_conf, new_work_dir
 from stockflow.sinks.store import ReportStore, merge_into
 from stockflow.sources.tables import load_sources
@@ -325,3 +327,82 @@ def run_report(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) ->
     snap = export_plan.opening_snapshots(store).filter(F.col("run_id") == cfg.run_id)
     rejects = export_plan.run_rejects(store, cfg.run_id)
     return diagnostics.run_report(src.tenants, recs, snap, rejects, cfg.default_vendor)
+
+
+# ---- rebuild -------------------------------------------------------------
+
+
+def resolve_single_store(spark: SparkSession, root: str, mode: str = "auto") -> DataFrame:
+    """Per third-party tenant: single-store, chain or skipped rebuild."""
+    src = _src(spark, root)
+    return _rebuild.resolve_single_store(src.tenants, src.store_master, mode)
+
+
+def derive_enrolment(spark: SparkSession, root: str) -> DataFrame:
+    """Enrolment of every coded store of the third-party tenants."""
+    src = _src(spark, root)
+    return _rebuild.derive_enrolment(src.tenants, src.store_master)
+
+
+def _rebuild_feed_job(feed):
+    def job(spark: SparkSession, root: str, mode: str = "auto", cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+        src = _src(spark, root)
+        resolved = _rebuild.resolve_single_store(src.tenants, src.store_master, mode)
+        return feed(src, resolved, cfg)
+
+    job.__name__ = feed.__name__
+    job.__doc__ = feed.__doc__
+    return job
+
+
+rebuild_opening = _rebuild_feed_job(_rebuild.rebuild_opening)
+rebuild_delivery = _rebuild_feed_job(_rebuild.rebuild_delivery)
+rebuild_purchase_return = _rebuild_feed_job(_rebuild.rebuild_purchase_return)
+rebuild_sale_return = _rebuild_feed_job(_rebuild.rebuild_sale_return)
+rebuild_sale = _rebuild_feed_job(_rebuild.rebuild_sale)
+rebuild_purchase = _rebuild_feed_job(_rebuild.rebuild_purchase)
+rebuild_distribution_return = _rebuild_feed_job(_rebuild.rebuild_distribution_return)
+rebuild_stock_gain = _rebuild_feed_job(_rebuild.rebuild_stock_gain)
+rebuild_stock_loss = _rebuild_feed_job(_rebuild.rebuild_stock_loss)
+rebuild_purchase_return_single = _rebuild_feed_job(_rebuild.rebuild_purchase_return_single)
+rebuild_purchase_single = _rebuild_feed_job(_rebuild.rebuild_purchase_single)
+rebuild_stock_gain_single = _rebuild_feed_job(_rebuild.rebuild_stock_gain_single)
+rebuild_stock_loss_single = _rebuild_feed_job(_rebuild.rebuild_stock_loss_single)
+
+
+def rebuild_ledger(spark: SparkSession, root: str, mode: str = "auto", cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Rebuilt ledger rows of every third-party tenant with a coded store."""
+    return _rebuild.rebuild_ledger(_rebuild.rebuild_feed_rows(_src(spark, root), mode, cfg))
+
+
+def rebuild_ledger_single_mode(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Rebuilt ledger rows with every tenant credited to its highest coded store."""
+    return rebuild_ledger(spark, root, "single", cfg)
+
+
+def rebuild_rejects(spark: SparkSession, root: str, mode: str = "auto", cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Rebuild feed rows left out for a missing quantity."""
+    return _rebuild.rebuild_rejects(_rebuild.rebuild_feed_rows(_src(spark, root), mode, cfg))
+
+
+def build_ledger(spark: SparkSession, root: str, mode: str = "auto", cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """New ledger headers and lines of the rebuilt tenants."""
+    return _rebuild.build_ledger(_rebuild.rebuild_feed_rows(_src(spark, root), mode, cfg))
+
+
+def replace_ledger(spark: SparkSession, root: str, mode: str = "auto", cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Per tenant ledger and enrolment counts after the rebuilt ledgers replace the old ones."""
+    src = _src(spark, root)
+    store = _store(spark)
+    rebuild_plan.replace_ledger(src, store, replace(cfg, run_id=f"{cfg.run_id}-rebuild"), mode)
+    return rebuild_plan.ledger_counts(rebuild_plan.current_sources(src, store))
+
+
+def rebuild_then_export(spark: SparkSession, root: str, mode: str = "auto", cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """What the rebuilt tenants' new ledgers report when exported."""
+    src = _src(spark, root)
+    store = _store(spark)
+    tenants = rebuild_plan.replace_ledger(src, store, replace(cfg, run_id=f"{cfg.run_id}-rebuild"), mode)
+    current = rebuild_plan.current_sources(src, store)
+    rebuilt = spark.createDataFrame([(t,) for t in tenants], "tenant_id bigint")
+    return movements.export_movements(current, cfg, tenants_in_scope=rebuilt)

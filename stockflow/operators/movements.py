@@ -232,18 +232,24 @@ def movement_rows(
     cfg: RunConfig = RunConfig(),
     ledger: DataFrame | None = None,
     acks: DataFrame | None = None,
+    tenants_in_scope: DataFrame | None = None,
 ) -> DataFrame:
     """All pending insured movements of exported tenants, one row per report record.
 
     ``ledger`` defaults to ``src.ledger_doc`` (pass the reopened ledger in a
-    run); ``acks`` are ledger ids acknowledged by earlier committed runs.
+    run); ``acks`` are ledger ids acknowledged by earlier committed runs;
+    ``tenants_in_scope`` (``tenant_id``) replaces the exported tenants, for
+    example to export rebuilt ledgers.
     Scope filters run on the ledger before any wide join. The result carries
     every column a report layout needs plus ``feed``, ``feed_rank`` and
     ``reject_field`` (malformed retail text money); fan-out rows (several
     insurer codes or enrolments) are repeated.
     """
     ledger = src.ledger_doc if ledger is None else ledger
-    tenants = scope.exported_tenants(src.tenants, cfg.default_vendor)
+    if tenants_in_scope is None:
+        tenants = scope.exported_tenants(src.tenants, cfg.default_vendor)
+    else:
+        tenants = scope.labelled_tenants(src.tenants, tenants_in_scope, cfg.default_vendor)
     rows = ledger.filter(scope.pending_predicate(retail_only=True))
     rows = _ledger_columns(rows)
     rows = rows.join(tenants, "tenant_id")

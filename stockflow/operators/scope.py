@@ -54,6 +54,14 @@ def exported_tenants(tenants: DataFrame, default_vendor: str = "") -> DataFrame:
     )
 
 
+def labelled_tenants(tenants: DataFrame, chosen: DataFrame, default_vendor: str = "") -> DataFrame:
+    """The chosen tenants (any gate result) with their label and login URL."""
+    gate = gate_tenants(tenants, default_vendor).join(chosen.select("tenant_id"), "tenant_id", "left_semi")
+    return gate.join(tenants.select("tenant_id", "login_url"), "tenant_id").select(
+        "tenant_id", "software_name", F.col("login_url").alias("customerurl")
+    )
+
+
 def third_party_tenants(tenants: DataFrame) -> DataFrame:
     """Tenants whose data come from third-party software (the rebuild candidates)."""
     return gate_tenants(tenants).filter(F.col("third_party") == 1).select("tenant_id")
