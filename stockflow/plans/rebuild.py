@@ -98,7 +98,7 @@ def current_sources(src: Sources, store: ReportStore) -> Sources:
 def ledger_counts(src: Sources) -> DataFrame:
     """Per tenant: distinct ledger headers, ledger lines and enrolment rows."""
     def count(df: DataFrame, name: str) -> DataFrame:
-        return df.distinct().groupBy("tenant_id").agg(F.count(F.lit(1)).alias(name))
+        return df.select("tenant_id", "id").distinct().groupBy("tenant_id").agg(F.count(F.lit(1)).alias(name))
 
     out = src.tenants.select("tenant_id")
     for df, name in (
