@@ -160,7 +160,7 @@ def movement_records(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RU
 
 def retail_settlement_records(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Settlement columns of every exported retail sale and return record."""
-    rows = movements.movement_rows(_src(spark, root), cfg)
+    rows = movements.movement_rows(_src(spark, root), cfg, feeds=diagnostics.RETAIL_FEEDS)
     return records.retail_settlement_records(rows.filter(F.col("reject_field").isNull()))
 
 
@@ -191,7 +191,8 @@ def drain_export_batches(
 
 def export_rejects(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Retail ledger rows refused for malformed text money."""
-    return diagnostics.export_rejects(movements.movement_rows(_src(spark, root), cfg))
+    rows = movements.movement_rows(_src(spark, root), cfg, feeds=diagnostics.RETAIL_FEEDS)
+    return diagnostics.export_rejects(rows)
 
 
 def orphan_ledger_links(spark: SparkSession, root: str) -> DataFrame:

@@ -68,6 +68,22 @@ def ledger_family() -> Column:
     )
 
 
+# Ledger come_from and document family each movement feed reads.
+FEED_SOURCES = {
+    "export_transfer_in": ("StTransfer", "war_transfer"),
+    "export_transfer_back": ("StTransfer", "dis_gpcs_back"),
+    "export_internal_purchase_return": ("SuBack", "pur_purchase"),
+    "export_purchase_return": ("SuBack", "pur_purchase"),
+    "export_sale_return": ("ResaDoc", "rsa_resa"),
+    "export_sale": ("ResaDoc", "rsa_resa"),
+    "export_internal_purchase": ("SuPur", "pur_purchase"),
+    "export_purchase": ("SuPur", "pur_purchase"),
+    "export_distribution_return": ("GpcsBack", "dis_gpcs_back"),
+    "export_stock_gain": ("StOf", "war_stof"),
+    "export_stock_loss": ("StLs", "war_stls"),
+}
+
+
 def _feed_rules() -> list[tuple[str, Column]]:
     """(feed, condition) in export order; conditions read the linked, enriched row."""
     cf = F.col("come_from")
@@ -104,7 +120,7 @@ def _classified(df: DataFrame) -> DataFrame:
     )
 
 
-def _lines(src: Sources) -> DataFrame:
+def _lines(src: Sources, families: tuple[str, ...] = MOVEMENT_FAMILIES) -> DataFrame:
     """Movement document lines keyed for the ledger join, with the family's price and money."""
     fam = F.col("family")
     price = F.when(fam == "war_stls", F.col("sk_unit_price")).otherwise(F.col("unit_price"))
@@ -113,7 +129,7 @@ def _lines(src: Sources) -> DataFrame:
         .when(fam == "war_stls", F.col("sk_amount_money"))
         .otherwise(F.col("amount_money"))
     )
-    return src.doc_lines.filter(fam.isin(*MOVEMENT_FAMILIES)).select(
+    return src.doc_lines.filter(fam.isin(*families)).select(
         "tenant_id",
         "family",
         F.col("id").alias("source_id"),
@@ -130,8 +146,8 @@ def _lines(src: Sources) -> DataFrame:
     )
 
 
-def _headers(src: Sources) -> DataFrame:
-    return src.doc_headers.filter(F.col("family").isin(*MOVEMENT_FAMILIES)).select(
+def _headers(src: Sources, families: tuple[str, ...] = MOVEMENT_FAMILIES) -> DataFrame:
+    return src.doc_headers.filter(F.col("family").isin(*families)).select(
         "tenant_id",
         "family",
         F.col("id").alias("doc_id"),
@@ -144,17 +160,20 @@ def _headers(src: Sources) -> DataFrame:
     )
 
 
-def link_documents(ledger_rows: DataFrame, src: Sources) -> DataFrame:
+def link_documents(
+    ledger_rows: DataFrame, src: Sources, families: tuple[str, ...] = MOVEMENT_FAMILIES
+) -> DataFrame:
     """Left-join ledger rows (with ``family``) to their source line and that line's header.
 
     ``ledger_rows`` must be distinct per ledger key. Missing lines or headers
     leave their columns NULL. The ledger side is hash-partitioned on the line
     key before de-duplication, so removing copies and joining the lines share
-    one shuffle.
+    one shuffle. ``families`` limits the document scans to the families the
+    ledger rows can point into.
     """
     keyed = ledger_rows.repartition("tenant_id", "family", "source_id").distinct()
-    linked = keyed.join(_lines(src), ["tenant_id", "family", "source_id"], "left")
-    return linked.join(_headers(src), ["tenant_id", "family", "doc_id"], "left")
+    linked = keyed.join(_lines(src, families), ["tenant_id", "family", "source_id"], "left")
+    return linked.join(_headers(src, families), ["tenant_id", "family", "doc_id"], "left")
 
 
 def _ledger_columns_all(ledger: DataFrame) -> DataFrame:
@@ -233,13 +252,15 @@ def movement_rows(
     ledger: DataFrame | None = None,
     acks: DataFrame | None = None,
     tenants_in_scope: DataFrame | None = None,
+    feeds: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """All pending insured movements of exported tenants, one row per report record.
 
     ``ledger`` defaults to ``src.ledger_doc`` (pass the reopened ledger in a
     run); ``acks`` are ledger ids acknowledged by earlier committed runs;
     ``tenants_in_scope`` (``tenant_id``) replaces the exported tenants, for
-    example to export rebuilt ledgers.
+    example to export rebuilt ledgers; ``feeds`` limits the result to those
+    feeds and the ledger and document scans to the rows they can read.
     Scope filters run on the ledger before any wide join. The result carries
     every column a report layout needs plus ``feed``, ``feed_rank`` and
     ``reject_field`` (malformed retail text money); fan-out rows (several
@@ -250,8 +271,15 @@ def movement_rows(
         tenants = scope.exported_tenants(src.tenants, cfg.default_vendor)
     else:
         tenants = scope.labelled_tenants(src.tenants, tenants_in_scope, cfg.default_vendor)
+    families = MOVEMENT_FAMILIES
     rows = ledger.filter(scope.pending_predicate(retail_only=True))
+    if feeds is not None:
+        sources = [FEED_SOURCES[f] for f in feeds]
+        families = tuple(sorted({family for _, family in sources}))
+        rows = rows.filter(F.col("come_from").isin(*sorted({cf for cf, _ in sources})))
     rows = _ledger_columns(rows)
+    if feeds is not None:
+        rows = rows.filter(F.col("family").isin(*families))
     rows = rows.join(tenants, "tenant_id")
     rows = rows.join(scope.insured_goods(src.goods_mapping, cfg.scheme), ["tenant_id", "goods_id"], "left_semi")
     rows = rows.join(scope.hidden_goods(src.tenants), ["tenant_id", "goods_id"], "left_anti")
@@ -265,8 +293,10 @@ def movement_rows(
     )
     if acks is not None:
         rows = rows.join(acks.select("tenant_id", "ledger_id"), ["tenant_id", "ledger_id"], "left_anti")
-    linked = _with_goods_and_supplier(link_documents(rows, src), src)
+    linked = _with_goods_and_supplier(link_documents(rows, src, families), src)
     classified = _classified(linked).filter(F.col("feed").isNotNull())
+    if feeds is not None:
+        classified = classified.filter(F.col("feed").isin(*feeds))
     codes = scope.item_codes(src.goods_mapping).withColumnRenamed("goods_id", "item_key")
     coded = classified.join(codes, ["tenant_id", "item_key"])
     copies = (F.col("n_map") * F.col("n_enrol")).cast("int")
@@ -307,7 +337,7 @@ def export_feed(src: Sources, feed: str, cfg: RunConfig = RunConfig(), **kw) ->
     feed = feed_name(feed)
     if feed not in FEED_ORDER:
         raise ValueError(f"unknown feed {feed}")
-    rows = movement_rows(src, cfg, **kw).filter(F.col("feed") == feed)
+    rows = movement_rows(src, cfg, feeds=(feed,), **kw)
     return feed_columns(rows).select(*MOVEMENT_COLUMNS)
 
 
