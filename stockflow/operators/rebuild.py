@@ -80,20 +80,87 @@ def _tenants(resolved: DataFrame, *results: str) -> DataFrame:
     return resolved.filter(F.col("result").isin(*results)).select("tenant_id", "store_id")
 
 
-def _coded_store_ids(src: Sources) -> DataFrame:
-    return scope.coded_stores(src.store_master).select("tenant_id", F.col("id").alias("_store"))
+# Document families the rebuild reads.
+REBUILD_FAMILIES = ("dis_gpcs_delivery", "pur_purchase", "rsa_resa", "dis_gpcs_back", "war_stof", "war_stls")
+# Bill types whose lines a single-store tenant credits to its one store,
+# unscoped; every other feed row is scoped like the export.
+SINGLE_STORE_BILLS = (7, 8, 9, 10)
+# Bill types whose scoped rows need the line's item in the item master.
+KNOWN_ITEM_BILLS = (3, 4, 10)
+# Bill types whose store is the header's retail_id (others: create_dept_id).
+RETAIL_STORE_BILLS = (1, 2, 3)
 
 
-def _lines_with_header(src: Sources, family: str, how: str = "inner") -> DataFrame:
-    lines = src.doc_lines.filter(F.col("family") == family).select(
+def rebuild_opening(src: Sources, resolved: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Opening balances from stock history marked as opening, as bill-type 0 rows.
+
+    The quantity is multiplied by the item's number of mapping rows (any
+    scheme, blank codes included); a NULL quantity stays NULL.
+    """
+    hist = src.stock_history.filter(
+        (F.col("memo") == F.lit(OPENING_MEMO)) & ~F.col("yb_complete_flag").eqNullSafe(True)
+    )
+    hist = hist.join(_tenants(resolved, "single", "chain").select("tenant_id"), "tenant_id", "left_semi")
+    hist = hist.join(scope.insured_goods(src.goods_mapping, cfg.scheme), ["tenant_id", "goods_id"], "left_semi")
+    hist = hist.join(scope.hidden_goods(src.tenants), ["tenant_id", "goods_id"], "left_anti")
+    dept_stores = scope.coded_stores(src.store_master).filter(F.col("is_dept").eqNullSafe(True)).select(
+        "tenant_id", F.col("id").alias("dept_id")
+    )
+    hist = hist.join(dept_stores, ["tenant_id", "dept_id"], "left_semi")
+    mapped = (
+        src.goods_mapping.filter(F.col("goods_id").isNotNull())
+        .groupBy("tenant_id", "goods_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return hist.join(mapped, ["tenant_id", "goods_id"]).select(
+        "tenant_id",
+        F.col("id").alias("source_id"),
+        "dept_id",
+        "goods_id",
+        (F.col("goods_qty") * F.col("_n")).cast(SUM_DEC).alias("goods_qty"),
+        "busi_date",
+        F.lit(0).alias("bill_type"),
+    )
+
+
+def document_feed_rows(
+    src: Sources,
+    resolved: DataFrame,
+    cfg: RunConfig = RunConfig(),
+    families: tuple[str, ...] = REBUILD_FAMILIES,
+) -> DataFrame:
+    """Every document-based rebuild feed of every rebuilt tenant, in one pass.
+
+    Document lines are joined to their headers once; expressions then give
+    each line its bill type, store and supplier test, and the scope checks
+    (insured item, not blocklisted, coded store, one row per insurer code)
+    run once for all feeds as joins against small per-tenant sets. Each line
+    falls in at most one feed, decided by its family, its header's type and
+    whether its tenant is rebuilt as a single store or a chain:
+
+    * deliveries (3), sale returns (2), sales (1) and returns to head office
+      (4) are scoped for both kinds of tenant;
+    * purchase returns (10), purchases (9), stock gains (7) and losses (8)
+      are scoped for chains and credited unscoped to the one store of a
+      single-store tenant; there stock lines need no header.
+
+    Purchase returns test the item's default supplier and are credited to the
+    header's ``dept_id``; chain purchases test the document's supplier,
+    single-store purchases the item's default supplier. ``families`` limits
+    the scans. Returns the feed columns plus ``single_store`` (bool).
+    """
+    fam = F.col("family")
+    lines = src.doc_lines.filter(fam.isin(*families)).select(
         "tenant_id",
+        "family",
         F.col("id").alias("source_id"),
         "doc_id",
         "goods_id",
         "goods_qty",
     )
-    headers = src.doc_headers.filter(F.col("family") == family).select(
+    headers = src.doc_headers.filter(fam.isin(*families)).select(
         "tenant_id",
+        "family",
         F.col("id").alias("doc_id"),
         "busi_date",
         "create_dept_id",
@@ -102,101 +169,106 @@ def _lines_with_header(src: Sources, family: str, how: str = "inner") -> DataFra
         "supply_id",
         "pur_type",
         "resa_type",
+        F.lit(True).alias("_header"),
+    )
+    modes = resolved.filter(F.col("result").isin("single", "chain")).select("tenant_id", "result", "store_id")
+    rows = lines.join(modes, "tenant_id").join(headers, ["tenant_id", "family", "doc_id"], "left")
+
+    single = F.col("result") == "single"
+    pur, resa = F.col("pur_type"), F.col("resa_type")
+    bill = (
+        F.when(fam == "dis_gpcs_delivery", F.lit(3))
+        .when((fam == "pur_purchase") & (pur == 2), F.lit(10))
+        .when((fam == "pur_purchase") & (pur == 1), F.lit(9))
+        .when((fam == "rsa_resa") & (resa == 2), F.lit(2))
+        .when((fam == "rsa_resa") & (resa == 1), F.lit(1))
+        .when(fam == "dis_gpcs_back", F.lit(4))
+        .when(fam == "war_stof", F.lit(7))
+        .when(fam == "war_stls", F.lit(8))
+    )
+    rows = rows.withColumn("bill_type", bill).withColumn(
+        "single_store", single & F.col("bill_type").isin(*SINGLE_STORE_BILLS)
+    )
+    # A line without its header only counts in a single-store stock feed.
+    rows = rows.filter(
+        F.col("bill_type").isNotNull()
+        & (F.col("_header").isNotNull() | (F.col("single_store") & F.col("bill_type").isin(7, 8)))
     )
-    return lines.join(headers, ["tenant_id", "doc_id"], how)
-
 
-def _not_own_supplier(rows: DataFrame, src: Sources, supplier: Column) -> DataFrame:
-    """Keep rows whose supplier is not the chain itself (NULL flag or no supplier count)."""
+    goods = src.goods_master.select(
+        "tenant_id", F.col("id").alias("goods_id"), "def_supply_id", F.lit(True).alias("_known")
+    )
+    rows = rows.join(goods, ["tenant_id", "goods_id"], "left")
+    b = F.col("bill_type")
+    supplier = F.when(b == 10, F.col("def_supply_id")).when(
+        b == 9, F.when(F.col("single_store"), F.col("def_supply_id")).otherwise(F.col("supply_id"))
+    )
     own = src.supply_master.filter(F.col("self_flag").eqNullSafe(True)).select(
         "tenant_id", F.col("id").alias("_supplier")
     )
-    return rows.withColumn("_supplier", supplier).join(own, ["tenant_id", "_supplier"], "left_anti")
-
+    rows = rows.withColumn("_supplier", supplier).join(own, ["tenant_id", "_supplier"], "left_anti")
 
-def _with_default_supplier(rows: DataFrame, src: Sources) -> DataFrame:
-    goods = src.goods_master.select("tenant_id", F.col("id").alias("goods_id"), "def_supply_id")
-    return rows.join(goods, ["tenant_id", "goods_id"], "left")
-
-
-def _feed_rows(rows: DataFrame, dept: Column, bill_type: int) -> DataFrame:
-    return rows.select(
+    scoped = ~F.col("single_store")
+    store = F.when(b.isin(*RETAIL_STORE_BILLS), F.col("retail_id")).otherwise(F.col("create_dept_id"))
+    insured = scope.insured_goods(src.goods_mapping, cfg.scheme).withColumn("_insured", F.lit(True))
+    hidden = scope.hidden_goods(src.tenants).withColumn("_hidden", F.lit(True))
+    coded = (
+        scope.coded_stores(src.store_master)
+        .select("tenant_id", F.col("id").alias("_store"), F.lit(True).alias("_coded"))
+        .distinct()
+    )
+    copies = (
+        scope.item_codes(src.goods_mapping)
+        .groupBy("tenant_id", "goods_id")
+        .agg(F.sum("n_map").cast("int").alias("_copies"))
+    )
+    rows = (
+        rows.withColumn("_store", store)
+        .join(insured, ["tenant_id", "goods_id"], "left")
+        .join(hidden, ["tenant_id", "goods_id"], "left")
+        .join(coded, ["tenant_id", "_store"], "left")
+        .join(copies, ["tenant_id", "goods_id"], "left")
+    )
+    n_copies = F.when(b.isin(*KNOWN_ITEM_BILLS), F.when(F.col("_known"), F.col("_copies"))).otherwise(
+        F.col("_copies")
+    )
+    in_scope = (
+        F.col("_insured").eqNullSafe(True)
+        & F.col("_hidden").isNull()
+        & F.col("_coded").eqNullSafe(True)
+        & n_copies.isNotNull()
+    )
+    rows = rows.filter(~scoped | in_scope).withColumn(
+        "_n", F.when(scoped, n_copies).otherwise(F.lit(1))
+    )
+    dept = (
+        F.when(F.col("single_store"), F.col("store_id"))
+        .when(b == 10, F.col("dept_id"))
+        .otherwise(F.col("_store"))
+    )
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(
         "tenant_id",
         "source_id",
         dept.cast("bigint").alias("dept_id"),
         "goods_id",
         "goods_qty",
         "busi_date",
-        F.lit(bill_type).alias("bill_type"),
+        "bill_type",
+        "single_store",
     )
 
 
-def _chain_feed(
-    src: Sources,
-    tenants: DataFrame,
-    rows: DataFrame,
-    store_col: str,
-    dept_col: str,
-    bill_type: int,
-    known_items_only: bool,
-    cfg: RunConfig,
+def _one_feed(
+    src: Sources, resolved: DataFrame, cfg: RunConfig, family: str, bill_type: int, single_store: bool
 ) -> DataFrame:
-    """Scope a family's lines like the export does and repeat them per insurer code."""
-    rows = rows.join(tenants.select("tenant_id"), "tenant_id", "left_semi")
-    rows = rows.join(scope.insured_goods(src.goods_mapping, cfg.scheme), ["tenant_id", "goods_id"], "left_semi")
-    rows = rows.join(scope.hidden_goods(src.tenants), ["tenant_id", "goods_id"], "left_anti")
-    rows = rows.withColumn("_store", F.col(store_col)).join(_coded_store_ids(src), ["tenant_id", "_store"], "left_semi")
-    codes = scope.item_codes(src.goods_mapping)
-    if known_items_only:
-        codes = codes.join(
-            src.goods_master.select("tenant_id", F.col("id").alias("goods_id")), ["tenant_id", "goods_id"], "left_semi"
-        )
-    copies = codes.groupBy("tenant_id", "goods_id").agg(F.sum("n_map").cast("int").alias("_copies"))
-    return _feed_rows(
-        rows.join(copies, ["tenant_id", "goods_id"]).withColumn(
-            "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
-        ),
-        F.col(dept_col),
-        bill_type,
-    )
-
-
-def rebuild_opening(src: Sources, resolved: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
-    """Opening balances from stock history marked as opening, as bill-type 0 rows.
-
-    The quantity is multiplied by the item's number of mapping rows (any
-    scheme, blank codes included); a NULL quantity stays NULL.
-    """
-    hist = src.stock_history.filter(
-        (F.col("memo") == F.lit(OPENING_MEMO)) & ~F.col("yb_complete_flag").eqNullSafe(True)
-    )
-    hist = hist.join(_tenants(resolved, "single", "chain").select("tenant_id"), "tenant_id", "left_semi")
-    hist = hist.join(scope.insured_goods(src.goods_mapping, cfg.scheme), ["tenant_id", "goods_id"], "left_semi")
-    hist = hist.join(scope.hidden_goods(src.tenants), ["tenant_id", "goods_id"], "left_anti")
-    dept_stores = scope.coded_stores(src.store_master).filter(F.col("is_dept").eqNullSafe(True)).select(
-        "tenant_id", F.col("id").alias("dept_id")
-    )
-    hist = hist.join(dept_stores, ["tenant_id", "dept_id"], "left_semi")
-    mapped = (
-        src.goods_mapping.filter(F.col("goods_id").isNotNull())
-        .groupBy("tenant_id", "goods_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return hist.join(mapped, ["tenant_id", "goods_id"]).select(
-        "tenant_id",
-        F.col("id").alias("source_id"),
-        "dept_id",
-        "goods_id",
-        (F.col("goods_qty") * F.col("_n")).cast(SUM_DEC).alias("goods_qty"),
-        "busi_date",
-        F.lit(0).alias("bill_type"),
-    )
+    rows = document_feed_rows(src, resolved, cfg, families=(family,))
+    rows = rows.filter((F.col("bill_type") == bill_type) & (F.col("single_store") == single_store))
+    return rows.drop("single_store")
 
 
 def rebuild_delivery(src, resolved, cfg=RunConfig()):
     """Deliveries from head office to coded stores (bill type 3)."""
-    rows = _lines_with_header(src, "dis_gpcs_delivery")
-    return _chain_feed(src, _tenants(resolved, "single", "chain"), rows, "retail_id", "retail_id", 3, True, cfg)
+    return _one_feed(src, resolved, cfg, "dis_gpcs_delivery", 3, False)
 
 
 def rebuild_purchase_return(src, resolved, cfg=RunConfig()):
@@ -204,98 +276,65 @@ def rebuild_purchase_return(src, resolved, cfg=RunConfig()):
 
     Tested on the document's ``create_dept_id`` but credited to its ``dept_id``.
     """
-    rows = _lines_with_header(src, "pur_purchase").filter(F.col("pur_type") == 2)
-    rows = _not_own_supplier(_with_default_supplier(rows, src), src, F.col("def_supply_id"))
-    return _chain_feed(src, _tenants(resolved, "chain"), rows, "create_dept_id", "dept_id", 10, True, cfg)
+    return _one_feed(src, resolved, cfg, "pur_purchase", 10, False)
 
 
 def rebuild_sale_return(src, resolved, cfg=RunConfig()):
     """Retail sale returns at coded stores (bill type 2)."""
-    rows = _lines_with_header(src, "rsa_resa").filter(F.col("resa_type") == 2)
-    return _chain_feed(src, _tenants(resolved, "single", "chain"), rows, "retail_id", "retail_id", 2, False, cfg)
+    return _one_feed(src, resolved, cfg, "rsa_resa", 2, False)
 
 
 def rebuild_sale(src, resolved, cfg=RunConfig()):
     """Retail sales at coded stores (bill type 1)."""
-    rows = _lines_with_header(src, "rsa_resa").filter(F.col("resa_type") == 1)
-    return _chain_feed(src, _tenants(resolved, "single", "chain"), rows, "retail_id", "retail_id", 1, False, cfg)
+    return _one_feed(src, resolved, cfg, "rsa_resa", 1, False)
 
 
 def rebuild_purchase(src, resolved, cfg=RunConfig()):
     """Purchases from outside suppliers (the document's supplier) at coded stores (bill type 9)."""
-    rows = _lines_with_header(src, "pur_purchase").filter(F.col("pur_type") == 1)
-    rows = _not_own_supplier(rows, src, F.col("supply_id"))
-    return _chain_feed(src, _tenants(resolved, "chain"), rows, "create_dept_id", "create_dept_id", 9, False, cfg)
+    return _one_feed(src, resolved, cfg, "pur_purchase", 9, False)
 
 
 def rebuild_distribution_return(src, resolved, cfg=RunConfig()):
     """Returns to head office from coded stores (bill type 4)."""
-    rows = _lines_with_header(src, "dis_gpcs_back")
-    return _chain_feed(
-        src, _tenants(resolved, "single", "chain"), rows, "create_dept_id", "create_dept_id", 4, True, cfg
-    )
+    return _one_feed(src, resolved, cfg, "dis_gpcs_back", 4, False)
 
 
 def rebuild_stock_gain(src, resolved, cfg=RunConfig()):
     """Stock gains at coded stores of chain tenants (bill type 7)."""
-    rows = _lines_with_header(src, "war_stof")
-    return _chain_feed(src, _tenants(resolved, "chain"), rows, "create_dept_id", "create_dept_id", 7, False, cfg)
+    return _one_feed(src, resolved, cfg, "war_stof", 7, False)
 
 
 def rebuild_stock_loss(src, resolved, cfg=RunConfig()):
     """Stock losses at coded stores of chain tenants (bill type 8)."""
-    rows = _lines_with_header(src, "war_stls")
-    return _chain_feed(src, _tenants(resolved, "chain"), rows, "create_dept_id", "create_dept_id", 8, False, cfg)
-
-
-def _single_feed(src: Sources, resolved: DataFrame, rows: DataFrame, bill_type: int) -> DataFrame:
-    single = _tenants(resolved, "single")
-    return _feed_rows(rows.join(single, "tenant_id"), F.col("store_id"), bill_type)
+    return _one_feed(src, resolved, cfg, "war_stls", 8, False)
 
 
 def rebuild_purchase_return_single(src, resolved, cfg=RunConfig()):
     """Every purchase return line whose item's default supplier is external, at the one store."""
-    rows = _lines_with_header(src, "pur_purchase").filter(F.col("pur_type") == 2)
-    rows = _not_own_supplier(_with_default_supplier(rows, src), src, F.col("def_supply_id"))
-    return _single_feed(src, resolved, rows, 10)
+    return _one_feed(src, resolved, cfg, "pur_purchase", 10, True)
 
 
 def rebuild_purchase_single(src, resolved, cfg=RunConfig()):
     """Every purchase line whose item's default supplier is external, at the one store."""
-    rows = _lines_with_header(src, "pur_purchase").filter(F.col("pur_type") == 1)
-    rows = _not_own_supplier(_with_default_supplier(rows, src), src, F.col("def_supply_id"))
-    return _single_feed(src, resolved, rows, 9)
+    return _one_feed(src, resolved, cfg, "pur_purchase", 9, True)
 
 
 def rebuild_stock_gain_single(src, resolved, cfg=RunConfig()):
     """Every stock gain line (header optional) at the one store."""
-    return _single_feed(src, resolved, _lines_with_header(src, "war_stof", "left"), 7)
+    return _one_feed(src, resolved, cfg, "war_stof", 7, True)
 
 
 def rebuild_stock_loss_single(src, resolved, cfg=RunConfig()):
     """Every stock loss line (header optional) at the one store."""
-    return _single_feed(src, resolved, _lines_with_header(src, "war_stls", "left"), 8)
-
-
-SHARED_FEEDS = (rebuild_opening, rebuild_delivery, rebuild_sale_return, rebuild_sale, rebuild_distribution_return)
-MODE_FEEDS = (
-    (rebuild_purchase_return, rebuild_purchase_return_single),
-    (rebuild_purchase, rebuild_purchase_single),
-    (rebuild_stock_gain, rebuild_stock_gain_single),
-    (rebuild_stock_loss, rebuild_stock_loss_single),
-)
+    return _one_feed(src, resolved, cfg, "war_stls", 8, True)
 
 
 def rebuild_feed_rows(src: Sources, mode: str = "auto", cfg: RunConfig = RunConfig()) -> DataFrame:
-    """Union of every rebuild feed for every rebuilt tenant (repeats kept)."""
+    """Opening balances and every document feed for every rebuilt tenant (repeats kept)."""
     resolved = resolve_single_store(src.tenants, src.store_master, mode)
-    parts = [feed(src, resolved, cfg) for feed in SHARED_FEEDS]
-    for chain, single in MODE_FEEDS:
-        parts += [chain(src, resolved, cfg), single(src, resolved, cfg)]
-    out = parts[0].select(*REBUILD_FEED_COLUMNS)
-    for part in parts[1:]:
-        out = out.unionByName(part.select(*REBUILD_FEED_COLUMNS).withColumn("goods_qty", F.col("goods_qty").cast(SUM_DEC)))
-    return out
+    opening_rows = rebuild_opening(src, resolved, cfg).select(*REBUILD_FEED_COLUMNS)
+    documents = document_feed_rows(src, resolved, cfg).select(*REBUILD_FEED_COLUMNS)
+    return opening_rows.unionByName(documents.withColumn("goods_qty", F.col("goods_qty").cast(SUM_DEC)))
 
 
 def rebuild_rejects(feed_rows: DataFrame) -> DataFrame:
