@@ -156,12 +156,9 @@ class ReportStore:
         acks = acks.join(rebuilt, "tenant_id", "left").filter(
             F.col("rebuilt_at").isNull() | (F.col("committed_at") > F.col("rebuilt_at"))
         )
-        first = Window.partitionBy("tenant_id", "ledger_id").orderBy("committed_at", "run_id")
-        return (
-            acks.withColumn("_n", F.row_number().over(first))
-            .filter(F.col("_n") == 1)
-            .select("tenant_id", "ledger_id", F.col("run_id").alias("first_run_id"))
-        )
+        # Earliest committed run per ledger id, aggregated map-side before the shuffle.
+        first = acks.groupBy("tenant_id", "ledger_id").agg(F.min(F.struct("committed_at", "run_id")).alias("_first"))
+        return first.select("tenant_id", "ledger_id", F.col("_first.run_id").alias("first_run_id"))
 
 
 def merge_into(
