@@ -308,7 +308,9 @@ def merge_movement_records(spark: SparkSession, root: str, cfg: RunConfig = DEFA
     keys = ["tenant_id", "record_id"]
     merge_into(store, "merged_movements", staged, keys, f"{cfg.run_id}-merge")
     merged = merge_into(store, "merged_movements", staged, keys, f"{cfg.run_id}-merge")
-    return merged.filter(F.col("record_run_id") == cfg.run_id).withColumnRenamed("record_run_id", "run_id")
+    return merged.filter(F.col("record_run_id") == cfg.run_id).select(
+        "tenant_id", "record_id", "ledger_id", "feed", "bill_type", "goods_code", F.col("record_run_id").alias("run_id")
+    )
 
 
 def latest_opening_snapshot(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
