@@ -120,15 +120,31 @@ def _classified(df: DataFrame) -> DataFrame:
     )
 
 
+# Line columns that hold price and money in the families that differ; other
+# families use unit_price and amount_money.
+PRICE_COLUMN = {"war_stls": "sk_unit_price"}
+MONEY_COLUMN = {"rsa_resa": "real_money", "war_stls": "sk_amount_money"}
+
+
+def _per_family(families: tuple[str, ...], special: dict[str, str], default: str) -> Column:
+    """The column each of ``families`` keeps a value in, naming no other family's
+    columns, so that the scan reads only what those families need."""
+    chosen = {f: special.get(f, default) for f in families}
+    if len(set(chosen.values())) == 1:
+        return F.col(next(iter(chosen.values())))
+    expr = None
+    for family, column in chosen.items():
+        if column != default:
+            cond = F.col("family") == family
+            expr = F.when(cond, F.col(column)) if expr is None else expr.when(cond, F.col(column))
+    return expr.otherwise(F.col(default))
+
+
 def _lines(src: Sources, families: tuple[str, ...] = MOVEMENT_FAMILIES) -> DataFrame:
     """Movement document lines keyed for the ledger join, with the family's price and money."""
     fam = F.col("family")
-    price = F.when(fam == "war_stls", F.col("sk_unit_price")).otherwise(F.col("unit_price"))
-    money = (
-        F.when(fam == "rsa_resa", F.col("real_money"))
-        .when(fam == "war_stls", F.col("sk_amount_money"))
-        .otherwise(F.col("amount_money"))
-    )
+    price = _per_family(families, PRICE_COLUMN, "unit_price")
+    money = _per_family(families, MONEY_COLUMN, "amount_money")
     return src.doc_lines.filter(fam.isin(*families)).select(
         "tenant_id",
         "family",
