@@ -44,11 +44,13 @@ def export_opening_stock(
     without lines gives NULL. Signs are kept.
     """
     rows = opening_ledger_rows(src, cfg, ledger)
-    lines = (
-        src.ledger_dtl.select("tenant_id", F.col("doc_id").alias("ledger_id"), "goods_qty")
-        .join(rows.select("tenant_id", "ledger_id"), ["tenant_id", "ledger_id"], "left_semi")
-        .groupBy("tenant_id", "ledger_id")
-        .agg(F.sum("goods_qty").alias("line_qty"))
+    # Lines join to the opening rows and are summed there, so the ledger is
+    # read once; grouping on the join key plus row columns needs no new shuffle.
+    line_qty = src.ledger_dtl.select("tenant_id", F.col("doc_id").alias("ledger_id"), F.col("goods_qty").alias("_qty"))
+    summed = (
+        rows.join(line_qty, ["tenant_id", "ledger_id"], "left")
+        .groupBy(*rows.columns)
+        .agg(F.sum("_qty").alias("line_qty"))
     )
     codes = scope.item_codes(src.goods_mapping, blank_codes=True)
     goods = src.goods_master.select(
@@ -62,8 +64,7 @@ def export_opening_stock(
         "rx_flag",
     )
     out = (
-        rows.join(codes, ["tenant_id", "goods_id"])
-        .join(lines, ["tenant_id", "ledger_id"], "left")
+        summed.join(codes, ["tenant_id", "goods_id"])
         .join(goods, ["tenant_id", "goods_id"], "left")
         .withColumn("goods_qty", (F.col("line_qty") * F.col("n_map")).cast(SUM_DEC))
     )
@@ -83,16 +84,22 @@ def export_opening_stock(
 
 
 def opening_records(
-    src: Sources, cfg: RunConfig = RunConfig(), ledger: DataFrame | None = None
+    src: Sources,
+    cfg: RunConfig = RunConfig(),
+    ledger: DataFrame | None = None,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """Opening stock shaped as the 14-column opening report record.
 
     ``tenant_id`` and ``ledger_id`` ride alongside for acknowledgement.
-    ``id`` numbers a tenant's records by (ledger_id, goods_code).
+    ``id`` numbers a tenant's records by (ledger_id, goods_code). Numbering
+    reads its input twice, so a run passes ``rows``, the
+    ``export_opening_stock(..., detail=True)`` rows it has already written.
     """
     from stockflow.operators.ordering import assign_ordered_ids
 
-    rows = export_opening_stock(src, cfg, ledger, detail=True)
+    if rows is None:
+        rows = export_opening_stock(src, cfg, ledger, detail=True)
     ts = F.lit(cfg.run_ts).cast(TS)
     numbered = assign_ordered_ids(
         rows,

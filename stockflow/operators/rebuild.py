@@ -370,7 +370,14 @@ def build_ledger(feed_rows: DataFrame) -> DataFrame:
     Ids number each tenant's rows by bill type, date, source id, store and
     item; a header and its line share the number.
     """
-    rows = rebuild_ledger(feed_rows)
+    return number_ledger_rows(rebuild_ledger(feed_rows))
+
+
+def number_ledger_rows(rows: DataFrame) -> DataFrame:
+    """Ledger rows (:func:`rebuild_ledger`) numbered as headers and lines.
+
+    Numbering reads ``rows`` twice; a run passes rows it has already written.
+    """
     numbered = assign_ordered_ids(
         rows,
         ["tenant_id"],

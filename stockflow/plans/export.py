@@ -118,7 +118,13 @@ def export_run(
         return run_records(store, run_id)
     attempt = store.new_attempt()
 
-    store.write("opening", opening.opening_records(src, cfg, run_ledger(src)), run_id, attempt)
+    # Opening rows are staged so that numbering reads the written copy.
+    opening_rows = opening.export_opening_stock(src, cfg, run_ledger(src), detail=True)
+    store.write("opening_staged", opening_rows, run_id, attempt, partition_by=())
+    opening_staged = store.spark.read.schema(opening_rows.schema).parquet(
+        store.path("opening_staged", run_id, attempt)
+    )
+    store.write("opening", opening.opening_records(src, cfg, rows=opening_staged), run_id, attempt)
 
     rows = staged_rows(src, store, cfg)
     if batch_size is not None:

@@ -23,9 +23,16 @@ from stockflow.sources.tables import Sources
 REPLACED_TABLES = ("ledger_doc", "ledger_dtl", "store_enrolment")
 
 
-def rebuilt_tables(src: Sources, mode: str, cfg: RunConfig) -> dict[str, DataFrame]:
-    """The new ledger headers, lines and enrolment of every rebuilt tenant."""
-    ledger = rebuild.build_ledger(rebuild.rebuild_feed_rows(src, mode, cfg))
+def rebuilt_tables(
+    src: Sources, mode: str, cfg: RunConfig, ledger: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The new ledger headers, lines and enrolment of every rebuilt tenant.
+
+    ``ledger`` is the numbered ledger (:func:`rebuild.build_ledger`), built
+    here when not given.
+    """
+    if ledger is None:
+        ledger = rebuild.build_ledger(rebuild.rebuild_feed_rows(src, mode, cfg))
     headers = ledger.select(
         "tenant_id",
         F.col("header_id").alias("id"),
@@ -71,12 +78,22 @@ def replace_ledger(src: Sources, store: ReportStore, cfg: RunConfig, mode: str =
     if store.committed_attempt(cfg.run_id) is not None:
         return tenants
     attempt = store.new_attempt()
-    for name, df in rebuilt_tables(src, mode, cfg).items():
+    # Stage the ledger rows, then number them once from the written copy;
+    # headers and lines both read the written numbering.
+    rows = rebuild.rebuild_ledger(rebuild.rebuild_feed_rows(src, mode, cfg))
+    staged = _write_and_read(store, "rebuild_rows", rows, cfg.run_id, attempt)
+    numbered = _write_and_read(store, "rebuild_numbered", rebuild.number_ledger_rows(staged), cfg.run_id, attempt)
+    for name, df in rebuilt_tables(src, mode, cfg, numbered).items():
         store.write(f"rebuild_{name}", df.select(*TABLES[name].fieldNames()), cfg.run_id, attempt)
     store.commit(cfg.run_id, attempt, cfg.run_ts, kind="rebuild", tenants=tenants)
     return tenants
 
 
+def _write_and_read(store: ReportStore, table: str, df: DataFrame, run_id: str, attempt: str) -> DataFrame:
+    store.write(table, df, run_id, attempt, partition_by=())
+    return store.spark.read.schema(df.schema).parquet(store.path(table, run_id, attempt))
+
+
 def current_sources(src: Sources, store: ReportStore) -> Sources:
     """Source tables with each rebuilt tenant's ledger and enrolment swapped in."""
     latest = store.rebuilt_tenants()

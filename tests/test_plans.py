@@ -93,3 +93,9 @@ def test_scans_read_only_needed_columns(spark):
     (lines,) = scans(plan, "doc_lines")
     read = re.search(r"ReadSchema: struct<(.*)>", lines).group(1)
     assert "sk_amount_money" not in read and "pack_name" not in read
+
+
+def test_opening_stock_reads_the_ledger_once(spark):
+    plan = formatted_plan(jobs.export_opening_stock(spark, tables_root("sf0.001")))
+    assert len(scans(plan, "ledger_doc")) == 1
+    assert len(scans(plan, "ledger_dtl")) == 1
