@@ -120,6 +120,8 @@ def _classified(df: DataFrame) -> DataFrame:
     )
 
 
+# Partitions over which ledger rows without a source id are spread.
+UNLINKED_SPREAD = 256
 # Line columns that hold price and money in the families that differ; other
 # families use unit_price and amount_money.
 PRICE_COLUMN = {"war_stls": "sk_unit_price"}
@@ -181,14 +183,23 @@ def link_documents(
 ) -> DataFrame:
     """Left-join ledger rows (with ``family``) to their source line and that line's header.
 
-    ``ledger_rows`` must be distinct per ledger key. Missing lines or headers
-    leave their columns NULL. The ledger side is hash-partitioned on the line
-    key before de-duplication, so removing copies and joining the lines share
-    one shuffle. ``families`` limits the document scans to the families the
-    ledger rows can point into.
+    Copies of a ledger row are removed here. Missing lines or headers leave
+    their columns NULL. The ledger side is hash-partitioned on the line key
+    before de-duplication, so removing copies and joining the lines share
+    one shuffle. Rows without a ``source_id`` can link to nothing; their
+    join family is an 'unlinked-N' label no line carries, spread over many
+    values, so they are dealt over many partitions instead of the one a
+    NULL key hashes to. ``families`` limits the document scans to the
+    families the ledger rows can point into.
     """
-    keyed = ledger_rows.repartition("tenant_id", "family", "source_id").distinct()
-    linked = keyed.join(_lines(src, families), ["tenant_id", "family", "source_id"], "left")
+    spread = F.pmod(F.xxhash64("ledger_id"), F.lit(UNLINKED_SPREAD)).cast("string")
+    link_family = F.when(F.col("source_id").isNull(), F.concat(F.lit("unlinked-"), spread)).otherwise(
+        F.col("family")
+    )
+    key = ["tenant_id", "_link_family", "source_id"]
+    keyed = ledger_rows.withColumn("_link_family", link_family).repartition(*key).distinct()
+    lines = _lines(src, families).withColumnRenamed("family", "_link_family")
+    linked = keyed.join(lines, key, "left").drop("_link_family")
     return linked.join(_headers(src, families), ["tenant_id", "family", "doc_id"], "left")
 
 

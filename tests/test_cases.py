@@ -54,6 +54,16 @@ def test_orphan_transfer_is_emitted_with_zero_amounts(spark):
     assert r.busi_date is None and r.document_code is None and float(r.money) == 0 and r.bill_type == 3
 
 
+def test_rows_without_source_are_kept_once(spark):
+    # Two unlinked transfers (one landed twice) and an unlinked sale: transfers are
+    # reported as orphans, the sale has no line to report.
+    t = base(ledger_doc=[ledger(1, 10, "StTransfer", None), ledger(1, 10, "StTransfer", None),
+                         ledger(1, 11, "StTransfer", None), ledger(1, 12, "ResaDoc", None)])
+    rows = movements.export_movements(sources(spark, **t)).collect()
+    assert sorted(r.ledger_id for r in rows) == [10, 11]
+    assert all(r.document_code is None and float(r.goods_qty) == 0 for r in rows)
+
+
 def test_purchase_supplier_rules(spark):
     # The document's supplier is the chain itself while the item's default supplier is not.
     t = base(
