@@ -112,12 +112,18 @@ def export_batch(src: Sources, store: ReportStore, cfg: RunConfig, batch: DataFr
         .join(latest, "run_id", "left_semi")
         .select(*schema.fieldNames())
     )
-    sent = store.read_committed("stream_records", _record_schema(), "stream").select("tenant_id", "ledger_id")
-    candidates = (
-        batch.select(*schema.fieldNames())
-        .unionByName(carried)
-        .join(sent.withColumnRenamed("ledger_id", "id").distinct(), ["tenant_id", "id"], "left_anti")
+    arrived = batch.select(*schema.fieldNames()).unionByName(carried)
+    # Records sent by earlier batches grow without bound, so they are only
+    # probed with this batch's keys (a small side that can be broadcast)
+    # rather than shuffled whole on every batch.
+    keys = arrived.select("tenant_id", "id").distinct()
+    sent = (
+        store.read_committed("stream_records", _record_schema(), "stream")
+        .select("tenant_id", F.col("ledger_id").alias("id"))
+        .join(keys, ["tenant_id", "id"], "left_semi")
+        .distinct()
     )
+    candidates = arrived.join(sent, ["tenant_id", "id"], "left_anti")
     candidates = _pending_carry(candidates, cfg, src).dropDuplicates(["tenant_id", "id"])
     attempt = store.new_attempt()
     store.write("stream_candidates", candidates, run_id, attempt)
