@@ -18,7 +18,7 @@ from stockflow.operators import diagnostics, movements, opening, ordering, recor
 from stockflow.operators import rebuild as _rebuild
 from stockflow.plans import export as export_plan
 from stockflow.plans import rebuild as rebuild_plan
-from stockflow.session import apply_recommended_conf, new_work_dir
+from stockflow.session import apply_recommended_conf, new_work_dir, stage
 from stockflow.sinks.store import ReportStore, merge_into
 from stockflow.sources.tables import load_sources
 from stockflow.sources.tenants import load_tenant_sources as _load_tenant_sources
@@ -154,7 +154,7 @@ def _run_rows(src, cfg: RunConfig) -> DataFrame:
 def movement_records(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """A first run's movement records in the 49-column report layout."""
     src = _src(spark, root)
-    numbered = ordering.assign_record_ids(_run_rows(src, cfg))
+    numbered = ordering.assign_record_ids(stage(_run_rows(src, cfg), "movement-rows"))
     return records.to_movement_records(numbered, src, cfg.run_date)
 
 
@@ -166,7 +166,7 @@ def retail_settlement_records(spark: SparkSession, root: str, cfg: RunConfig = D
 
 def assign_record_ids(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Record ids of all movement records, by feed, business date, ledger id and code."""
-    rows = movements.movement_rows(_src(spark, root), cfg)
+    rows = stage(movements.movement_rows(_src(spark, root), cfg), "movement-rows")
     return ordering.assign_record_ids(rows).select(
         "tenant_id", "record_id", "ledger_id", "feed", "busi_date", "goods_code"
     )
@@ -176,14 +176,14 @@ def next_export_batch(
     spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN, n: int = DEFAULT_BATCH_ROWS
 ) -> DataFrame:
     """Records of each tenant's oldest ``n`` pending ledger rows."""
-    return ordering.next_export_batch(movements.export_movements(_src(spark, root), cfg), n)
+    return ordering.next_export_batch(stage(movements.export_movements(_src(spark, root), cfg), "movements"), n)
 
 
 def drain_export_batches(
     spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN, n: int = DEFAULT_BATCH_ROWS
 ) -> DataFrame:
     """The batch each record of a full run falls in when exported ``n`` ledger rows at a time."""
-    rows = movements.feed_columns(_run_rows(_src(spark, root), cfg))
+    rows = stage(movements.feed_columns(_run_rows(_src(spark, root), cfg)), "movements")
     return ordering.plan_export_batches(rows, n).select(
         "tenant_id", "ledger_id", "batch_no", "feed", "bill_type", "goods_code"
     )

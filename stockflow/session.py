@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results or plan quality. Time zone and datetime
 # rebase modes keep old lot dates (years 1000-1582) exact; AQE re-plans joins
@@ -45,3 +45,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh folder under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, prefix: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    For inputs that a later step reads more than once (numbering reads its
+    input for group counts and again to number), so the upstream plan runs
+    once and the lineage is cut.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, prefix)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

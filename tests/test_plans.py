@@ -16,7 +16,7 @@ from stockflow import jobs
 
 from .conftest import tables_root
 
-# Jobs that only build a plan (no writes while the DataFrame is built).
+# Jobs that return a plan (some after staging the rows they number).
 PLANNED_JOBS = [
     "export_movements",
     "export_opening_stock",
