@@ -29,6 +29,7 @@ def test_text_money(spark):
 
 
 def test_malformed_text_money(spark):
+    # Deliberately malformed money text, made up for the test.
     bad = [" 5", "abc", "1,200.00", "12.5 ", "--1", "+-1", "."]
     good = ["5", "-5", ".5", "5.", "1E-3", "", None]
     df = spark.createDataFrame([(v,) for v in bad + good], "v string")
