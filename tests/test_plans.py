@@ -99,3 +99,26 @@ def test_opening_stock_reads_the_ledger_once(spark):
     plan = formatted_plan(jobs.export_opening_stock(spark, tables_root("sf0.001")))
     assert len(scans(plan, "ledger_doc")) == 1
     assert len(scans(plan, "ledger_dtl")) == 1
+
+
+def test_ledger_is_shuffled_once_before_the_line_join(spark):
+    # With broadcasts off, as for large tables, removing ledger copies and the
+    # join to document lines must share the ledger's single shuffle.
+    before = {k: spark.conf.get(k) for k in (
+        "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for key in before:
+            spark.conf.set(key, "-1")
+        plan = formatted_plan(jobs.attach_source_documents(spark, tables_root("sf0.001")))
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    shuffles = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan)
+    keys = [tuple(re.sub(r"#\d+L?", "", k.strip()) for k in s.split(",")[:-1]) for s in shuffles]
+    line_key = ("tenant_id", "_link_family", "source_id")
+    header_key = ("tenant_id", "family", "doc_id")
+    # One shuffle per side of each join; none of them repartitions the ledger again.
+    assert sorted(keys) == sorted([line_key, line_key, header_key, header_key])
