@@ -60,7 +60,7 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all rows in a row, and where each begins (and the last ends)."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
     if not len(texts) or data is None or not data.size:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
@@ -98,17 +98,22 @@ class Hashes:
         return mix((self.sums[end] - self.sums[start]) * self.back[start])
 
 
-def words(texts: pa.Array, inside: np.ndarray = NOT_SPACE, fold_case: bool = True) -> Words:
-    """Cut every row into words; NULL is an empty text. ``inside`` tells word bytes from
-    separators. With ``fold_case``, words that differ in A-Z and a-z only share a key."""
-    data, offset = utf8(texts)
+def runs(data: np.ndarray, offset: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the longest stretches of ``inside`` bytes begin and end, within rows."""
     own = inside[data]
     cuts = np.unique(offset[(offset > 0) & (offset < len(data))])
     begins, ends = own.copy(), own.copy()
     begins[1:] &= ~own[:-1]
     ends[:-1] &= ~own[1:]
     begins[cuts], ends[cuts - 1] = own[cuts], own[cuts - 1]
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def words(texts: pa.Array, inside: np.ndarray = NOT_SPACE, fold_case: bool = True) -> Words:
+    """Cut every row into words; NULL is an empty text. ``inside`` tells word bytes from
+    separators. With ``fold_case``, words that differ in A-Z and a-z only share a key."""
+    data, offset = utf8(texts)
+    start, end = runs(data, offset, inside)
     key = Hashes(data, fold_case).of(start, end)
     return Words(data, start, end, key, np.searchsorted(start, offset), offset)
 
