@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import text
@@ -196,15 +196,15 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> D
     return docs.mapInArrow(keep, docs.schema)
 
 
-def training_rows(spark: SparkSession, root: str, training: Column) -> DataFrame:
-    """Texts of ``documents`` with their label, where ``training`` holds."""
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    return spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").where(training).join(labels, "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of the documents that ``labels`` cover."""
+    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, one label in four held out of the training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = fit(training_rows(spark, root, ~held_out))
-    scored = score_documents(spark.read.parquet(f"{root}/documents.parquet"), model)
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    model = fit(labelled_texts(docs, labels.where(~held_out)))
+    scored = score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "sentence", "sentence_score")
