@@ -7,7 +7,7 @@ and every link is confirmed on the full sets.
 
 Groups of copies may be of any size. Equal sets are merged first. In each band's bucket
 only the link to its smallest document is tried, which joins most groups; what then still
-lies in different groups of a bucket is compared pair by pair, in blocks of bounded size.
+lies in different groups of a bucket is compared all with all, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: Two documents at the least similarity share no band with a chance of 6 in 100,000.
 BANDS, BAND_VALUES = 36, 5
-#: Members of a bucket that one block holds when all its pairs are compared.
-BLOCK = 512
+#: Members of a bucket, and shingles of theirs, that a block holds when all are compared.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 19
+#: Parts that the copies of one set are dealt to.
+COPY_PARTS = 32
 #: Members that are compared with one copy of a document's set.
 FOLLOWERS = 128
 
@@ -145,32 +147,79 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _pairs_across(members: DataFrame) -> DataFrame:
-    """Likely pairs in the same ``bucket`` but in different components.
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``members`` of each ``bucket`` in groups (i, j) in which any two of them meet.
 
-    A bucket of m members is cut into ceil(m / BLOCK) blocks, and each two blocks meet in a
-    group of their own, so that groups stay small and no pair of a bucket is left out.
+    A bucket is cut into blocks of about ``BLOCK`` members and ``BLOCK_SHINGLES`` shingles at
+    most, and each two blocks meet in a group of their own, so that groups stay small and no
+    pair is left out.
     """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    dealt = members.join(sizes, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    dealt = dealt.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "component", "n_shingles", "brief", "own")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    sizes = members.groupBy("bucket").agg(blocks.alias("blocks"))
+    dealt = members.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return dealt.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("own", "other", "blocks")
+
+
+def _likely_members(members: DataFrame) -> DataFrame:
+    """``bucket`` and ``doc_id`` of members that, by their short signatures, may be linked to
+    one of another component in the bucket."""
 
     def compare(_: tuple, table: pa.Table) -> pa.Table:
-        doc, group, size, own = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "own"))
-        brief = np.frombuffer(b"".join(table["brief"].to_pylist()), np.uint8).reshape(len(doc), -1)
-        i, j = table["i"][0].as_py(), table["j"][0].as_py()
-        found = []
-        for r in range(len(doc)):
-            fits = (group > group[r]) & (100 * np.minimum(size, size[r]) >= SIMILARITY * np.maximum(size, size[r]))
-            at = np.flatnonzero(fits & ((own != own[r]) | (i == j)))
+        group, size = table["component"].to_numpy(), table["n_shingles"].to_numpy()
+        brief = np.frombuffer(b"".join(table["brief"].to_pylist()), np.uint8).reshape(len(group), -1)
+        likely = np.zeros(len(group), bool)
+        for r in range(len(group)):
+            at = np.flatnonzero((group != group[r]) & (100 * np.minimum(size, size[r]) >= SIMILARITY * np.maximum(size, size[r])))
             # Six standard deviations below the least similarity.
-            at = at[(brief[at] == brief[r]).mean(1) >= SIMILARITY / 100 - 6 * np.sqrt(0.1875 / (2 * _HASHES))]
-            found.append(np.stack([np.full(len(at), doc[r]), doc[at]]))
-        a, b = np.concatenate(found, 1)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            likely[r] = ((brief[at] == brief[r]).mean(1) >= SIMILARITY / 100 - 6 * np.sqrt(0.1875 / (2 * _HASHES))).any()
+        return table.select(["bucket", "doc_id"]).filter(pa.array(likely))
+
+    return _in_blocks(members).groupBy("bucket", "i", "j").applyInArrow(compare, "bucket long, doc_id long").distinct()
+
+
+def _with_sets(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the ``shingles`` of each text, eight bytes for each."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text.slices(batch, "text"):
+                hashes, first = shingles(part.column("text"))
+                sets = [hashes[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+    return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, shingles binary")
+
+
+def _linked_members(members: DataFrame) -> DataFrame:
+    """Compare the full sets of all ``members`` of each bucket.
+
+    Returns a pair (a, b) for each member b that links connect to others in its group, a
+    being the first of them, and not every link.
+    """
 
-    return dealt.groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+    def connect(_: tuple, table: pa.Table) -> pa.Table:
+        doc, size = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
+        hashes = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64)
+        _, code, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        common = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[code]
+        order = np.argsort(common, kind="stable")[(common < 0).sum() :]
+        row, common = np.repeat(np.arange(len(doc)), size)[order], common[order]
+        shared = np.zeros((len(doc), len(doc)), np.float32)
+        for low in range(0, int(common[-1]) + 1 if len(common) else 0, 4096):
+            a, b = np.searchsorted(common, [low, low + 4096])
+            has = np.zeros((len(doc), 4096), np.float32)
+            has[row[a:b], common[a:b] - low] = 1
+            shared += has @ has.T
+        linked = 100 * shared >= SIMILARITY * (size[:, None] + size - shared)
+        np.fill_diagonal(linked, True)
+        first, before = np.arange(len(doc)), None
+        while before is None or (first != before).any():
+            first, before = np.where(linked, first, len(doc)).min(1), first
+        b = np.flatnonzero(first != np.arange(len(doc)))
+        return pa.table({"a": pa.array(doc[first[b]], pa.int64()), "b": pa.array(doc[b], pa.int64())})
+
+    return _in_blocks(members).groupBy("bucket", "i", "j").applyInArrow(connect, "a long, b long").distinct()
 
 
 def find_groups(docs: DataFrame) -> DataFrame:
@@ -185,7 +234,10 @@ def find_groups(docs: DataFrame) -> DataFrame:
     every = stage(_signed(docs), "signatures")
     full = every.where("n_shingles > 0 and doc_id is not null")
     classes = full.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = stage(full.join(classes.where("n > 1"), ["set_a", "set_b", "n_shingles"]).where("doc_id != first").select("doc_id", "first"), "copies")
+    # Any one set may have very many copies: they are spread over several keys.
+    spread = classes.where("n > 1").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPY_PARTS - 1).cast("long"))))
+    dealt = full.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)))
+    copies = stage(dealt.join(spread, ["set_a", "set_b", "n_shingles", "part"]).where("doc_id != first").select("doc_id", "first"), "copies")
     single = full.join(copies, "doc_id", "left_anti")
     banded = single.select("doc_id", F.explode("bands").alias("bucket"))
     heads = banded.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head != tail").select("bucket", "head")
@@ -196,8 +248,9 @@ def find_groups(docs: DataFrame) -> DataFrame:
     member = crowded.join(group, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = member.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
     open_members = member.join(mixed, "bucket").join(single.select("doc_id", "n_shingles", "brief"), "doc_id").dropDuplicates(["bucket", "doc_id"])
-    more = _pairs_across(open_members).join(tried, ["a", "b"], "left_anti").join(tried.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    found = links.unionByName(_confirmed(stage(more, "more-pairs"), docs)).unionByName(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    likely = stage(_likely_members(open_members), "likely")
+    sets = _with_sets(docs.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")).withColumn("n_shingles", F.expr("octet_length(shingles) div 8")).dropDuplicates(["doc_id"])
+    found = links.unionByName(_linked_members(likely.join(sets, "doc_id"))).unionByName(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     group = components(found)
     component = F.coalesce("component", "doc_id")
     return every.select("doc_id", "n_shingles").join(group, "doc_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
