@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction or a
-# fraction alone, optional exponent; nothing else (no blanks or separators).
-TEXT_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction alone, optional exponent; nothing else (no blanks, separators or line ends).
+TEXT_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The mantissa of a valid number that is zero (only zeros and a point).
-_ZERO_MANTISSA = r"^[+-]?[0.]*([eE].*)?$"
+_ZERO_MANTISSA = r"^[+-]?[0.]*([eE].*)?\z"
 
 
 def magnitude(col: Column | str) -> Column:

@@ -113,13 +113,18 @@ def run_report(
 ) -> DataFrame:
     """Per exported tenant and feed: records, distinct ledger rows and rejected rows.
 
-    Every exported tenant gets one row per feed (opening stock and the eleven
+    Every exported tenant whose data could be read gets one row per feed (opening stock and the eleven
     movement feeds), zero counts included, status 'exported'; other tenants
     one row with feed NULL and status 'skipped' ('failed' when listed in
     ``failed``). No personal data is read.
     """
     feeds = F.array(*[F.lit(name) for name in (OPENING_FEED, *[n for n, _ in MOVEMENT_FEEDS])])
-    gate = scope.gate_tenants(tenants, default_vendor)
+    gate = scope.gate_tenants(tenants, default_vendor).withColumn("status", F.lit("skipped"))
+    if failed is not None:
+        marks = failed.select("tenant_id", F.lit("failed").alias("_failed")).distinct()
+        gate = gate.join(marks, "tenant_id", "left")
+        gate = gate.withColumn("exported", F.col("exported") & F.col("_failed").isNull())
+        gate = gate.withColumn("status", F.coalesce("_failed", "status"))
     grid = gate.filter("exported").select("tenant_id", F.explode(feeds).alias("feed"))
     counts = (
         records.select("tenant_id", "feed", "ledger_id")
@@ -140,17 +145,12 @@ def run_report(
             F.lit("exported").alias("status"),
         )
     )
-    others = gate.filter(~F.col("exported")).select("tenant_id")
-    status = F.lit("skipped")
-    if failed is not None:
-        others = others.join(failed.select("tenant_id").withColumn("_failed", F.lit(True)), "tenant_id", "left")
-        status = F.when(F.col("_failed"), F.lit("failed")).otherwise(status)
-    skipped = others.select(
+    skipped = gate.filter(~F.col("exported")).select(
         "tenant_id",
         F.lit(None).cast("string").alias("feed"),
         F.lit(0).cast("bigint").alias("records"),
         F.lit(0).cast("bigint").alias("ledger_rows"),
         F.lit(0).cast("bigint").alias("rejected"),
-        status.alias("status"),
+        "status",
     )
     return done.unionByName(skipped)

@@ -411,20 +411,16 @@ def enrich_movements(src: Sources) -> DataFrame:
     linked = _with_goods_and_supplier(link_documents(_ledger_columns(src.ledger_doc), src), src)
     codes = scope.item_codes(src.goods_mapping).withColumnRenamed("goods_id", "item_key")
     coded = linked.join(codes, ["tenant_id", "item_key"])
-    stores = (
-        src.store_master.filter("is_retail")
-        .select(
-            "tenant_id",
-            F.col("id").alias("create_dept_id"),
-            F.col("ybshopcode").alias("retail_code"),
-            "retail_name",
-        )
-        .join(
-            scope.enrolment_counts(src.store_enrolment).withColumnRenamed("store_id", "create_dept_id"),
-            ["tenant_id", "create_dept_id"],
-        )
+    enrolments = scope.enrolment_counts(src.store_enrolment).withColumnRenamed("store_id", "create_dept_id")
+    stores = src.store_master.filter("is_retail").select(
+        "tenant_id",
+        F.col("id").alias("create_dept_id"),
+        F.col("ybshopcode").alias("retail_code"),
+        "retail_name",
     )
-    with_store = coded.join(stores, ["tenant_id", "create_dept_id"], "left")
+    # An enrolment counts even where its store has no retail row.
+    enrolled = enrolments.join(stores, ["tenant_id", "create_dept_id"], "left")
+    with_store = coded.join(enrolled, ["tenant_id", "create_dept_id"], "left")
     lots = src.lot_master.select(
         "tenant_id", F.col("id").alias("lot_id"), "lot_no", "prod_date", "invalid_date"
     )

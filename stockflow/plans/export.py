@@ -153,7 +153,12 @@ def export_run(
 
     written = store.read_attempt("movements", MOVEMENT_RECORD_SCHEMA, run_id, attempt)
     opened = store.read_attempt("opening", OPENING_SCHEMA, run_id, attempt)
-    acks = written.select("tenant_id", "ledger_id", F.lit(False).alias("is_opening")).unionByName(
+    # Opening rows stay pending in later runs whichever feed sent them.
+    openings = run_ledger(src).filter(state.is_opening()).select(
+        "tenant_id", F.col("id").alias("ledger_id"), F.lit(True).alias("_opening")
+    )
+    sent = written.select("tenant_id", "ledger_id").distinct().join(openings.distinct(), ["tenant_id", "ledger_id"], "left")
+    acks = sent.select("tenant_id", "ledger_id", F.coalesce("_opening", F.lit(False)).alias("is_opening")).unionByName(
         opened.select("tenant_id", "ledger_id", F.lit(True).alias("is_opening"))
     )
     store.write("acks", acks.distinct(), run_id, attempt)

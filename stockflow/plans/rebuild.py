@@ -75,7 +75,7 @@ def replace_ledger(src: Sources, store: ReportStore, cfg: RunConfig, mode: str =
     tenants = sorted(
         r["tenant_id"] for r in resolved.filter(F.col("result") != "skip").select("tenant_id").collect()
     )
-    if store.committed_attempt(cfg.run_id) is not None:
+    if store.committed_attempt(cfg.run_id, "rebuild") is not None:
         return tenants
     attempt = store.new_attempt()
     # Stage the ledger rows, then number them once from the written copy;

@@ -93,20 +93,20 @@ class ReportStore:
             raise
 
     def commits(self, kind: str | None = None) -> DataFrame:
-        """Committed attempts: one per run id (the first to commit), with run_ts."""
+        """Committed attempts: one per kind and run id (the first to commit), with run_ts."""
         marks = self._read("commits", COMMIT_SCHEMA, "json")
         if kind is not None:
             marks = marks.filter(F.col("kind") == kind)
-        first = Window.partitionBy("run_id").orderBy("committed_at", "attempt")
+        first = Window.partitionBy("kind", "run_id").orderBy("committed_at", "attempt")
         return (
             marks.withColumn("_n", F.row_number().over(first))
             .filter(F.col("_n") == 1)
             .drop("_n")
         )
 
-    def committed_attempt(self, run_id: str) -> str | None:
-        """The committed attempt of ``run_id``, if any (reads the small marker table)."""
-        rows = self.commits().filter(F.col("run_id") == run_id).select("attempt").collect()
+    def committed_attempt(self, run_id: str, kind: str = "export") -> str | None:
+        """The committed attempt of a ``kind`` of run, if any (reads the small marker table)."""
+        rows = self.commits(kind).filter(F.col("run_id") == run_id).select("attempt").collect()
         return rows[0]["attempt"] if rows else None
 
     def read_committed(self, table: str, schema: T.StructType, kind: str | None = None) -> DataFrame:
@@ -177,7 +177,7 @@ def merge_into(
     schema = staged.schema
     kind = f"merge:{table}"
     current = _current_version(store, table, schema, kind)
-    if store.committed_attempt(version_id) is None:
+    if store.committed_attempt(version_id, kind) is None:
         attempt = store.new_attempt()
         merged = current.drop("run_id", "attempt").join(
             staged.select(*keys).distinct(), keys, "left_anti"

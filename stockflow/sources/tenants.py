@@ -34,12 +34,13 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless UTF-8 manifest ``tenant_id,schema_name,db_name,login_url``.
 
     A malformed line fails the whole read (``FAILFAST``) rather than leaving a
-    partial tenant list.
+    partial tenant list, whichever columns are read.
     """
     return (
         spark.read.schema(MANIFEST_SCHEMA)
         .option("header", "false")
         .option("mode", "FAILFAST")
+        .option("columnPruning", "false")
         .option("encoding", "UTF-8")
         .csv(path)
     )

@@ -1,11 +1,9 @@
 """Streaming ingestion of the ledger and a continuously running movement export.
 
-Ledger rows arrive in ``create_time`` order (when they were written), some
-months after their business date and some twice. De-duplication keys on the
-ledger id plus ``create_time`` under a watermark on ``create_time``: the two
-copies of a row are identical, so they share that time, and the state of a
-key is dropped once the stream has moved past it. Business-date lateness
-plays no part, so no row is dropped for a late business date.
+Ledger rows arrive in any order, some months after they were written and some
+twice. No row is dropped for lateness: each micro-batch is compared with the
+rows already landed, of which only those written on the same days are read,
+since the two copies of a row share their ``create_time``.
 
 The export stream evaluates each micro-batch of new ledger rows, together
 with rows that earlier batches could not report yet, against the whole
@@ -19,6 +17,8 @@ records.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +30,7 @@ from stockflow.schemas import DEC, I, L, S, TABLES, TS
 from stockflow.sinks.store import ReportStore
 from stockflow.sources.tables import Sources
 
-DEFAULT_DELAY = "30 days"
+LANDED_SCHEMA = T.StructType([*TABLES["ledger_doc"].fields, T.StructField("create_day", T.StringType())])
 FEED_COLUMNS = [
     "tenant_id",
     "ledger_id",
@@ -56,41 +56,35 @@ def read_ledger_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
-def dedup_ledger(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Each ledger row once; state is bounded by the watermark on ``create_time``.
-
-    The watermark needs a zoned timestamp, so it runs on ``create_time`` read
-    in the session time zone (UTC).
-    """
-    return (
-        stream.withColumn("_arrived", F.col("create_time").cast("timestamp"))
-        .withWatermark("_arrived", delay)
-        .dropDuplicates(["tenant_id", "id", "_arrived"])
-        .drop("_arrived")
-    )
-
+def land_batch(store: ReportStore, batch: DataFrame, batch_id: int) -> None:
+    """Land the rows of one micro-batch that are not there yet; idempotent per batch id."""
+    run_id = f"land-{batch_id:012d}"
+    if store.committed_attempt(run_id, "land") is not None:
+        return
+    day = F.coalesce(F.date_format("create_time", "yyyy-MM-dd"), F.lit("none"))
+    rows = batch.select(*TABLES["ledger_doc"].fieldNames(), day.alias("create_day"))
+    days = [r["create_day"] for r in rows.select("create_day").distinct().collect()]
+    landed = store.read_committed("landed", LANDED_SCHEMA, "land").filter(F.col("create_day").isin(days))
+    new = rows.dropDuplicates(["tenant_id", "id"]).join(landed.select("tenant_id", "id"), ["tenant_id", "id"], "left_anti")
+    attempt = store.new_attempt()
+    new = new.select(*LANDED_SCHEMA.fieldNames()).repartition("create_day", F.pmod(F.xxhash64("id"), F.lit(8)))
+    store.write("landed", new, run_id, attempt, partition_by=("create_day",))
+    store.commit(run_id, attempt, _dt.datetime(1970, 1, 1), kind="land")
 
-def land_ledger(
-    stream: DataFrame, target: str, checkpoint: str, delay: str = DEFAULT_DELAY
-) -> StreamingQuery:
-    """Land de-duplicated ledger rows as Parquet until the source is drained.
 
-    The file sink commits each batch in its metadata log, so readers of
-    ``target`` see each row once, also after a restart from ``checkpoint``.
-    """
+def land_ledger(stream: DataFrame, store: ReportStore, checkpoint: str) -> StreamingQuery:
+    """Land each ledger row once until the source is drained, also across restarts."""
     return (
-        dedup_ledger(stream, delay)
-        .writeStream.format("parquet")
+        stream.writeStream.foreachBatch(lambda batch, batch_id: land_batch(store, batch, batch_id))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(target)
+        .start()
     )
 
 
-def landed_ledger(spark: SparkSession, target: str) -> DataFrame:
-    """The landed ledger (only files the stream committed)."""
-    return spark.read.schema(TABLES["ledger_doc"]).parquet(target)
+def landed_ledger(store: ReportStore) -> DataFrame:
+    """The landed ledger (only batches the stream committed)."""
+    return store.read_committed("landed", LANDED_SCHEMA, "land").select(*TABLES["ledger_doc"].fieldNames())
 
 
 def _pending_carry(ledger: DataFrame, cfg: RunConfig, src: Sources) -> DataFrame:
@@ -103,7 +97,7 @@ def _pending_carry(ledger: DataFrame, cfg: RunConfig, src: Sources) -> DataFrame
 def export_batch(src: Sources, store: ReportStore, cfg: RunConfig, batch: DataFrame, batch_id: int) -> None:
     """Export one micro-batch of ledger rows (see the module text); idempotent per batch id."""
     run_id = f"stream-{batch_id:012d}"
-    if store.committed_attempt(run_id) is not None:
+    if store.committed_attempt(run_id, "stream") is not None:
         return
     schema = TABLES["ledger_doc"]
     latest = store.commits("stream").agg(F.max("run_id").alias("run_id"))
@@ -153,12 +147,10 @@ def start_export_stream(
     stream: DataFrame,
     checkpoint: str,
     cfg: RunConfig = RunConfig(),
-    delay: str = DEFAULT_DELAY,
 ) -> StreamingQuery:
     """Run the movement export over a ledger stream until the source is drained."""
     return (
-        dedup_ledger(stream, delay)
-        .writeStream.foreachBatch(lambda batch, batch_id: export_batch(src, store, cfg, batch, batch_id))
+        stream.writeStream.foreachBatch(lambda batch, batch_id: export_batch(src, store, cfg, batch, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
