@@ -84,23 +84,37 @@ def _telling_features(sample: DataFrame, most: int) -> np.ndarray:
     return np.sort(best.select("key").toArrow()["key"].to_numpy().view(np.uint64))
 
 
-def _noisy_or(features: np.ndarray, sentence: np.ndarray, document: np.ndarray, plain: np.ndarray, toxic: np.ndarray, size: int, steps: int) -> tuple[np.ndarray, float]:
+class _Labelled(NamedTuple):
+    """Some documents: features of their sentences one after another, how many each sentence
+    has, its document, each document's number of sentences without any, and its label."""
+
+    features: np.ndarray
+    counts: np.ndarray
+    document: np.ndarray
+    plain: np.ndarray
+    toxic: np.ndarray
+
+
+def _slope(at: np.ndarray, x: _Labelled) -> np.ndarray:
+    """Slope of the log-likelihood of the labels by each weight; the last one is the bias."""
+    logit = np.clip(at[-1] + np.add.reduceat(at[x.features], np.cumsum(x.counts) - x.counts), -30, 30)
+    clean = -np.bincount(x.document, np.logaddexp(0, logit), len(x.plain)) - x.plain * np.logaddexp(0, at[-1])
+    # d log-likelihood / d log P(no sentence is toxic)
+    pull = np.where(x.toxic == 1, -np.exp(clean) / np.maximum(-np.expm1(clean), 1e-9), 1.0)
+    by_sentence = -pull[x.document] / (1 + np.exp(-logit))
+    own = np.bincount(x.features, np.repeat(by_sentence, x.counts), len(at) - 1)
+    return np.append(own, by_sentence.sum() - (pull * x.plain).sum() / (1 + np.exp(-at[-1])))
+
+
+def _noisy_or(blocks: list[_Labelled], size: int, steps: int) -> tuple[np.ndarray, float]:
     """Weights by gradient ascent (Adam) on the likelihood of the document labels.
 
-    ``features[i]`` occurs in ``sentence[i]``, sentence j in ``document[j]``; ``plain``
-    counts each document's sentences without any feature.
+    One block is worked on at a time, so that memory beyond the blocks stays small.
     """
     at = np.append(np.zeros(size), -6.0)
     mean, spread = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
-        logit = np.clip(at[-1] + np.bincount(sentence, at[features], len(document)), -30, 30)
-        low = np.logaddexp(0, at[-1])
-        clean = -np.bincount(document, np.logaddexp(0, logit), len(plain)) - plain * low
-        # d log-likelihood / d log P(no sentence is toxic)
-        pull = np.where(toxic == 1, -np.exp(clean) / np.maximum(-np.expm1(clean), 1e-9), 1.0)
-        by_sentence = -pull[document] / (1 + np.exp(-logit))
-        own = np.bincount(features, by_sentence[sentence], size)
-        slope = np.append(own - 0.02 * at[:-1], by_sentence.sum() - (pull * plain).sum() / (1 + np.exp(-at[-1])))
+        slope = sum(_slope(at, x) for x in blocks) - 0.02 * np.append(at[:-1], 0)
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         at = at + 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
     return at[:-1], float(at[-1])
@@ -127,17 +141,20 @@ def fit(labelled: DataFrame, *, most: int = TRAINING_DOCUMENTS, features: int =
                 x = _features(part.column("text"))
                 at = np.minimum(np.searchsorted(chosen, x.key), len(chosen) - 1)
                 hit = np.unique(np.stack([x.sentence, at])[:, chosen[at] == x.key], axis=1)
-                where = np.searchsorted(hit[0], x.first_sentence)
-                lists = [pa.ListArray.from_arrays(pa.array(where.astype(np.int32)), pa.array(v)) for v in hit]
-                yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(np.diff(x.first_sentence)), *lists], ["toxic", "sentences", "sentence", "feature"])
-
-    found = sample.mapInArrow(occurrences, "toxic long, sentences long, sentence array<long>, feature array<long>").toArrow().combine_chunks()
-    lists = found["sentence"].combine_chunks(), found["feature"].combine_chunks()
-    lists = [x.chunk(0) if isinstance(x, pa.ChunkedArray) else x for x in lists]
-    document = np.repeat(np.arange(len(found)), lists[0].value_lengths().to_numpy(zero_copy_only=False))
-    pairs, sentence = np.unique(np.stack([document, lists[0].flatten().to_numpy()]), axis=1, return_inverse=True)
-    plain = found["sentences"].to_numpy() - np.bincount(pairs[0], minlength=len(found))
-    weight, bias = _noisy_or(lists[1].flatten().to_numpy(), sentence.ravel(), pairs[0], plain, found["toxic"].to_numpy(), len(chosen), steps)
+                held, counts = np.unique(hit[0], return_counts=True)
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(by, x.first_sentence).astype(np.int32)), pa.array(v.astype(np.int32)))
+                    for by, v in ((hit[0], hit[1]), (held, counts))
+                ]
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(np.diff(x.first_sentence)), *lists], ["toxic", "sentences", "features", "counts"])
+
+    found = sample.mapInArrow(occurrences, "toxic long, sentences long, features array<int>, counts array<int>").toArrow()
+    blocks = []
+    for part in found.to_batches():
+        document = np.repeat(np.arange(len(part)), part["counts"].value_lengths().to_numpy())
+        plain = part["sentences"].to_numpy() - np.bincount(document, minlength=len(part))
+        blocks.append(_Labelled(part["features"].flatten().to_numpy(), part["counts"].flatten().to_numpy(), document, plain, part["toxic"].to_numpy()))
+    weight, bias = _noisy_or(blocks, len(chosen), steps)
     return Model(chosen, weight, bias)
 
 
