@@ -12,6 +12,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockflow.config import RunConfig
 from stockflow.operators import diagnostics, movements, opening, ordering, records, scope, state
@@ -19,13 +20,19 @@ from stockflow.operators import rebuild as _rebuild
 from stockflow.plans import export as export_plan
 from stockflow.plans import rebuild as rebuild_plan
 from stockflow.session import apply_recommended_conf, new_work_dir, stage
-from stockflow.sinks.store import ReportStore, merge_into
+from stockflow.sinks.store import ReportStore, merge_into, merged_rows
 from stockflow.sources.tables import load_sources
 from stockflow.sources.tenants import load_tenant_sources as _load_tenant_sources
 
 DEFAULT_RUN = RunConfig(run_id="run-0001")
 # Ledger rows per tenant in one bounded export batch.
 DEFAULT_BATCH_ROWS = 100
+# Columns of the keyed report table that runs merge their records into.
+MERGED_SCHEMA = T.StructType(
+    [T.StructField(n, T.LongType()) for n in ("tenant_id", "record_id", "ledger_id")]
+    + [T.StructField("feed", T.StringType()), T.StructField("bill_type", T.IntegerType())]
+    + [T.StructField(n, T.StringType()) for n in ("goods_code", "record_run_id")]
+)
 
 
 def _src(spark: SparkSession, root: str):
@@ -298,19 +305,27 @@ def merge_acknowledgements(spark: SparkSession, root: str, cfg: RunConfig = DEFA
 
 
 def merge_movement_records(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """A run's records merged twice into a keyed report table: each record once."""
+    """A run's records merged twice into a keyed report table before they are acknowledged."""
+    store, keys = _store(spark), ["tenant_id", "record_id"]
+
+    def merge(written: DataFrame) -> None:
+        staged = written.select(
+            "tenant_id", F.col("id").alias("record_id"), "ledger_id", "feed", "bill_type", "goods_code",
+            F.lit(cfg.run_id).alias("record_run_id"),
+        )
+        for version in ("merge", "merge-again"):
+            merge_into(store, "merged_movements", staged, keys, f"{cfg.run_id}-{version}")
+
+    export_plan.export_run(_src(spark, root), store, cfg, deliver=merge)
+    merged = merged_rows(store, "merged_movements", MERGED_SCHEMA).select(*MERGED_SCHEMA.fieldNames())
+    return merged.filter(F.col("record_run_id") == cfg.run_id).withColumnRenamed("record_run_id", "run_id")
+
+
+def store_day_summary(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Reported totals per store, day and bill type of all committed runs."""
     store = _store(spark)
-    recs = export_plan.export_run(_src(spark, root), store, cfg)
-    staged = recs.select(
-        "tenant_id", "record_id", "ledger_id", "feed", "bill_type", "goods_code",
-        F.lit(cfg.run_id).alias("record_run_id"),
-    )
-    keys = ["tenant_id", "record_id"]
-    merge_into(store, "merged_movements", staged, keys, f"{cfg.run_id}-merge")
-    merged = merge_into(store, "merged_movements", staged, keys, f"{cfg.run_id}-merge")
-    return merged.filter(F.col("record_run_id") == cfg.run_id).select(
-        "tenant_id", "record_id", "ledger_id", "feed", "bill_type", "goods_code", F.col("record_run_id").alias("run_id")
-    )
+    export_plan.export_run(_src(spark, root), store, cfg)
+    return export_plan.store_day_summary(export_plan.committed_movement_records(store))
 
 
 def latest_opening_snapshot(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -374,8 +389,10 @@ rebuild_stock_loss_single = _rebuild_feed_job(_rebuild.rebuild_stock_loss_single
 
 
 def rebuild_ledger(spark: SparkSession, root: str, mode: str = "auto", cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Rebuilt ledger rows of every third-party tenant with a coded store."""
-    return _rebuild.rebuild_ledger(_rebuild.rebuild_feed_rows(_src(spark, root), mode, cfg))
+    """Replace the ledger of every third-party tenant with a coded store; the rows written."""
+    store, run = _store(spark), replace(cfg, run_id=f"{cfg.run_id}-rebuild")
+    rebuild_plan.replace_ledger(_src(spark, root), store, run, mode)
+    return rebuild_plan.rebuilt_rows(store, run.run_id)
 
 
 def rebuild_ledger_single_mode(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:

@@ -21,6 +21,8 @@ once committed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,12 +106,15 @@ def export_run(
     cfg: RunConfig,
     stop_before_commit: bool = False,
     batch_size: int | None = None,
+    deliver: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
     """Run one export (see the module text) and return its committed records.
 
     ``batch_size`` bounds the run to each tenant's oldest ``batch_size``
     pending ledger rows (their fan-out records kept together); ``None`` sends
-    everything. Returns :func:`run_records` of the run.
+    everything. ``deliver`` gets the written movement records before anything is
+    acknowledged; a retried run calls it again with the same records and ids, so it
+    has to replace what it delivered before. Returns :func:`run_records` of the run.
     """
     if not cfg.run_id:
         raise ValueError("an export run needs a run_id")
@@ -152,6 +157,8 @@ def export_run(
     )
 
     written = store.read_attempt("movements", MOVEMENT_RECORD_SCHEMA, run_id, attempt)
+    if deliver is not None:
+        deliver(written)
     opened = store.read_attempt("opening", OPENING_SCHEMA, run_id, attempt)
     # Opening rows stay pending in later runs whichever feed sent them.
     openings = run_ledger(src).filter(state.is_opening()).select(
@@ -210,6 +217,21 @@ def run_acknowledgements(store: ReportStore, run_id: str) -> DataFrame:
     return store.read_committed("acks", ACK_SCHEMA, "export").filter(F.col("run_id") == run_id)
 
 
+def store_day_summary(records: DataFrame) -> DataFrame:
+    """Records, quantity and money per tenant, store code, business day and bill type.
+
+    An insurer reconciles what it received against these totals, so every record counts,
+    also those that one ledger row gave rise to together. Amounts are magnitudes; the
+    bill type tells the direction. A NULL store code or date is a group of its own.
+    """
+    total = "decimal(28,4)"
+    return records.groupBy("tenant_id", "retail_code", F.to_date("busi_date").alias("busi_day"), "bill_type").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum("goods_qty").cast(total).alias("goods_qty"),
+        F.sum("money").cast(total).alias("money"),
+    )
+
+
 def opening_snapshots(store: ReportStore) -> DataFrame:
     """All committed opening-stock snapshots with run_id and run_ts."""
     return store.read_committed("opening", OPENING_SCHEMA, "export")

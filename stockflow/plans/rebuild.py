@@ -89,6 +89,14 @@ def replace_ledger(src: Sources, store: ReportStore, cfg: RunConfig, mode: str =
     return tenants
 
 
+def rebuilt_rows(store: ReportStore, run_id: str) -> DataFrame:
+    """The ledger rows that a committed rebuild wrote."""
+    attempt = store.committed_attempt(run_id, "rebuild")
+    if attempt is None:
+        raise ValueError(f"no committed rebuild {run_id}")
+    return store.spark.read.parquet(store.path("rebuild_rows", run_id, attempt))
+
+
 def _write_and_read(store: ReportStore, table: str, df: DataFrame, run_id: str, attempt: str) -> DataFrame:
     store.write(table, df, run_id, attempt, partition_by=())
     return store.spark.read.schema(df.schema).parquet(store.path(table, run_id, attempt))

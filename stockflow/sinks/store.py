@@ -188,6 +188,11 @@ def merge_into(
     return current.drop("run_id", "attempt")
 
 
+def merged_rows(store: ReportStore, table: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a table that :func:`merge_into` has written."""
+    return _current_version(store, table, schema, f"merge:{table}").drop("run_id", "attempt")
+
+
 def _current_version(store: ReportStore, table: str, schema: T.StructType, kind: str) -> DataFrame:
     marks = store.commits(kind)
     latest = marks.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).limit(1)

@@ -13,6 +13,8 @@ import re
 import pytest
 
 from stockflow import jobs
+from stockflow.operators import rebuild
+from stockflow.sources.tables import load_sources
 
 from .conftest import tables_root
 
@@ -83,7 +85,9 @@ def test_every_table_is_scanned_once_per_movement_export(spark):
 
 
 def test_rebuild_reads_documents_once(spark):
-    plan = formatted_plan(jobs.rebuild_ledger(spark, tables_root("sf0.001")))
+    rows = rebuild.rebuild_feed_rows(load_sources(spark, tables_root("sf0.001")), "auto", jobs.DEFAULT_RUN)
+    plan = formatted_plan(rebuild.rebuild_ledger(rows))
+    assert not re.search("EvalPython|InPandas|SinglePartition", plan)
     assert len(scans(plan, "doc_lines")) == 1
     assert len(scans(plan, "doc_headers")) == 1
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,7 +14,7 @@ from stockflow.functions.amounts import text_money_valid
 from stockflow.operators import diagnostics, movements
 from stockflow.plans import export
 from stockflow.session import new_work_dir
-from stockflow.sinks.store import ReportStore
+from stockflow.sinks.store import ReportStore, merge_into, merged_rows
 from stockflow.sources.tenants import read_manifest
 from stockflow.streaming import ledger as streaming
 
@@ -43,6 +44,33 @@ def test_a_run_id_belongs_to_its_kind_of_run(spark):
     assert reports.committed_attempt("x", "rebuild") == "1"
 
 
+def test_records_are_delivered_before_they_are_acknowledged(spark):
+    t = base(
+        ledger_doc=[ledger(1, 10, "StOf", 100), ledger(1, 11, "StOf", 101)],
+        doc_lines=[line("war_stof", 1, 100, 5, qty="3", money="1.5"), line("war_stof", 1, 101, 5, qty="-4", money="2")],
+        doc_headers=[header("war_stof", 1, 5)],
+    )
+    reports, seen = ReportStore(spark, new_work_dir(spark, "runs")), []
+
+    def deliver(written):
+        seen.append((written.count(), reports.committed_attempt("a")))
+
+    export.export_run(sources(spark, **t), reports, RunConfig(run_id="a"), deliver=deliver)
+    assert seen == [(2, None)]
+    (total,) = export.store_day_summary(export.committed_movement_records(reports)).collect()
+    assert (total.tenant_id, total.busi_day, total.records) == (1, dt.date(2023, 5, 1), 2)
+    assert (total.goods_qty, total.money) == (Decimal("7.0000"), Decimal("3.5000"))
+
+
+def test_merge_replaces_a_key_and_keeps_the_others(spark):
+    reports = ReportStore(spark, new_work_dir(spark, "runs"))
+    for version, rows in (("1", [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]), ("2", [(1, 2, "new"), (1, 3, "d")])):
+        staged = spark.createDataFrame(rows, "tenant_id long, record_id long, v string")
+        merge_into(reports, "merged", staged, ["tenant_id", "record_id"], version)
+    got = merged_rows(reports, "merged", staged.schema).select("tenant_id", "record_id", "v").collect()
+    assert sorted(map(tuple, got)) == [(1, 1, "a"), (1, 2, "new"), (1, 3, "d"), (2, 1, "c")]
+
+
 def test_late_tenant_is_landed_and_copies_are_not(spark):
     work = new_work_dir(spark, "late")
     reports = ReportStore(spark, f"{work}/landed")
