@@ -1,8 +1,9 @@
 """Toxicity of documents learned from document labels by multiple-instance learning.
 
 A document is toxic if any of its sentences is. A sentence's probability is a logistic
-function of its words and word beginnings, and a document's is the noisy-or of its
-sentences'. Only documents have labels, so the fit has to find the sentences itself;
+function of its words and word beginnings, and a document's is the noisy-or of what its
+sentences add to the probability that any sentence has, so that length alone makes no
+document toxic. Only documents have labels, so the fit has to find the sentences itself;
 ``sentence`` and ``sentence_score`` point at the worst one.
 """
 
@@ -168,7 +169,8 @@ def _score(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nd
         hit = np.flatnonzero(model.key[at] == x.key)
         pairs = np.unique(np.stack([x.sentence[hit], at[hit]]), axis=1)
         logit += np.bincount(pairs[0], model.weight[pairs[1]], count)
-    score = -np.expm1(-text.row_sums(np.logaddexp(0, logit), x.first_sentence))
+    added = np.maximum(np.logaddexp(0, logit) - np.logaddexp(0, model.bias), 0)
+    score = -np.expm1(-text.row_sums(added, x.first_sentence))
     row = np.repeat(np.arange(rows), np.diff(x.first_sentence))
     order = np.lexsort((np.arange(count), -logit, row))
     worst, top = np.full(rows, -1), np.zeros(rows)

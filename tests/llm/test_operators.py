@@ -167,6 +167,8 @@ def test_toxic_sentences_are_learned_from_documents(spark):
     assert got[201].sentence == "You grubble snork"
     assert all(got[300 + i].score < toxicity.THRESHOLD for i in range(len(ODD)))
     assert toxicity.drop_toxic(frame(spark, texts), model).count() == 200
+    long = frame(spark, ["The river met a stone. " * 100_000, "The river met a stone. " * 100_000 + "You grubble snork."])
+    assert [r.doc_id for r in toxicity.drop_toxic(long, model).collect()] == [0]
 
 
 def test_mix_meets_its_targets(docs):
