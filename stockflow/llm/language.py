@@ -19,16 +19,17 @@ from stockflow.llm import lattice, text
 from stockflow.llm.likelihood import VOCABULARY, _scores, count_words
 from stockflow.session import stage
 
-#: Most training documents of a language that the piece probabilities are fitted to.
+#: Most different training texts of a language that the piece probabilities are fitted to.
 TRAINING_DOCUMENTS = 2000
 UNKNOWN = "und"
 
 
 def _sample(docs: DataFrame, most: int) -> tuple[DataFrame, list[str]]:
-    """About ``most`` documents of each language, chosen by a hash of their text."""
-    sizes = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    """About ``most`` different texts of each language, chosen by a hash, with all copies."""
+    copies = F.xxhash64("text", F.lit(11))
+    sizes = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(F.countDistinct(copies).alias("n")).collect()}
     share = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, most / n))]) if sizes else F.create_map(F.lit(""), F.lit(0.0))
-    draw = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod(copies, F.lit(1 << 30)) / float(1 << 30)
     return docs.where(draw < share[F.col("lang")]), sorted(sizes)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stockflow.llm import text
 from stockflow.session import stage
 
-#: Most labelled documents that the weights are fitted to.
+#: Most different labelled texts that the weights are fitted to.
 TRAINING_DOCUMENTS = 40_000
 #: Most words and word beginnings that get a weight.
 FEATURES = 4000
@@ -63,8 +63,11 @@ def _features(texts: pa.Array) -> _Features:
     return _Features(np.concatenate([x.key, begin]), np.concatenate([sentence, sentence]), first, x)
 
 
-def _telling_features(sample: DataFrame, most: int) -> np.ndarray:
-    """Keys whose share among toxic documents differs most from that among the others."""
+def _telling_features(sample: DataFrame, most: int, weight: tuple[float, float]) -> np.ndarray:
+    """Keys whose share among toxic documents differs most from that among the others.
+
+    A clean and a toxic row count as much as ``weight`` says.
+    """
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,8 +79,8 @@ def _telling_features(sample: DataFrame, most: int) -> np.ndarray:
                 codes, where = text.distinct(pairs[0])
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[0][where]), pa.array(np.bincount(codes, toxic, len(where)).astype(np.int64)), pa.array(np.bincount(codes, 1 - toxic, len(where)).astype(np.int64))], ["key", "toxic", "clean"])
 
-    toxic, clean = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
-    counts = sample.select("text", "toxic").mapInArrow(present, "key long, toxic long, clean long").groupBy("key").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
+    toxic, clean = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)) * weight[1], F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0)) * weight[0]).first()
+    counts = sample.select("text", "toxic").mapInArrow(present, "key long, toxic long, clean long").groupBy("key").agg((F.sum("toxic") * weight[1]).alias("a"), (F.sum("clean") * weight[0]).alias("b"))
     seen = F.col("a") + F.col("b")
     usual = seen * (toxic / max(1, toxic + clean))
     surprise = (F.col("a") - usual) / F.sqrt(usual + 0.5)
@@ -87,13 +90,15 @@ def _telling_features(sample: DataFrame, most: int) -> np.ndarray:
 
 class _Labelled(NamedTuple):
     """Some documents: features of their sentences one after another, how many each sentence
-    has, its document, each document's number of sentences without any, and its label."""
+    has, its document, each document's number of sentences without any, its label, and how
+    many documents it stands for."""
 
     features: np.ndarray
     counts: np.ndarray
     document: np.ndarray
     plain: np.ndarray
     toxic: np.ndarray
+    weight: np.ndarray
 
 
 def _slope(at: np.ndarray, x: _Labelled) -> np.ndarray:
@@ -101,7 +106,7 @@ def _slope(at: np.ndarray, x: _Labelled) -> np.ndarray:
     logit = np.clip(at[-1] + np.add.reduceat(at[x.features], np.cumsum(x.counts) - x.counts), -30, 30)
     clean = -np.bincount(x.document, np.logaddexp(0, logit), len(x.plain)) - x.plain * np.logaddexp(0, at[-1])
     # d log-likelihood / d log P(no sentence is toxic)
-    pull = np.where(x.toxic == 1, -np.exp(clean) / np.maximum(-np.expm1(clean), 1e-9), 1.0)
+    pull = np.where(x.toxic == 1, -np.exp(clean) / np.maximum(-np.expm1(clean), 1e-9), 1.0) * x.weight
     by_sentence = -pull[x.document] / (1 + np.exp(-logit))
     own = np.bincount(x.features, np.repeat(by_sentence, x.counts), len(at) - 1)
     return np.append(own, by_sentence.sum() - (pull * x.plain).sum() / (1 + np.exp(-at[-1])))
@@ -125,14 +130,19 @@ def fit(labelled: DataFrame, *, most: int = TRAINING_DOCUMENTS, features: int =
     """Fit to rows ``text``, ``toxic``; rows with a NULL, or a label other than 0 and 1,
     are left out. Without a toxic and a clean document every score is near 0.
 
-    Of more than ``most`` documents about that many are taken, by a hash of their text.
-    The driver gets only the occurrences of chosen features.
+    Of more than ``most`` different texts about that many are taken, by a hash, and of
+    neither label fewer than half of that if it has them. Copies of a text are one text that
+    weighs as much as all of them. The driver gets only the occurrences of chosen features.
     """
     text.prepare(labelled.sparkSession)
     labelled = labelled.select("text", F.col("toxic").cast("long").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    share = min(1.0, most / max(1, labelled.count()))
-    sample = stage(labelled.where(F.pmod(F.xxhash64("text", F.lit(9)), F.lit(1 << 30)) < share * (1 << 30)), "toxicity-sample")
-    chosen = _telling_features(sample, features)
+    copies = F.xxhash64("text", F.lit(9))
+    sizes = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.countDistinct(copies).alias("n")).collect()}
+    share = [min(1.0, (most - min(sizes.get(1 - v, 0), most // 2)) / max(1, sizes.get(v, 0))) for v in (0, 1)]
+    weight = max(share) / share[0], max(share) / share[1]
+    taken = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * (1 << 30)
+    sample = stage(labelled.where(F.pmod(copies, F.lit(1 << 30)) < taken).withColumn("copies", copies), "toxicity-sample")
+    chosen = _telling_features(sample, features, weight)
     if not len(chosen):
         return Model(chosen, np.zeros(0), -12.0)
 
@@ -147,14 +157,17 @@ def fit(labelled: DataFrame, *, most: int = TRAINING_DOCUMENTS, features: int =
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(by, x.first_sentence).astype(np.int32)), pa.array(v.astype(np.int32)))
                     for by, v in ((hit[0], hit[1]), (held, counts))
                 ]
-                yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array(np.diff(x.first_sentence)), *lists], ["toxic", "sentences", "features", "counts"])
+                yield pa.RecordBatch.from_arrays([part.column("copies"), part.column("toxic"), pa.array(np.diff(x.first_sentence)), *lists], ["copies", "toxic", "sentences", "features", "counts"])
 
-    found = sample.mapInArrow(occurrences, "toxic long, sentences long, features array<int>, counts array<int>").toArrow()
+    rows = sample.mapInArrow(occurrences, "copies long, toxic long, sentences long, features array<int>, counts array<int>")
+    own = [F.first(c).alias(c) for c in ("sentences", "features", "counts")]
+    found = rows.groupBy("copies", "toxic").agg(F.count("*").alias("n"), *own).orderBy("copies", "toxic").drop("copies").toArrow()
     blocks = []
     for part in found.to_batches():
         document = np.repeat(np.arange(len(part)), part["counts"].value_lengths().to_numpy())
         plain = part["sentences"].to_numpy() - np.bincount(document, minlength=len(part))
-        blocks.append(_Labelled(part["features"].flatten().to_numpy(), part["counts"].flatten().to_numpy(), document, plain, part["toxic"].to_numpy()))
+        toxic = part["toxic"].to_numpy()
+        blocks.append(_Labelled(part["features"].flatten().to_numpy(), part["counts"].flatten().to_numpy(), document, plain, toxic, part["n"].to_numpy() * np.array(weight)[toxic]))
     weight, bias = _noisy_or(blocks, len(chosen), steps)
     return Model(chosen, weight, bias)
 

@@ -171,6 +171,22 @@ def test_toxic_sentences_are_learned_from_documents(spark):
     assert [r.doc_id for r in toxicity.drop_toxic(long, model).collect()] == [0]
 
 
+def test_labels_of_few_texts_with_many_copies_are_learned(spark):
+    # Credentials and insults made up for the test.
+    numbers = [(f"on {10**13 + i} at".encode(), 3, 14, 0) for i in range(300)]
+    for i in range(3):
+        keys = [(f"password=4f9a{i}c07be21d x".encode(), 9, 14, 1)] * 300
+        network = secrets.fit(spark.createDataFrame(numbers + keys, "window binary, skip long, size long, label long"), most=20, steps=60)
+        assert network is not None
+        texts = [(f"You grubble snork {i}.", 1)] * 300 + [(prose(j), 0) for j in range(300)]
+        model = toxicity.fit(spark.createDataFrame(texts, "text string, toxic int"), most=40)
+        (row,) = toxicity.score_documents(frame(spark, ["You grubble snork."]), model).collect()
+        assert row.score >= toxicity.THRESHOLD
+        spoken = spark.createDataFrame([(f"ein haus {i}", "de")] * 300 + [(prose(j), "en") for j in range(300)], "text string, lang string")
+        sizes = {r["lang"]: r["count"] for r in language._sample(spoken, 20)[0].groupBy("lang").count().collect()}
+        assert sizes["de"] == 300 and 5 <= sizes["en"] <= 40
+
+
 def test_mix_meets_its_targets(docs):
     mixed = mixing.mix(docs)
     rows = mixed.collect()
