@@ -9,6 +9,8 @@ a single DataFrame with ``tenant_id`` added.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
+# Files of a table whose schemas are read at the same time.
+FOOTER_READERS = 16
+
 # Server names that have their own connection; any other value goes to 'other'.
 KNOWN_ROUTES = ("db1", "db2")
 
@@ -65,19 +70,40 @@ def check_schema(df: DataFrame, name: str) -> None:
         raise ValueError(f"table {name}: missing columns {missing}, wrong types {wrong}")
 
 
+def check_files(spark: SparkSession, path: str, name: str) -> None:
+    """Raise when any file of the table at ``path`` differs from the declaration of ``name``.
+
+    Spark takes a table's schema from one of its files, so each file's is read on its own.
+    """
+    stored = spark.read.parquet(path)
+    check_schema(stored, name)
+    files = stored.inputFiles()
+    if len(files) < 2:
+        return
+
+    def check(file: str) -> None:
+        try:
+            check_schema(spark.read.option("basePath", path).parquet(unquote(file)), name)
+        except ValueError as err:
+            raise ValueError(f"{err} in {file}") from err
+
+    with ThreadPool(min(FOOTER_READERS, len(files))) as pool:
+        for _ in pool.imap_unordered(check, files):
+            pass
+
+
 def load_tenant_sources(
     spark: SparkSession, root: str, tables: tuple[str, ...] | None = None
 ) -> DataFrame:
     """Validate every tenant table under ``root`` and return the routed manifest.
 
-    Each table's stored schema (the Parquet footer only) is compared with its
-    declaration; any mismatch or a NULL tenant id in the manifest fails the
+    The stored schema of every file of a table (the Parquet footer only) is compared
+    with its declaration; any mismatch or a NULL tenant id in the manifest fails the
     load. Returns one row per tenant: ``tenant_id, schema_name, db_name,
     login_url, route``.
     """
     for name in tables or tuple(TABLES):
-        stored = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-        check_schema(stored, name)
+        check_files(spark, f"{root.rstrip('/')}/{name}.parquet", name)
     manifest = read_table(spark, root, "tenants").select(
         "tenant_id", "schema_name", "db_name", "login_url"
     )

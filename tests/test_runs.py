@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -15,11 +16,11 @@ from stockflow.operators import diagnostics, movements
 from stockflow.plans import export
 from stockflow.session import new_work_dir
 from stockflow.sinks.store import ReportStore, merge_into, merged_rows
-from stockflow.sources.tenants import read_manifest
+from stockflow.sources.tenants import load_tenant_sources, read_manifest
 from stockflow.streaming import ledger as streaming
 
 from .test_cases import base
-from .tiny import enrol, frame, header, ledger, line, sources, store, tenant
+from .tiny import enrol, frame, header, ledger, line, mapping, sources, store, tenant
 
 
 def test_opening_rows_are_sent_in_every_run_and_others_once(spark):
@@ -110,6 +111,23 @@ def test_money_text_with_a_line_end_is_malformed(spark):
     assert [r[0] for r in rows.select(text_money_valid(F.col("v"))).collect()] == [True, False, False]
 
 
+def test_every_file_of_a_table_is_checked(spark, tmp_path):
+    good = frame(spark, "goods_mapping", [mapping(1, 1, "A")])
+    others = {"same": good, "wrong": good.withColumn("goods_id", F.col("goods_id").cast("int")), "missing": good.drop("goods_id")}
+    for case, other in others.items():
+        root = tmp_path / case
+        frame(spark, "tenants", [tenant(1), tenant(2)]).repartition(2).write.parquet(f"{root}/tenants.parquet")
+        (root / "goods_mapping.parquet").mkdir()
+        for file, rows in (("a b.parquet", good), ("c.parquet", other)):
+            rows.coalesce(1).write.parquet(f"{root}/{file}")
+            shutil.copy(next((root / file).glob("part-*")), root / "goods_mapping.parquet" / file)
+        if case == "same":
+            assert load_tenant_sources(spark, str(root), ("tenants", "goods_mapping")).count() == 2
+        else:
+            with pytest.raises(ValueError, match="goods_id"):
+                load_tenant_sources(spark, str(root), ("tenants", "goods_mapping"))
+
+
 def test_malformed_manifest_line_fails_every_read(spark, tmp_path):
     path = tmp_path / "manifest.csv"
     path.write_text("1,s1,db1,t.example.test\nx,s2\n", encoding="utf-8")
