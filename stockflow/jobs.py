@@ -189,9 +189,8 @@ def next_export_batch(
 def drain_export_batches(
     spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN, n: int = DEFAULT_BATCH_ROWS
 ) -> DataFrame:
-    """The batch each record of a full run falls in when exported ``n`` ledger rows at a time."""
-    rows = stage(movements.feed_columns(_run_rows(_src(spark, root), cfg)), "movements")
-    return ordering.plan_export_batches(rows, n).select(
+    """Export everything pending, ``n`` ledger rows per tenant at a time; the records written."""
+    return export_plan.drain_export_batches(_src(spark, root), _store(spark), cfg, n).select(
         "tenant_id", "ledger_id", "batch_no", "feed", "bill_type", "goods_code"
     )
 

@@ -63,12 +63,14 @@ def _date_buckets() -> list[Column]:
     ]
 
 
-def assign_record_ids(records: DataFrame, start: DataFrame | None = None) -> DataFrame:
+def assign_record_ids(
+    records: DataFrame, start: DataFrame | None = None, first: tuple[str, ...] = ()
+) -> DataFrame:
     """Per tenant, ids ``start+1..`` by feed order, busi_date (NULLs last), ledger id, code.
 
     ``records`` need ``tenant_id, feed_rank, busi_date, ledger_id,
     goods_code``; ``start`` is ``(tenant_id, start)``, the highest committed
-    id (0 when absent).
+    id (0 when absent). Columns named in ``first`` come before the feed.
     """
     order = [
         F.col("busi_date").asc_nulls_last(),
@@ -76,7 +78,7 @@ def assign_record_ids(records: DataFrame, start: DataFrame | None = None) -> Dat
         F.col("goods_code").asc_nulls_last(),
     ]
     return assign_ordered_ids(
-        records, ["tenant_id"], [F.col("feed_rank"), *_date_buckets()], order, start
+        records, ["tenant_id"], [*map(F.col, first), F.col("feed_rank"), *_date_buckets()], order, start
     )
 
 

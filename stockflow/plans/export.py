@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,6 +100,37 @@ def staged_rows(src: Sources, store: ReportStore, cfg: RunConfig) -> DataFrame:
     return movements.movement_rows(src, cfg, ledger=run_ledger(src), acks=acks)
 
 
+def _opening_ids(src: Sources) -> DataFrame:
+    """Opening rows; they stay pending in later runs whichever feed sent them."""
+    openings = run_ledger(src).filter(state.is_opening())
+    return openings.select("tenant_id", F.col("id").alias("ledger_id"), F.lit(True).alias("_opening")).distinct()
+
+
+def _write_opening(src: Sources, store: ReportStore, cfg: RunConfig, run_id: str, attempt: str) -> None:
+    # Opening rows are staged so that numbering reads the written copy.
+    opening_rows = opening.export_opening_stock(src, cfg, run_ledger(src), detail=True)
+    store.write("opening_staged", opening_rows, run_id, attempt, partition_by=())
+    opening_staged = store.spark.read.schema(opening_rows.schema).parquet(
+        store.path("opening_staged", run_id, attempt)
+    )
+    store.write("opening", opening.opening_records(src, cfg, rows=opening_staged), run_id, attempt)
+
+
+def _write_rejects(store: ReportStore, staged: DataFrame, run_id: str, attempt: str) -> None:
+    rejects = (
+        staged.filter(F.col("reject_field").isNotNull())
+        .select(
+            "tenant_id",
+            "ledger_id",
+            "feed",
+            F.col("reject_field").alias("field"),
+            F.lit(MALFORMED_TEXT_MONEY).alias("reason"),
+        )
+        .distinct()
+    )
+    store.write("rejects", rejects, run_id, attempt)
+
+
 def export_run(
     src: Sources,
     store: ReportStore,
@@ -123,33 +154,14 @@ def export_run(
         return run_records(store, run_id)
     attempt = store.new_attempt()
 
-    # Opening rows are staged so that numbering reads the written copy.
-    opening_rows = opening.export_opening_stock(src, cfg, run_ledger(src), detail=True)
-    store.write("opening_staged", opening_rows, run_id, attempt, partition_by=())
-    opening_staged = store.spark.read.schema(opening_rows.schema).parquet(
-        store.path("opening_staged", run_id, attempt)
-    )
-    store.write("opening", opening.opening_records(src, cfg, rows=opening_staged), run_id, attempt)
-
+    _write_opening(src, store, cfg, run_id, attempt)
     rows = staged_rows(src, store, cfg)
     if batch_size is not None:
         rows = ordering.next_export_batch(rows.filter(F.col("reject_field").isNull()), batch_size)
     store.write("staged", rows, run_id, attempt, partition_by=())
     staged = store.spark.read.schema(rows.schema).parquet(store.path("staged", run_id, attempt))
 
-    rejects = (
-        staged.filter(F.col("reject_field").isNotNull())
-        .select(
-            "tenant_id",
-            "ledger_id",
-            "feed",
-            F.col("reject_field").alias("field"),
-            F.lit(MALFORMED_TEXT_MONEY).alias("reason"),
-        )
-        .distinct()
-    )
-    store.write("rejects", rejects, run_id, attempt)
-
+    _write_rejects(store, staged, run_id, attempt)
     accepted = staged.filter(F.col("reject_field").isNull())
     numbered = ordering.assign_record_ids(accepted, highest_committed_ids(store))
     store.write(
@@ -160,11 +172,7 @@ def export_run(
     if deliver is not None:
         deliver(written)
     opened = store.read_attempt("opening", OPENING_SCHEMA, run_id, attempt)
-    # Opening rows stay pending in later runs whichever feed sent them.
-    openings = run_ledger(src).filter(state.is_opening()).select(
-        "tenant_id", F.col("id").alias("ledger_id"), F.lit(True).alias("_opening")
-    )
-    sent = written.select("tenant_id", "ledger_id").distinct().join(openings.distinct(), ["tenant_id", "ledger_id"], "left")
+    sent = written.select("tenant_id", "ledger_id").distinct().join(_opening_ids(src), ["tenant_id", "ledger_id"], "left")
     acks = sent.select("tenant_id", "ledger_id", F.coalesce("_opening", F.lit(False)).alias("is_opening")).unionByName(
         opened.select("tenant_id", "ledger_id", F.lit(True).alias("is_opening"))
     )
@@ -188,7 +196,10 @@ def committed_movement_records(store: ReportStore) -> DataFrame:
 
 def run_records(store: ReportStore, run_id: str) -> DataFrame:
     """The committed movement records of one run in the run-result columns."""
-    recs = committed_movement_records(store).filter(F.col("run_id") == run_id)
+    return _result(committed_movement_records(store).filter(F.col("run_id") == run_id))
+
+
+def _result(recs: DataFrame, *more: str) -> DataFrame:
     return recs.select(
         "tenant_id",
         "ledger_id",
@@ -206,6 +217,7 @@ def run_records(store: ReportStore, run_id: str) -> DataFrame:
         F.col("id").alias("record_id"),
         "software_name",
         "customerurl",
+        *more,
     )
 
 
@@ -255,24 +267,60 @@ def latest_opening_snapshot(store: ReportStore) -> DataFrame:
     return snaps.join(latest, ["tenant_id", "run_id"])
 
 
-def drain_export_batches(
-    src: Sources, store: ReportStore, cfg: RunConfig, n: int, max_batches: int = 10_000
-) -> DataFrame:
+def _batch_no(run_id: str) -> Column:
+    """Number of the batch of drain ``run_id`` that a row's run is, or NULL."""
+    prefix = f"{run_id}-b"
+    rest = F.substr(F.col("run_id"), F.lit(len(prefix) + 1)).try_cast("int")
+    return F.when(F.col("run_id").startswith(prefix), rest)
+
+
+def drain_export_batches(src: Sources, store: ReportStore, cfg: RunConfig, n: int) -> DataFrame:
     """Export the backlog in batches of each tenant's ``n`` oldest ledger rows.
 
-    Runs ``<run_id>-b1``, ``<run_id>-b2``, ... until a batch writes nothing
-    and returns every record written with its ``batch_no``.
+    The pending rows are staged, ranked and numbered once. Then runs ``<run_id>-b1``,
+    ``<run_id>-b2``, ... each write, acknowledge and commit one batch until none is left.
+    The first one also holds the opening-stock snapshot and the rejects. A drain that
+    stopped goes on after its last committed batch when it is called again. Returns every
+    record written with its ``batch_no``.
     """
-    from dataclasses import replace
-
-    out = None
-    for k in range(1, max_batches + 1):
-        batch_cfg = replace(cfg, run_id=f"{cfg.run_id}-b{k}")
-        recs = export_run(src, store, batch_cfg, batch_size=n)
-        if recs.limit(1).count() == 0:
-            break
-        recs = recs.withColumn("batch_no", F.lit(k))
-        out = recs if out is None else out.unionByName(recs)
-    if out is None:
-        return run_records(store, f"{cfg.run_id}-b1").withColumn("batch_no", F.lit(1))
-    return out
+    if not cfg.run_id:
+        raise ValueError("an export run needs a run_id")
+    number = _batch_no(cfg.run_id)
+    last = store.commits("export").agg(F.max(number)).first()[0] or 0
+    plan, attempt = f"{cfg.run_id}-plan", store.new_attempt()
+
+    rows = staged_rows(src, store, cfg)
+    if last:
+        # Opening rows are pending again in every run, but a drain sends them once.
+        sent = committed_movement_records(store).filter(number.isNotNull())
+        rows = rows.join(sent.select("tenant_id", "ledger_id").distinct(), ["tenant_id", "ledger_id"], "left_anti")
+    store.write("staged", rows, plan, attempt, partition_by=())
+    staged = store.spark.read.schema(rows.schema).parquet(store.path("staged", plan, attempt))
+    ranked = ordering.plan_export_batches(staged.filter(F.col("reject_field").isNull()), n)
+    ranked = ranked.withColumn("batch_no", F.col("batch_no") + last)
+    store.write("ranked", ranked, plan, attempt, partition_by=())
+    ranked = store.spark.read.schema(ranked.schema).parquet(store.path("ranked", plan, attempt))
+    numbered = ordering.assign_record_ids(ranked, highest_committed_ids(store), first=("batch_no",))
+    batch_of = ranked.select("tenant_id", "ledger_id", "batch_no").distinct()
+    batch_of = batch_of.join(_opening_ids(src), ["tenant_id", "ledger_id"], "left")
+    ready = records.to_movement_records(numbered, src, cfg.run_date).join(batch_of, ["tenant_id", "ledger_id"])
+    store.write("batches", ready.repartition("batch_no"), plan, attempt, partition_by=("batch_no",))
+    ready = store.spark.read.schema(ready.schema).parquet(store.path("batches", plan, attempt))
+
+    # A drain with nothing to send still has its snapshot and rejects to commit.
+    end = max(ready.agg(F.max("batch_no")).first()[0] or 0, 1)
+    for k in range(last + 1, end + 1):
+        run_id, attempt = f"{cfg.run_id}-b{k}", store.new_attempt()
+        batch = ready.filter(F.col("batch_no") == k).drop("batch_no")
+        store.write("movements", batch.drop("_opening"), run_id, attempt)
+        acks = batch.select("tenant_id", "ledger_id", F.coalesce("_opening", F.lit(False)).alias("is_opening"))
+        if k == 1:
+            _write_opening(src, store, cfg, run_id, attempt)
+            _write_rejects(store, staged, run_id, attempt)
+            opened = store.read_attempt("opening", OPENING_SCHEMA, run_id, attempt)
+            acks = acks.unionByName(opened.select("tenant_id", "ledger_id", F.lit(True).alias("is_opening")))
+        store.write("acks", acks.distinct(), run_id, attempt)
+        store.write("highwater", batch.groupBy("tenant_id").agg(F.max("id").alias("max_record_id")), run_id, attempt)
+        store.commit(run_id, attempt, cfg.run_ts, kind="export")
+    written = committed_movement_records(store).withColumn("batch_no", number)
+    return _result(written.filter(F.col("batch_no").isNotNull()), "batch_no")

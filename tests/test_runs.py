@@ -10,6 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from stockflow import jobs
 from stockflow.config import RunConfig
 from stockflow.functions.amounts import text_money_valid
 from stockflow.operators import diagnostics, movements
@@ -19,6 +20,7 @@ from stockflow.sinks.store import ReportStore, merge_into, merged_rows
 from stockflow.sources.tenants import load_tenant_sources, read_manifest
 from stockflow.streaming import ledger as streaming
 
+from .conftest import tables_root
 from .test_cases import base
 from .tiny import enrol, frame, header, ledger, line, mapping, sources, store, tenant
 
@@ -63,6 +65,38 @@ def test_records_are_delivered_before_they_are_acknowledged(spark):
     assert (total.goods_qty, total.money) == (Decimal("7.0000"), Decimal("3.5000"))
 
 
+def test_stopped_drain_goes_on_until_nothing_is_left(spark, monkeypatch):
+    days = [dt.datetime(2023, 5, 1 + i) for i in range(5)]
+    t = base(
+        store_master=[store(1, 1, is_dept=False)],
+        ledger_doc=[ledger(1, 10 + i, "StOf", 100 + i, busi=d, entity="" if i else "InitStqtyLst") for i, d in enumerate(days)],
+        doc_lines=[line("war_stof", 1, 100 + i, 50 + i) for i in range(5)],
+        doc_headers=[header("war_stof", 1, 50 + i, busi=d) for i, d in enumerate(days)],
+    )
+    src, reports, commit = sources(spark, **t), ReportStore(spark, new_work_dir(spark, "runs")), ReportStore.commit
+
+    def stop(self, run_id, *args, **kwargs):
+        if run_id == "a-b2":
+            raise export.RunInterrupted
+        commit(self, run_id, *args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(export.RunInterrupted):
+        patch.setattr(ReportStore, "commit", stop)
+        export.drain_export_batches(src, reports, RunConfig(run_id="a"), 2)
+    assert sorted(r.ledger_id for r in export.committed_movement_records(reports).collect()) == [10, 11]
+    for _ in range(2):
+        got = export.drain_export_batches(src, reports, RunConfig(run_id="a"), 2).collect()
+        assert sorted((r.ledger_id, r.batch_no, r.record_id) for r in got) == [(10, 1, 1), (11, 1, 2), (12, 2, 3), (13, 2, 4), (14, 3, 5)]
+    assert reports.acknowledgements(export.ACK_SCHEMA).count() == 4
+
+
+def test_registered_drain_writes_and_acknowledges(spark, monkeypatch):
+    stores, new = [], jobs._store
+    monkeypatch.setattr(jobs, "_store", lambda session: stores.append(new(session)) or stores[-1])
+    rows = jobs.drain_export_batches(spark, tables_root("sf0.001"), n=50).count()
+    assert rows and export.committed_movement_records(stores[0]).count() == rows
+
+
 def test_merge_replaces_a_key_and_keeps_the_others(spark):
     reports = ReportStore(spark, new_work_dir(spark, "runs"))
     for version, rows in (("1", [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]), ("2", [(1, 2, "new"), (1, 3, "d")])):
