@@ -3,11 +3,14 @@
 An item may differ from its passage by a share of its length. Cut into one piece more than
 that makes edits, it has a piece that no edit touches. All pieces of all items are looked
 up at once, and where one occurs, Myers' bit-parallel distance checks the whole item.
+A passage begins and ends with a word, so that a short item is not found inside others.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -23,6 +26,9 @@ ERROR_RATE = 0.05
 #: Bytes of items that are looked for in one pass over the documents.
 ITEM_BYTES = 2 << 20
 
+#: Characters of scripts that write words without spaces between them.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 _built: dict = {}
 
 
@@ -39,8 +45,9 @@ def plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(own[place], text.LOWER[data[place]], np.uint8(32)), np.searchsorted(place, offset), place
 
 
-def distance(item: str, passage: str) -> tuple[int, int]:
-    """Least edits that turn ``item`` into a part of ``passage``, and where that part ends.
+def _edits(item: str, passage: str, anchored: bool) -> Iterator[int]:
+    """Least edits that turn ``item`` into a part of ``passage`` that ends after each of its
+    characters, and with ``anchored`` begins where ``passage`` does.
 
     One machine word, here an integer of the item's length, holds a column of the table.
     """
@@ -50,20 +57,57 @@ def distance(item: str, passage: str) -> tuple[int, int]:
     size = len(item)
     full, top = (1 << size) - 1, 1 << size - 1
     up, down, score = full, 0, size
-    best, end = size, 0
-    for j, c in enumerate(passage, 1):
+    for c in passage:
         eq = peq.get(c, 0)
         flat = (((eq & up) + up) ^ up) | eq | down
         rise, fall = down | (full & ~(flat | up)), up & flat
         score += bool(rise & top) - bool(fall & top)
-        rise, fall = rise << 1 & full, fall << 1 & full
+        rise, fall = (rise << 1 | anchored) & full, fall << 1 & full
         eq |= down
         up, down = fall | (full & ~(eq | rise)), rise & eq
+        yield score
+
+
+def distance(item: str, passage: str) -> tuple[int, int]:
+    """Least edits that turn ``item`` into a part of ``passage``, and where that part ends."""
+    best, end = len(item), 0
+    for j, score in enumerate(_edits(item, passage, False), 1):
         if score < best:
             best, end = score, j
     return best, end
 
 
+def _in_word(char: str) -> bool:
+    return unicodedata.category(char or " ")[0] in "LMN" and not _UNSPACED.match(char)
+
+
+def _between_words(body: str, at: int) -> bool:
+    """Whether no word goes on across place ``at`` of ``body``, whose characters are bytes."""
+    if at <= 0 or at >= len(body) or " " in body[at - 1 : at + 1]:
+        return True
+    if "\x80" <= body[at] < "\xc0":
+        return False
+    before, after = (x.encode("latin-1").decode(errors="ignore") for x in (body[max(0, at - 4) : at], body[at : at + 4]))
+    return not (_in_word(before[-1:]) and _in_word(after[:1]))
+
+
+def _closest(item: str, body: str, begin: int, allowed: int) -> tuple[int, int, int] | None:
+    """Edits, begin and end of the whole words near ``begin`` that are closest to ``item``."""
+    end = begin + len(item)
+    if begin >= 0 and body.startswith(item, begin) and _between_words(body, begin) and _between_words(body, end):
+        return 0, begin, end
+    low, stop = max(0, begin - allowed), end + allowed
+    if not allowed or distance(item, body[low:stop])[0] > allowed:
+        return None
+    best = None
+    for a in range(low, begin + allowed + 1):
+        if body[a : a + 1] not in ("", " ") and _between_words(body, a):
+            for b, edits in enumerate(_edits(item, body[a:stop], True), a + 1):
+                if edits <= allowed and (best is None or edits < best[0]) and body[b - 1] != " " and _between_words(body, b):
+                    best = edits, a, b
+    return best
+
+
 def _pieces(item: str, errors: int) -> list[tuple[int, str]]:
     cuts = [len(item) * i // (errors + 1) for i in range(errors + 2)]
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
@@ -96,19 +140,17 @@ def _matches(automaton: ahocorasick.Automaton, items: list[tuple[int, str]], rat
             if best.get(number, (1,))[0] == 0 or tried.get(number) == begin:
                 continue
             tried[number] = begin
-            low = max(0, begin - allowed)
-            window = body[low : begin + len(item) + allowed]
-            edits, end = (0, begin - low + len(item)) if begin >= 0 and body.startswith(item, begin) else distance(item, window)
-            if edits <= allowed and edits < best.get(number, (allowed + 1,))[0]:
-                back = distance(item[::-1], window[:end][::-1])[1] if edits else len(item)
-                best[number] = edits, low + end - back, low + end
+            match = _closest(item, body, begin, allowed)
+            if match and match[0] < best.get(number, (allowed + 1,))[0]:
+                best[number] = match
     return best
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, *, rate: float = ERROR_RATE, item_bytes: int = ITEM_BYTES) -> DataFrame:
     """``doc_id``, ``item_id``, ``edits`` and ``passage`` of every item in every document.
 
-    Case and everything but letters and digits are ignored. Of several passages of an item
+    Case and everything but letters and digits are ignored. A passage is made of whole
+    words; scripts without spaces may begin and end it anywhere. Of several passages of an item
     in a document the closest one is returned, the first of equals. Items and texts without
     letters or digits, or NULL, match nothing. Repeated items each match. Any number of
     items goes: beyond ``item_bytes``, documents are read once for each such part.

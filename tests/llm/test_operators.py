@@ -89,6 +89,14 @@ def test_edited_items_are_found(spark):
     assert contamination.drop_contaminated(frame(spark, texts), items).count() == len(texts) - 2
 
 
+def test_items_are_found_as_whole_words_only(spark):
+    item = "the river met a silver stone in the winter"
+    texts = ["a stone, alone", "stone; One!", "über den Fluß", "say “one”—now", "这是一个测试吗", f"{item}s", f"{item}land", f"x{item}"]
+    items = spark.createDataFrame([(1, "one"), (2, "ber"), (3, "一个测试"), (4, item)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.edits, r.passage) for r in contamination.find_items(frame(spark, texts), items).collect()}
+    assert found == {(1, 1): (0, "One"), (3, 1): (0, "one"), (4, 3): (0, "一个测试"), (5, 4): (1, f"{item}s"), (7, 4): (1, f"x{item}")}
+
+
 def test_distance_equals_table():
     draw = random.Random(1)
     for _ in range(300):
@@ -100,6 +108,13 @@ def test_distance_equals_table():
                 new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
             row = new
         assert contamination.distance(item, passage) == (min(row), row.index(min(row)))
+        row = list(range(len(passage) + 1))
+        for i, a in enumerate(item, 1):
+            new = [i]
+            for j, b in enumerate(passage, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
+            row = new
+        assert list(contamination._edits(item, passage, True)) == row[1:]
 
 
 def test_packed_ids_round_trip():
