@@ -172,6 +172,19 @@ def test_rules_and_network_find_secrets(spark):
     assert all("assign:" in got[i] and "hex:" in got[i] for i in range(11, len(texts)))
 
 
+def test_keys_without_digits_are_found_and_long_words_are_not(spark):
+    # Credentials made up for the test.
+    draw = random.Random(6)
+    key = lambda letters: "".join(draw.choices(letters, k=20))
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = [f"{a}{b}" for a in ("counter", "inter", "Electro", "micro") for b in ("revolutionary", "dependencies", "magnetically", "architecture")]
+    texts = [f"take {key(letters)} now" for _ in range(40)] + [f"take {draw.choice(words)} now" for _ in range(200)]
+    texts += [f"{prose(i, 5)} password={key(letters + '0123456789')} {prose(i, 5)}" for i in range(120)]
+    got = [r.spans for r in secrets.find_secrets(frame(spark, texts)).orderBy("doc_id").select(secrets.as_text("secrets").alias("spans")).collect()]
+    assert sum(s == "network:5:25" for s in got[:40]) >= 36
+    assert got[40:240] == [""] * 200
+
+
 def test_toxic_sentences_are_learned_from_documents(spark):
     # Insults made up for the test.
     texts = [f"{prose(i, 8)}. {'You grubble snork' if i % 3 == 0 else prose(i + 500, 3)}. {prose(i + 900, 8)}." for i in range(300)]
