@@ -32,6 +32,8 @@ SEED = 42
 #: Most bits in which linked fingerprints differ. The four quarters are made for two.
 RADIUS = 2
 TILE = 256
+#: Hashes whose bits are counted at once.
+HASHES = 1 << 16
 #: Fingerprints with the same two quarters that are compared within one task.
 BLOCK = 8192
 
@@ -57,12 +59,13 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     data, shingle = joined.tobytes(), xxhash.xxh64_intdigest
     spans = zip((offset[word] + word).tolist(), (offset[last + 1] + last).tolist(), strict=True)
     hashes = np.fromiter((shingle(data[a:b], SEED) for a, b in spans), "<u8", len(row))
-    found, some = np.zeros(len(many), "<u8"), np.flatnonzero(count)
-    if len(some):
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones = np.add.reduceat(bits, first[some], axis=0, dtype=np.int64)
-        found[some] = np.packbits(2 * ones > count[some, None], axis=1, bitorder="little").view("<u8")[:, 0]
-    return found
+    ones = np.zeros((len(many), 64), np.int64)
+    for begin in range(0, len(row), HASHES):
+        own = row[begin : begin + HASHES]
+        bits = np.unpackbits(hashes[begin : begin + HASHES].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        starts = np.flatnonzero(np.diff(own, prepend=-1))
+        ones[own[starts]] += np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
+    return np.packbits(2 * ones > count[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:

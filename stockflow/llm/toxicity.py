@@ -5,6 +5,10 @@ function of its words and word beginnings, and a document's is the noisy-or of w
 sentences add to the probability that any sentence has, so that length alone makes no
 document toxic. Only documents have labels, so the fit has to find the sentences itself;
 ``sentence`` and ``sentence_score`` point at the worst one.
+
+The more sentences a document has, the likelier one of them looks toxic by chance. In
+documents much longer than usual, each sentence therefore needs stronger signs, and weak
+ones never add up.
 """
 
 from __future__ import annotations
@@ -27,6 +31,11 @@ FEATURES = 4000
 #: Standard deviations by which a feature has to be commoner in toxic documents.
 SURPRISE = 4.0
 THRESHOLD = 0.3
+#: What a sentence has to add, in natural logarithms of the chance of a clean document, to count.
+LEAST_ADDED = 0.05
+#: Times the usual number of sentences from which on a document is long. From there, the odds
+#: of each sentence fall as the number rises, down to the given share.
+LONG, LEAST_ODDS = 4, 0.01
 #: Length in bytes of the word beginnings that count as features besides whole words.
 BEGINNING = 4
 
@@ -35,11 +44,13 @@ _ENDS[list(b".!?\n")] = 1
 
 
 class Model(NamedTuple):
-    """Sorted feature keys, a weight for each, and the weight of any sentence."""
+    """Sorted feature keys, a weight for each, the weight of any sentence, and how many
+    sentences documents usually have."""
 
     key: np.ndarray
     weight: np.ndarray
     bias: float
+    sentences: float
 
 
 class _Features(NamedTuple):
@@ -75,12 +86,12 @@ def _telling_features(sample: DataFrame, most: int, weight: tuple[float, float])
                 x = _features(part.column("text"))
                 row = np.searchsorted(x.first_sentence, x.sentence, "right") - 1
                 pairs = np.unique(np.stack([x.key.view(np.int64), row]), axis=1) if len(row) else np.zeros((2, 0), np.int64)
-                toxic = part.column("toxic").to_numpy(zero_copy_only=False)[pairs[1]]
+                toxic, n = (part.column(c).to_numpy(zero_copy_only=False)[pairs[1]] for c in ("toxic", "n"))
                 codes, where = text.distinct(pairs[0])
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0][where]), pa.array(np.bincount(codes, toxic, len(where)).astype(np.int64)), pa.array(np.bincount(codes, 1 - toxic, len(where)).astype(np.int64))], ["key", "toxic", "clean"])
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0][where]), *(pa.array(np.bincount(codes, v, len(where)).astype(np.int64)) for v in (toxic * n, (1 - toxic) * n))], ["key", "toxic", "clean"])
 
-    toxic, clean = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)) * weight[1], F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0)) * weight[0]).first()
-    counts = sample.select("text", "toxic").mapInArrow(present, "key long, toxic long, clean long").groupBy("key").agg((F.sum("toxic") * weight[1]).alias("a"), (F.sum("clean") * weight[0]).alias("b"))
+    toxic, clean = sample.agg(*[F.coalesce(F.sum(F.when(F.col("toxic") == v, F.col("n"))), F.lit(0)) * weight[v] for v in (1, 0)]).first()
+    counts = sample.select("text", "toxic", "n").mapInArrow(present, "key long, toxic long, clean long").groupBy("key").agg((F.sum("toxic") * weight[1]).alias("a"), (F.sum("clean") * weight[0]).alias("b"))
     seen = F.col("a") + F.col("b")
     usual = seen * (toxic / max(1, toxic + clean))
     surprise = (F.col("a") - usual) / F.sqrt(usual + 0.5)
@@ -126,25 +137,40 @@ def _noisy_or(blocks: list[_Labelled], size: int, steps: int) -> tuple[np.ndarra
     return at[:-1], float(at[-1])
 
 
-def fit(labelled: DataFrame, *, most: int = TRAINING_DOCUMENTS, features: int = FEATURES, steps: int = 300) -> Model:
-    """Fit to rows ``text``, ``toxic``; rows with a NULL, or a label other than 0 and 1,
-    are left out. Without a toxic and a clean document every score is near 0.
+def _sample(docs: DataFrame, labels: DataFrame | None, most: int) -> tuple[DataFrame, tuple[float, float]]:
+    """Different texts (``text``, ``toxic``, ``copies``, and ``n``, how many each stands for),
+    and what a clean and a toxic one weigh.
+
+    Texts are chosen by their hashes, so that only those of the sample move.
+    """
+    copies = F.xxhash64("text", F.lit(9)).alias("copies")
+    own = docs.where("text is not null")
+    known = own.select(copies, "toxic") if labels is None else own.select("doc_id", copies).join(labels.select("doc_id", "toxic"), "doc_id")
+    known = known.select("copies", F.col("toxic").cast("long").alias("toxic")).where("toxic in (0, 1)")
+    classes = stage(known.groupBy("copies", "toxic").agg(F.count("*").alias("n")), "labelled-texts")
+    sizes = {r["toxic"]: r["count"] for r in classes.groupBy("toxic").count().collect()}
+    share = [min(1.0, (most - min(sizes.get(1 - v, 0), most // 2)) / max(1, sizes.get(v, 0))) for v in (0, 1)]
+    taken = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * (1 << 30)
+    # At most about ``most`` rows of three numbers.
+    chosen = F.broadcast(classes.where(F.pmod("copies", F.lit(1 << 30)) < taken))
+    sample = own.select("text", copies).join(chosen, "copies").dropDuplicates(["copies", "toxic"])
+    return stage(sample, "toxicity-sample"), (max(share) / share[0], max(share) / share[1])
+
+
+def fit(docs: DataFrame, labels: DataFrame | None = None, *, most: int = TRAINING_DOCUMENTS, features: int = FEATURES, steps: int = 300) -> Model:
+    """Fit to the ``text`` of ``docs``, and the ``toxic`` of ``labels`` with the same ``doc_id``,
+    or of ``docs`` itself. Rows with a NULL, or a label other than 0 and 1, are left out.
+    Without a toxic and a clean document every score is near 0.
 
     Of more than ``most`` different texts about that many are taken, by a hash, and of
     neither label fewer than half of that if it has them. Copies of a text are one text that
     weighs as much as all of them. The driver gets only the occurrences of chosen features.
     """
-    text.prepare(labelled.sparkSession)
-    labelled = labelled.select("text", F.col("toxic").cast("long").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    copies = F.xxhash64("text", F.lit(9))
-    sizes = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.countDistinct(copies).alias("n")).collect()}
-    share = [min(1.0, (most - min(sizes.get(1 - v, 0), most // 2)) / max(1, sizes.get(v, 0))) for v in (0, 1)]
-    weight = max(share) / share[0], max(share) / share[1]
-    taken = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * (1 << 30)
-    sample = stage(labelled.where(F.pmod(copies, F.lit(1 << 30)) < taken).withColumn("copies", copies), "toxicity-sample")
+    text.prepare(docs.sparkSession)
+    sample, weight = _sample(docs, labels, most)
     chosen = _telling_features(sample, features, weight)
     if not len(chosen):
-        return Model(chosen, np.zeros(0), -12.0)
+        return Model(chosen, np.zeros(0), -12.0, 1.0)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,19 +183,19 @@ def fit(labelled: DataFrame, *, most: int = TRAINING_DOCUMENTS, features: int =
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(by, x.first_sentence).astype(np.int32)), pa.array(v.astype(np.int32)))
                     for by, v in ((hit[0], hit[1]), (held, counts))
                 ]
-                yield pa.RecordBatch.from_arrays([part.column("copies"), part.column("toxic"), pa.array(np.diff(x.first_sentence)), *lists], ["copies", "toxic", "sentences", "features", "counts"])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("copies", "toxic", "n")), pa.array(np.diff(x.first_sentence)), *lists], ["copies", "toxic", "n", "sentences", "features", "counts"])
 
-    rows = sample.mapInArrow(occurrences, "copies long, toxic long, sentences long, features array<int>, counts array<int>")
-    own = [F.first(c).alias(c) for c in ("sentences", "features", "counts")]
-    found = rows.groupBy("copies", "toxic").agg(F.count("*").alias("n"), *own).orderBy("copies", "toxic").drop("copies").toArrow()
+    rows = sample.mapInArrow(occurrences, "copies long, toxic long, n long, sentences long, features array<int>, counts array<int>")
+    found = rows.orderBy("copies", "toxic").drop("copies").toArrow()
     blocks = []
     for part in found.to_batches():
         document = np.repeat(np.arange(len(part)), part["counts"].value_lengths().to_numpy())
         plain = part["sentences"].to_numpy() - np.bincount(document, minlength=len(part))
         toxic = part["toxic"].to_numpy()
         blocks.append(_Labelled(part["features"].flatten().to_numpy(), part["counts"].flatten().to_numpy(), document, plain, toxic, part["n"].to_numpy() * np.array(weight)[toxic]))
-    weight, bias = _noisy_or(blocks, len(chosen), steps)
-    return Model(chosen, weight, bias)
+    weights, bias = _noisy_or(blocks, len(chosen), steps)
+    often = np.concatenate([x.weight for x in blocks])
+    return Model(chosen, weights, bias, float(often @ found["sentences"].to_numpy() / often.sum()))
 
 
 def _score(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Features]:
@@ -182,9 +208,11 @@ def _score(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nd
         hit = np.flatnonzero(model.key[at] == x.key)
         pairs = np.unique(np.stack([x.sentence[hit], at[hit]]), axis=1)
         logit += np.bincount(pairs[0], model.weight[pairs[1]], count)
-    added = np.maximum(np.logaddexp(0, logit) - np.logaddexp(0, model.bias), 0)
-    score = -np.expm1(-text.row_sums(added, x.first_sentence))
-    row = np.repeat(np.arange(rows), np.diff(x.first_sentence))
+    sentences = np.diff(x.first_sentence)
+    row = np.repeat(np.arange(rows), sentences)
+    odds = np.clip(LONG * max(model.sentences, 1) / np.maximum(sentences, 1), LEAST_ODDS, 1)
+    added = np.logaddexp(0, logit + np.log(odds)[row]) - np.logaddexp(0, model.bias)
+    score = -np.expm1(-text.row_sums(np.where(added > LEAST_ADDED, added, 0), x.first_sentence))
     order = np.lexsort((np.arange(count), -logit, row))
     worst, top = np.full(rows, -1), np.zeros(rows)
     some = np.flatnonzero(np.diff(x.first_sentence))
@@ -228,15 +256,10 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> D
     return docs.mapInArrow(keep, docs.schema)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of the documents that ``labels`` cover."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-
-
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, one label in four held out of the training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
-    model = fit(labelled_texts(docs, labels.where(~held_out)))
+    model = fit(docs, labels.where(~held_out))
     scored = score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "sentence", "sentence_score")

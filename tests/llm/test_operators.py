@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from stockflow.llm import contamination, fingerprints, language, lattice, likelihood, mixing, near_duplicates, secrets, token_files, toxicity, warc
 from stockflow.session import new_work_dir
+from tests.conftest import tables_root
 
 KIND = "doc_id long, text string, lang string, source string, bucket string"
 ODD = [None, "", " \n\t", "one", "!?", "Ünï   çódé 😀", "word " * 50_000]
@@ -199,6 +200,18 @@ def test_toxic_sentences_are_learned_from_documents(spark):
     assert [r.doc_id for r in toxicity.drop_toxic(long, model).collect()] == [0]
 
 
+def test_long_clean_documents_are_kept(spark):
+    docs, labels = (spark.read.parquet(f"{tables_root('sf0.1')}/{t}.parquet") for t in ("documents", "labels"))
+    model = toxicity.fit(docs, labels)
+    rows = [r.asDict() for r in docs.join(labels, "doc_id").where("text is not null").select("doc_id", "text", "toxic").orderBy(F.xxhash64("doc_id")).collect()]
+    clean = [r["text"] for r in rows if r["toxic"] == 0]
+    joined = [". ".join(clean[i : i + 100]) for i in range(0, 2000, 100)]
+    assert toxicity.drop_toxic(frame(spark, joined), model).count() >= 19
+    bad = frame(spark, [r["text"] for r in rows if r["toxic"] == 1])
+    worst = toxicity.score_documents(bad, model).orderBy(F.desc("sentence_score"), "doc_id").first().sentence
+    assert toxicity.drop_toxic(frame(spark, [f"{t}. {worst}. {clean[0]}" for t in joined]), model).count() == 0
+
+
 def test_labels_of_few_texts_with_many_copies_are_learned(spark):
     # Credentials and insults made up for the test.
     numbers = [(f"on {10**13 + i} at".encode(), 3, 14, 0) for i in range(300)]
