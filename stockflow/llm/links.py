@@ -10,6 +10,8 @@ from stockflow.session import stage
 
 #: Tasks that the rows of one key are dealt to.
 PARTS = 32
+#: Most bits of the table that tells which rows are listed: 16 MB, two million words.
+LISTED_BITS = 1 << 27
 
 
 def part_of(value: str) -> Column:
@@ -17,19 +19,37 @@ def part_of(value: str) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(PARTS))
 
 
-def least(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """The least ``value`` of each ``keys``, as ``name``, once for each ``part`` of the key.
+def ends(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The least and greatest ``value`` of each ``keys``, ``low`` and ``high``, once for each
+    ``part`` of the key that ``rows`` has.
 
-    Joined on the keys and ``part``, it reaches all rows of a key without bringing them
+    Joined on the keys and ``part``, they reach all rows of a key without bringing them
     together in one task.
     """
-    by_part = rows.groupBy(*keys, part_of(value).alias("part")).agg(F.min(value).alias(name))
-    return by_part.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
+    own = Window.partitionBy(*keys)
+    by_part = rows.groupBy(*keys, "part").agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    return by_part.withColumn("low", F.min("low").over(own)).withColumn("high", F.max("high").over(own))
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
     """``edges`` with ``low``, the least ``b`` of their ``a``."""
-    return edges.withColumn("part", part_of("b")).join(least(edges, ["a"], "b", "low"), ["a", "part"])
+    dealt = edges.withColumn("part", part_of("b"))
+    return dealt.join(ends(dealt, ["a"], "b").drop("high"), ["a", "part"])
+
+
+def listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with ``listed``: false where ``doc_id`` is none of ``ids``, and true where it
+    is one, or by chance looks like one.
+
+    A table of bits for hashes of all ids goes to every task, so that the many rows that
+    can't be meant stay where they are. It has at most ``LISTED_BITS`` bits.
+    """
+    size = min(LISTED_BITS, 1 << (16 * max(ids.count(), 64)).bit_length())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    word, bit = F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(pmod(xxhash64(doc_id), {size}L), 64) as int))")
+    words = ids.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.withColumn("word", word).join(F.broadcast(words), "word", "left")
+    return marked.withColumn("listed", F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))).drop("word", "bits")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -6,8 +6,14 @@ functions do. Values are cut into bands; documents that agree in a band are cand
 and every link is confirmed on the full sets.
 
 Groups of copies may be of any size. Equal sets are merged first. In each band's bucket
-only the link to its smallest document is tried, which joins most groups; what then still
-lies in different groups of a bucket is compared all with all, in blocks of bounded size.
+only the link to its smallest document is tried, which joins most groups. What then still
+lies in different groups of a bucket is compared all with all. Documents made from one
+template can crowd a bucket without being alike. Those are compared only if they share one
+of the rarest quarter of their shingles, and one more, as two sets that are similar enough
+always do.
+
+Texts stay where they are read. Only the shingle sets of documents that have to be compared
+are moved.
 """
 
 from __future__ import annotations
@@ -16,10 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm import text
+from stockflow.llm import links, text
 from stockflow.session import stage
 
 SHINGLE_WORDS = 5
@@ -29,8 +35,8 @@ SIMILARITY = 75
 BANDS, BAND_VALUES = 36, 5
 #: Members of a bucket, and shingles of theirs, that a block holds when all are compared.
 BLOCK, BLOCK_SHINGLES = 512, 1 << 19
-#: Parts that the copies of one set are dealt to.
-COPY_PARTS = 32
+#: Counters of how common shingles are.
+COUNTERS = 1 << 16
 #: Members that are compared with one copy of a document's set.
 FOLLOWERS = 128
 
@@ -96,55 +102,33 @@ def _signed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, brief binary")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of documents whose full sets are similar enough.
 
-    Partners of a document come in groups of bounded size, each with one copy of its text.
+    Partners of a document come in several groups if they are many, each with one copy of
+    its set.
     """
-    spread = F.pmod(F.xxhash64("b"), F.col("parts"))
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / FOLLOWERS).alias("parts"))
-    followers = pairs.join(parts, "a").select(F.col("b").alias("doc_id"), "a", spread.alias("part"), F.lit(1).alias("role"))
-    leaders = parts.select(F.col("a").alias("doc_id"), "a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(0).alias("role"))
-    needed = followers.unionByName(leaders)
+    dealt = pairs.withColumn("part", links.part_of("b"))
+    own = F.sum("n").over(Window.partitionBy("a"))
+    parts = dealt.groupBy("a", "part").agg(F.count("*").alias("n")).select("a", "part", F.pmod("part", F.ceil(own / FOLLOWERS)).alias("group"))
+    followers = dealt.join(parts, ["a", "part"]).select(F.col("b").alias("doc_id"), "a", "group", F.lit(1).alias("role"))
+    leaders = parts.select(F.col("a").alias("doc_id"), "a", "group", F.lit(0).alias("role")).distinct()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(0, np.uint64)
         for batch in batches:
-            for part in text.slices(batch, "text"):
-                hashes, first = shingles(part.column("text"))
-                linked = np.zeros(len(part), bool)
-                for i, role in enumerate(part.column("role").to_pylist()):
-                    other = hashes[first[i] : first[i + 1]]
-                    if role == 0:
-                        own = other.copy()
-                    else:
-                        shared = len(own) + len(other) - len(np.union1d(own, other))
-                        linked[i] = 100 * shared >= SIMILARITY * (len(own) + len(other) - shared)
-                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("doc_id")], ["a", "b"]).filter(pa.array(linked))
-
-    dealt = docs.select("doc_id", "text").join(needed, "doc_id").repartition("a", "part").sortWithinPartitions("a", "part", "role")
-    return dealt.select("a", "doc_id", "role", "text").mapInArrow(compare, "a long, b long")
+            linked = np.zeros(len(batch), bool)
+            for i, (role, held) in enumerate(zip(batch.column("role").to_pylist(), batch.column("shingles"), strict=True)):
+                other = np.frombuffer(held.as_buffer(), np.uint64)
+                if role == 0:
+                    own = other.copy()
+                else:
+                    shared = len(own) + len(other) - len(np.union1d(own, other))
+                    linked[i] = 100 * shared >= SIMILARITY * (len(own) + len(other) - shared)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("doc_id")], ["a", "b"]).filter(pa.array(linked))
 
-
-def components(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component``, the smallest id reachable over ``links`` (a, b).
-
-    Each round hangs every document, and its neighbours, on its smallest neighbour, which
-    shortens paths by half. No document's neighbours ever meet in one task.
-    """
-    edges = stage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    before = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        far = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        near = far.groupBy("a").agg(F.min("b").alias("low"))
-        moved = far.join(near, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")).select("e.*")
-        edges = stage(moved.where("a != b").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component"))
-        before = now
+    needed = followers.unionByName(leaders).join(sets, "doc_id").repartition("a", "group").sortWithinPartitions("a", "group", "role")
+    return needed.select("a", "doc_id", "role", "shingles").mapInArrow(compare, "a long, b long")
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -178,17 +162,55 @@ def _likely_members(members: DataFrame) -> DataFrame:
     return _in_blocks(members).groupBy("bucket", "i", "j").applyInArrow(compare, "bucket long, doc_id long").distinct()
 
 
-def _with_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``shingles`` of each text, eight bytes for each."""
+def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``shingles``, eight bytes for each, of ``wanted`` documents
+    and of some others."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.slices(batch, "text"):
                 hashes, first = shingles(part.column("text"))
                 sets = [hashes[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first)), pa.array(sets, pa.binary())], ["doc_id", "n_shingles", "shingles"])
+
+    chosen = links.listed(docs.select("doc_id", "text"), wanted).where("listed").select("doc_id", "text")
+    return stage(chosen.mapInArrow(collect, "doc_id long, n_shingles long, shingles binary"), "sets")
+
+
+def _by_rare_shingles(sets: DataFrame) -> DataFrame:
+    """``doc_id`` and, as ``bucket``, each of the rarest quarter of its shingles and one more.
+
+    How rare a shingle is, its counter tells. Several share one, but as all documents go by
+    the same counters, that only makes them compare more.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for held in batch.column("shingles"):
+                total += np.bincount(np.frombuffer(held.as_buffer(), np.uint64) % np.uint64(COUNTERS), minlength=COUNTERS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS)), pa.array(total)], ["counter", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(COUNTERS, np.int64)
+    total[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = []
+            for held in batch.column("shingles"):
+                own = np.frombuffer(held.as_buffer(), np.uint64)
+                lists.append(own[np.lexsort((own, total[own % np.uint64(COUNTERS)]))[: len(own) // 4 + 1]].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lists, pa.list_(pa.int64()))], ["doc_id", "buckets"])
+
+    return sets.select("doc_id", "shingles").mapInArrow(rarest, "doc_id long, buckets array<long>").select("doc_id", F.explode("buckets").alias("bucket"))
+
 
-    return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, shingles binary")
+def _of_several_groups(members: DataFrame) -> DataFrame:
+    """``members`` (bucket, doc_id, component) of buckets with more than one component."""
+    dealt = members.withColumn("part", links.part_of("doc_id"))
+    mixed = links.ends(dealt, ["bucket"], "component").where("low != high").select("bucket", "part")
+    return dealt.join(mixed, ["bucket", "part"]).drop("part")
 
 
 def _linked_members(members: DataFrame) -> DataFrame:
@@ -232,34 +254,40 @@ def find_groups(docs: DataFrame) -> DataFrame:
     """
     text.prepare(docs.sparkSession)
     every = stage(_signed(docs), "signatures")
-    full = every.where("n_shingles > 0 and doc_id is not null")
-    classes = full.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    # Any one set may have very many copies: they are spread over several keys.
-    spread = classes.where("n > 1").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPY_PARTS - 1).cast("long"))))
-    dealt = full.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)))
-    copies = stage(dealt.join(spread, ["set_a", "set_b", "n_shingles", "part"]).where("doc_id != first").select("doc_id", "first"), "copies")
-    single = full.join(copies, "doc_id", "left_anti")
-    banded = single.select("doc_id", F.explode("bands").alias("bucket"))
-    heads = banded.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head != tail").select("bucket", "head")
-    crowded = stage(banded.join(heads, "bucket"), "buckets")
+    full = every.where("n_shingles > 0 and doc_id is not null").withColumn("part", links.part_of("doc_id"))
+    identity = ["set_a", "set_b", "n_shingles"]
+    firsts = links.ends(full.select(*identity, "part", "doc_id"), identity, "doc_id").where("low != high")
+    copies = stage(full.select(*identity, "part", "doc_id").join(firsts, [*identity, "part"]).where("doc_id != low").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct(), "copies")
+    single = full.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
+    banded = single.select("doc_id", "part", F.explode("bands").alias("bucket"))
+    crowded = stage(banded.join(links.ends(banded, ["bucket"], "doc_id").where("low != high"), ["bucket", "part"]).select("bucket", "doc_id", F.col("low").alias("head")), "buckets")
+    sets = _sets(docs, crowded.select("doc_id").distinct()).dropDuplicates(["doc_id"])
     tried = crowded.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stage(_confirmed(tried, docs), "confirmed")
-    group = components(links)
-    member = crowded.join(group, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = member.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
-    open_members = member.join(mixed, "bucket").join(single.select("doc_id", "n_shingles", "brief"), "doc_id").dropDuplicates(["bucket", "doc_id"])
-    likely = stage(_likely_members(open_members), "likely")
-    sets = _with_sets(docs.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")).withColumn("n_shingles", F.expr("octet_length(shingles) div 8")).dropDuplicates(["doc_id"])
-    found = links.unionByName(_linked_members(likely.join(sets, "doc_id"))).unionByName(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-    group = components(found)
+    found = stage(_confirmed(tried, sets), "confirmed")
+    group = stage(links.components(found), "groups")
+
+    def with_group(members: DataFrame) -> DataFrame:
+        return members.join(group, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+
+    members = stage(_of_several_groups(with_group(crowded)).distinct(), "members")
+    sizes = members.groupBy("bucket").agg((F.count("*") > BLOCK).alias("large"))
+    large = members.join(sizes.where("large").select("bucket"), "bucket", "left_semi").select("doc_id").distinct()
+    rare = _of_several_groups(with_group(_by_rare_shingles(sets.join(large, "doc_id", "left_semi"))))
+    compared = members.join(sizes.where("not large").select("bucket"), "bucket", "left_semi").unionByName(rare)
+    brief = single.select("doc_id", "n_shingles", "brief").dropDuplicates(["doc_id"])
+    likely = stage(_likely_members(compared.join(brief, "doc_id")), "likely")
+    more = _linked_members(likely.join(sets, "doc_id"))
+    group = links.components(found.unionByName(more).unionByName(copies))
     component = F.coalesce("component", "doc_id")
     return every.select("doc_id", "n_shingles").join(group, "doc_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest ``doc_id`` of each group only, all columns as they are."""
-    gone = find_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = stage(find_groups(docs).where(~F.col("kept")).select("doc_id").distinct(), "duplicates")
+    marked = links.listed(docs, gone)
+    doubtful = marked.where("listed").join(gone, "doc_id", "left_anti")
+    return marked.where(~F.col("listed")).select(*docs.columns).unionByName(doubtful.select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -139,10 +139,10 @@ def find_groups(docs: DataFrame) -> DataFrame:
     ``doc_id`` is linked with nothing.
     """
     every = stage(fingerprint_documents(docs), "fingerprints")
-    known = every.where("doc_id is not null")
-    heads = stage(links.least(known, ["fingerprint"], "doc_id", "head"), "heads")
+    known = every.where("doc_id is not null").withColumn("part", links.part_of("doc_id"))
+    heads = stage(links.ends(known, ["fingerprint"], "doc_id").select("fingerprint", "part", F.col("low").alias("head")), "heads")
     again = known.groupBy("doc_id").agg(F.min("fingerprint").alias("x"), F.max("fingerprint").alias("y")).where("x != y").select("doc_id")
-    repeated = known.join(again, "doc_id").withColumn("part", links.part_of("doc_id")).join(heads, ["fingerprint", "part"]).select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    repeated = known.join(again, "doc_id").join(heads, ["fingerprint", "part"]).select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
     group = links.components(find_links(heads.select("fingerprint", "head").distinct()).unionByName(repeated))
     found = heads.join(group.withColumnRenamed("doc_id", "head"), "head", "left").select("fingerprint", "part", F.coalesce("component", "head").alias("component_id"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
