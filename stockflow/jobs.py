@@ -8,6 +8,7 @@ them in a fresh folder inside the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.config import RunConfig
-from stockflow.operators import diagnostics, movements, opening, ordering, records, scope, state
+from stockflow.operators import balances, coverage, diagnostics, movements, opening, ordering, payments, records, scope, state
 from stockflow.operators import rebuild as _rebuild
 from stockflow.plans import export as export_plan
+from stockflow.plans import history
 from stockflow.plans import rebuild as rebuild_plan
 from stockflow.session import apply_recommended_conf, new_work_dir, stage
 from stockflow.sinks.store import ReportStore, merge_into, merged_rows
@@ -27,6 +29,8 @@ from stockflow.sources.tenants import load_tenant_sources as _load_tenant_source
 DEFAULT_RUN = RunConfig(run_id="run-0001")
 # Ledger rows per tenant in one bounded export batch.
 DEFAULT_BATCH_ROWS = 100
+# When the runs of a history were made: at the turn of two years, and after everything.
+YEARLY_RUNS = (dt.datetime(2023, 1, 1), dt.datetime(2024, 1, 1), None)
 # Columns of the keyed report table that runs merge their records into.
 MERGED_SCHEMA = T.StructType(
     [T.StructField(n, T.LongType()) for n in ("tenant_id", "record_id", "ledger_id")]
@@ -343,7 +347,32 @@ def run_report(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) ->
     recs = export_plan.export_run(src, store, cfg)
     snap = export_plan.opening_snapshots(store).filter(F.col("run_id") == cfg.run_id)
     rejects = export_plan.run_rejects(store, cfg.run_id)
-    return diagnostics.run_report(src.tenants, recs, snap, rejects, cfg.default_vendor)
+    failed = export_plan.run_failures(store, cfg.run_id)
+    return diagnostics.run_report(src.tenants, recs, snap, rejects, cfg.default_vendor, failed)
+
+
+def insured_payment_totals(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Insurance settlement money of all committed runs, each retail document counted once."""
+    src, store = _src(spark, root), _store(spark)
+    export_plan.export_run(src, store, cfg)
+    return payments.insured_payment_totals(export_plan.committed_movement_records(store), src.ledger_doc, src.doc_lines)
+
+
+def acknowledged_history(
+    spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN, cuts: tuple[dt.datetime | None, ...] = YEARLY_RUNS
+) -> DataFrame:
+    """Ledger rows sent and left by successive runs, each made when ``cuts`` says."""
+    src, store = _src(spark, root), _store(spark)
+    for number, cut in enumerate(cuts, 1):
+        seen = src.ledger_doc if cut is None else src.ledger_doc.filter(F.col("create_time") < F.lit(cut))
+        export_plan.export_run(src.replace(ledger_doc=seen), store, replace(cfg, run_id=str(number)))
+    runs = spark.createDataFrame([(str(n), cut) for n, cut in enumerate(cuts, 1)], "run_id string, seen_before timestamp_ntz")
+    return history.acknowledged_history(src, store, runs)
+
+
+def stock_roll_forward(spark: SparkSession, root: str) -> DataFrame:
+    """Stock of each store and item by month, from opening stock and movements."""
+    return balances.stock_roll_forward(_src(spark, root))
 
 
 # ---- rebuild -------------------------------------------------------------
@@ -404,6 +433,14 @@ def rebuild_rejects(spark: SparkSession, root: str, mode: str = "auto", cfg: Run
     return _rebuild.rebuild_rejects(_rebuild.rebuild_feed_rows(_src(spark, root), mode, cfg))
 
 
+def rebuild_coverage(spark: SparkSession, root: str, mode: str = "auto", cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Ledger rows that a rebuild would lose or add, before anything is replaced."""
+    src = _src(spark, root)
+    rows = stage(_rebuild.rebuild_ledger(_rebuild.rebuild_feed_rows(src, mode, cfg)), "rebuilt-rows")
+    resolved = _rebuild.resolve_single_store(src.tenants, src.store_master, mode)
+    return coverage.rebuild_coverage(src, rows, resolved, cfg)
+
+
 def build_ledger(spark: SparkSession, root: str, mode: str = "auto", cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """New ledger headers and lines of the rebuilt tenants."""
     return _rebuild.build_ledger(_rebuild.rebuild_feed_rows(_src(spark, root), mode, cfg))

@@ -21,18 +21,23 @@ once committed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.config import RunConfig
-from stockflow.operators import movements, opening, ordering, records, state
+from stockflow.operators import movements, opening, ordering, records, scope, state
 from stockflow.schemas import L, RECORD_COMMON_COLUMNS, S, SETTLEMENT_COLUMNS, TS
 from stockflow.sinks.store import ReportStore
+from stockflow.sources import extracts
+from stockflow.sources.extracts import Failure
 from stockflow.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 ACK_SCHEMA = T.StructType(
     [
         T.StructField("ledger_id", L),
@@ -50,6 +55,9 @@ REJECT_SCHEMA = T.StructType(
         T.StructField("tenant_id", L),
     ]
 )
+FAILURE_SCHEMA = T.StructType(
+    [T.StructField("tenant_id", L), T.StructField("table_name", S), T.StructField("cause", S)]
+)
 MOVEMENT_RECORD_SCHEMA = T.StructType(
     [T.StructField("ledger_id", L), T.StructField("feed", S)]
     + [T.StructField(n, t) for n, t in RECORD_COMMON_COLUMNS + SETTLEMENT_COLUMNS]
@@ -136,16 +144,16 @@ def export_run(
     store: ReportStore,
     cfg: RunConfig,
     stop_before_commit: bool = False,
-    batch_size: int | None = None,
     deliver: Callable[[DataFrame], object] | None = None,
+    failures: Sequence[Failure] = (),
 ) -> DataFrame:
     """Run one export (see the module text) and return its committed records.
 
-    ``batch_size`` bounds the run to each tenant's oldest ``batch_size``
-    pending ledger rows (their fan-out records kept together); ``None`` sends
-    everything. ``deliver`` gets the written movement records before anything is
+    ``deliver`` gets the written movement records before anything is
     acknowledged; a retried run calls it again with the same records and ids, so it
-    has to replace what it delivered before. Returns :func:`run_records` of the run.
+    has to replace what it delivered before. ``failures`` are tenants whose data can't be
+    read, which ``src`` has to be without; they are kept with the run. Returns
+    :func:`run_records` of the run.
     """
     if not cfg.run_id:
         raise ValueError("an export run needs a run_id")
@@ -154,10 +162,9 @@ def export_run(
         return run_records(store, run_id)
     attempt = store.new_attempt()
 
+    store.write("failures", store.spark.createDataFrame(list(failures), FAILURE_SCHEMA).coalesce(1), run_id, attempt, partition_by=())
     _write_opening(src, store, cfg, run_id, attempt)
     rows = staged_rows(src, store, cfg)
-    if batch_size is not None:
-        rows = ordering.next_export_batch(rows.filter(F.col("reject_field").isNull()), batch_size)
     store.write("staged", rows, run_id, attempt, partition_by=())
     staged = store.spark.read.schema(rows.schema).parquet(store.path("staged", run_id, attempt))
 
@@ -225,6 +232,35 @@ def run_rejects(store: ReportStore, run_id: str) -> DataFrame:
     return store.read_committed("rejects", REJECT_SCHEMA, "export").filter(F.col("run_id") == run_id)
 
 
+def run_failures(store: ReportStore, run_id: str) -> DataFrame:
+    """Tenants that a run had to leave out, with the table that failed and the cause."""
+    return store.read_committed("failures", FAILURE_SCHEMA, "export").filter(F.col("run_id") == run_id)
+
+
+def export_extracts(spark: SparkSession, tenants: DataFrame, folder: str, store: ReportStore, cfg: RunConfig) -> DataFrame:
+    """Export from extracts landed tenant by tenant; one that can't be read stops no other.
+
+    Returns each tenant's ``status`` ('failed', 'skipped' or 'exported') and how many opening
+    and movement records were committed for it. Causes are logged and kept with the run
+    (:func:`run_failures`). No row of a failed tenant is acknowledged, so a later run over
+    its repaired extract sends everything.
+    """
+    ids = sorted(r["tenant_id"] for r in tenants.select("tenant_id").collect())
+    failures = extracts.find_failures(spark, folder, ids)
+    for failure in failures:
+        log.error("tenant %s can't be exported, as its %s is unreadable: %s", *failure)
+    export_run(extracts.read_extracts(spark, folder, tenants, failures), store, cfg, failures=failures)
+    out = scope.gate_tenants(tenants, cfg.default_vendor).select("tenant_id", "exported")
+    counted = ((opening_snapshots(store), "opening_records"), (committed_movement_records(store), "movement_records"))
+    for rows, name in counted:
+        own = rows.filter(F.col("run_id") == cfg.run_id).groupBy("tenant_id").agg(F.count(F.lit(1)).alias(name))
+        out = out.join(own, "tenant_id", "left")
+    failed = run_failures(store, cfg.run_id).select("tenant_id", F.lit(True).alias("_failed")).distinct()
+    status = F.when(F.col("_failed"), "failed").when(F.col("exported"), "exported").otherwise("skipped")
+    counts = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for _, name in counted]
+    return out.join(failed, "tenant_id", "left").select("tenant_id", status.alias("status"), *counts)
+
+
 def run_acknowledgements(store: ReportStore, run_id: str) -> DataFrame:
     return store.read_committed("acks", ACK_SCHEMA, "export").filter(F.col("run_id") == run_id)
 

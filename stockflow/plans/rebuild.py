@@ -83,6 +83,8 @@ def replace_ledger(src: Sources, store: ReportStore, cfg: RunConfig, mode: str =
     rows = rebuild.rebuild_ledger(rebuild.rebuild_feed_rows(src, mode, cfg))
     staged = _write_and_read(store, "rebuild_rows", rows, cfg.run_id, attempt)
     numbered = _write_and_read(store, "rebuild_numbered", rebuild.number_ledger_rows(staged), cfg.run_id, attempt)
+    # Tenants without a coded store keep their ledger; the run says which.
+    store.write("rebuild_skipped", resolved.filter(F.col("result") == "skip").select("tenant_id"), cfg.run_id, attempt, partition_by=())
     for name, df in rebuilt_tables(src, mode, cfg, numbered).items():
         store.write(f"rebuild_{name}", df.select(*TABLES[name].fieldNames()), cfg.run_id, attempt)
     store.commit(cfg.run_id, attempt, cfg.run_ts, kind="rebuild", tenants=tenants)
@@ -97,6 +99,14 @@ def rebuilt_rows(store: ReportStore, run_id: str) -> DataFrame:
     return store.spark.read.parquet(store.path("rebuild_rows", run_id, attempt))
 
 
+def skipped_tenants(store: ReportStore, run_id: str) -> DataFrame:
+    """Third-party tenants that a committed rebuild left as they were, having no coded store."""
+    attempt = store.committed_attempt(run_id, "rebuild")
+    if attempt is None:
+        raise ValueError(f"no committed rebuild {run_id}")
+    return store.spark.read.schema("tenant_id bigint").parquet(store.path("rebuild_skipped", run_id, attempt))
+
+
 def _write_and_read(store: ReportStore, table: str, df: DataFrame, run_id: str, attempt: str) -> DataFrame:
     store.write(table, df, run_id, attempt, partition_by=())
     return store.spark.read.schema(df.schema).parquet(store.path(table, run_id, attempt))

@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 
 from stockflow import jobs
-from stockflow.operators import movements_sql, rebuild_sql, records_sql, scope_sql
+from stockflow.operators import balances_sql, movements_sql, rebuild_sql, records_sql, scope_sql
 
 from .compare import diff, duck_bag, spark_bag
 from .conftest import duck, tables_root
 
 STATEMENTS = {}
-for module in (movements_sql, rebuild_sql, records_sql, scope_sql):
+for module in (balances_sql, movements_sql, rebuild_sql, records_sql, scope_sql):
     for attr in dir(module):
         if attr.endswith("_SQL") and not attr.startswith("_"):
             name = attr[: -len("_SQL")].lower()
