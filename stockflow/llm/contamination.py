@@ -12,16 +12,19 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import text
 
-#: Edits allowed for each byte of an item.
+#: Edits allowed for each character of an item.
 ERROR_RATE = 0.05
 #: Bytes of items that are looked for in one pass over the documents.
 ITEM_BYTES = 2 << 20
@@ -32,17 +35,41 @@ _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf
 _built: dict = {}
 
 
-def plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased letters and digits with one space between words; where each row begins;
-    and the place of every byte in the text it comes from."""
+@lru_cache(maxsize=1)
+def _characters() -> np.ndarray:
+    """For each character its small letter, itself, or a space if it belongs to no word.
+
+    Beyond this table are only rare ideographs.
+    """
+    kept = np.arange(0x30000, dtype=np.uint32)
+    for i, char in enumerate(map(chr, kept.tolist())):
+        small = char.lower()
+        kept[i] = 32 if unicodedata.category(char)[0] not in "LMN" else ord(small) if len(small) == 1 else i
+    return kept
+
+
+def plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Small letters and digits with one space between words; where each row begins; the
+    place of every character in the texts; and the characters of the texts.
+
+    Any other character, such as a quotation mark or dash of any kind, is a space.
+    """
     data, offset = text.utf8(texts)
-    own = text.ALPHANUMERIC[data]
+    source = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    offset = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offset]
+    known = _characters()
+    flat = np.where(source < len(known), known[np.minimum(source, len(known) - 1)], source)
+    own = flat != 32
     keep = own.copy()
     keep[1:] |= own[:-1]
-    cuts = offset[(offset > 0) & (offset < len(data))]
+    cuts = offset[(offset > 0) & (offset < len(flat))]
     keep[cuts] = own[cuts]
     place = np.flatnonzero(keep)
-    return np.where(own[place], text.LOWER[data[place]], np.uint8(32)), np.searchsorted(place, offset), place
+    return flat[place], np.searchsorted(place, offset), place, source
+
+
+def _string(characters: np.ndarray) -> str:
+    return characters.astype("<u4").tobytes().decode("utf-32-le")
 
 
 def _edits(item: str, passage: str, anchored: bool) -> Iterator[int]:
@@ -78,17 +105,12 @@ def distance(item: str, passage: str) -> tuple[int, int]:
 
 
 def _in_word(char: str) -> bool:
-    return unicodedata.category(char or " ")[0] in "LMN" and not _UNSPACED.match(char)
+    return char != " " and not _UNSPACED.match(char)
 
 
 def _between_words(body: str, at: int) -> bool:
-    """Whether no word goes on across place ``at`` of ``body``, whose characters are bytes."""
-    if at <= 0 or at >= len(body) or " " in body[at - 1 : at + 1]:
-        return True
-    if "\x80" <= body[at] < "\xc0":
-        return False
-    before, after = (x.encode("latin-1").decode(errors="ignore") for x in (body[max(0, at - 4) : at], body[at : at + 4]))
-    return not (_in_word(before[-1:]) and _in_word(after[:1]))
+    """Whether no word goes on across place ``at`` of ``body``."""
+    return at <= 0 or at >= len(body) or not (_in_word(body[at - 1]) and _in_word(body[at]))
 
 
 def _closest(item: str, body: str, begin: int, allowed: int) -> tuple[int, int, int] | None:
@@ -146,6 +168,35 @@ def _matches(automaton: ahocorasick.Automaton, items: list[tuple[int, str]], rat
     return best
 
 
+class _Search(NamedTuple):
+    """Items that are looked for in one pass, with their ids."""
+
+    items: list[tuple[int, str]]
+    token: str
+    rate: float
+
+    def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, int, str]]:
+        """Row, id, edits and passage of each item found."""
+        automaton = _automaton(self.token, self.items, self.rate)
+        flat, first, place, source = plain(texts)
+        for row, (a, b) in enumerate(zip(first, first[1:], strict=False)):
+            for number, (edits, begin, end) in _matches(automaton, self.items, self.rate, _string(flat[a:b])).items():
+                yield row, self.items[number][0], edits, _string(source[place[a + begin] : place[a + end - 1] + 1])
+
+
+def _searches(benchmark: DataFrame, rate: float, item_bytes: int) -> Iterator[Broadcast]:
+    """All items, in parts of bounded size that are sent to every task."""
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // item_bytes + 1
+    for part in range(parts):
+        rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).select("item_id", "text").toArrow()
+        flat, first, _, _ = plain(pa.chunked_array(rows["text"].chunks, pa.string()).combine_chunks() if rows.num_rows else pa.array([], pa.string()))
+        items = [(i, _string(flat[a:b]).strip()) for i, a, b in zip(rows["item_id"].to_pylist(), first, first[1:], strict=False)]
+        items = [x for x in items if x[1]]
+        if items:
+            yield benchmark.sparkSession.sparkContext.broadcast(_Search(items, os.urandom(8).hex(), rate))
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, *, rate: float = ERROR_RATE, item_bytes: int = ITEM_BYTES) -> DataFrame:
     """``doc_id``, ``item_id``, ``edits`` and ``passage`` of every item in every document.
 
@@ -157,40 +208,38 @@ def find_items(docs: DataFrame, benchmark: DataFrame, *, rate: float = ERROR_RAT
     """
     text.prepare(docs.sparkSession)
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, edits long, passage string"
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // item_bytes + 1
-    found = None
-    for part in range(parts):
-        rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).select("item_id", "text").toArrow().combine_chunks()
-        flat, first, _ = plain(pa.chunked_array(rows["text"].chunks, pa.string()).combine_chunks() if rows.num_rows else pa.array([], pa.string()))
-        items = [(i, flat[a:b].tobytes().decode("latin-1").strip()) for i, a, b in zip(rows["item_id"].to_pylist(), first, first[1:], strict=False)]
-        shared, token = docs.sparkSession.sparkContext.broadcast([x for x in items if x[1]]), os.urandom(8).hex()
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared, token=token) -> Iterator[pa.RecordBatch]:
-            items = shared.value
-            automaton = _automaton(token, items, rate)
-            for batch in batches if items else ():
+    item_type = benchmark.select("item_id").limit(0).toArrow().schema.field("item_id").type
+    found = docs.sparkSession.createDataFrame([], kinds)
+    for shared in _searches(benchmark, rate, item_bytes):
+
+        def search(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
                 for part in text.slices(batch, "text"):
-                    flat, first, place = plain(part.column("text"))
-                    data, _ = text.utf8(part.column("text"))
-                    row, item, edits, passage = [], [], [], []
-                    for r, (a, b) in enumerate(zip(first, first[1:], strict=False)):
-                        for number, (errors, begin, end) in _matches(automaton, items, rate, flat[a:b].tobytes().decode("latin-1")).items():
-                            row.append(r)
-                            item.append(items[number][0])
-                            edits.append(errors)
-                            passage.append(data[place[a + begin] : place[a + end - 1] + 1].tobytes().decode(errors="ignore"))
-                    yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row, pa.int64())), pa.array(item, rows.schema.field("item_id").type), pa.array(edits, pa.int64()), pa.array(passage, pa.string())], ["doc_id", "item_id", "edits", "passage"])
-
-        own = docs.select("doc_id", "text").mapInArrow(search, kinds)
-        found = own if found is None else found.unionAll(own)
+                    found = list(shared.value.matches(part.column("text")))
+                    row, item, edits, passage = zip(*found, strict=True) if found else [()] * 4
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row, pa.int64())), pa.array(item, item_type), pa.array(edits, pa.int64()), pa.array(passage, pa.string())], ["doc_id", "item_id", "edits", "passage"])
+
+        found = found.unionAll(docs.select("doc_id", "text").mapInArrow(search, kinds))
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item, all columns as they are."""
-    gone = find_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, rate: float = ERROR_RATE, item_bytes: int = ITEM_BYTES) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item, all columns as they are.
+
+    Each document is dropped by the task that reads it.
+    """
+    text.prepare(docs.sparkSession)
+    for shared in _searches(benchmark, rate, item_bytes):
+
+        def keep(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text.slices(batch, "text"):
+                    clean = np.ones(len(part), bool)
+                    clean[[row for row, *_ in shared.value.matches(part.column("text"))]] = False
+                    yield part.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs
 
 
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:

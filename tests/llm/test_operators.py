@@ -98,6 +98,15 @@ def test_items_are_found_as_whole_words_only(spark):
     assert found == {(1, 1): (0, "One"), (3, 1): (0, "one"), (4, 3): (0, "一个测试"), (5, 4): (1, f"{item}s"), (7, 4): (1, f"x{item}")}
 
 
+def test_items_are_found_whatever_their_quotes_and_capitals(spark):
+    item = "It's a test - \"the élan of rivers\" isn't what stones wanted, is it?"
+    texts = ["“It’s a test — “the Élan of rivers” isn’t what stones wanted, is it?”", "IT'S A TEST: «THE ÉLAN OF RIVERS» ISN'T WHAT STONES WANTED", "Its a test, the élan of stones"]
+    docs, items = frame(spark, texts), spark.createDataFrame([(1, item), (2, "ÉLAN OF RIVERS")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.edits, r.passage) for r in contamination.find_items(docs, items, item_bytes=40).collect()}
+    assert found == {(0, 1): (0, texts[0][1:-2]), (0, 2): (0, "Élan of rivers"), (1, 2): (0, "ÉLAN OF RIVERS")}
+    assert [r.doc_id for r in contamination.drop_contaminated(docs, items, item_bytes=40).collect()] == [2]
+
+
 def test_distance_equals_table():
     draw = random.Random(1)
     for _ in range(300):
