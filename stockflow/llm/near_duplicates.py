@@ -131,6 +131,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return needed.select("a", "doc_id", "role", "shingles").mapInArrow(compare, "a long, b long")
 
 
+def _with_total(members: DataFrame, *sums: str) -> DataFrame:
+    """``members`` with the number of them in their ``bucket``, ``all``, and its total of each
+    of ``sums``, as ``all_<name>``. No bucket meets in one task."""
+    dealt, own = members.withColumn("part", links.part_of("doc_id")), Window.partitionBy("bucket")
+    names = {"all": F.count("*"), **{f"all_{c}": F.sum(c) for c in sums}}
+    by_part = dealt.groupBy("bucket", "part").agg(*[v.alias(n) for n, v in names.items()])
+    totals = by_part.select("bucket", "part", *[F.sum(n).over(own).alias(n) for n in names])
+    return dealt.join(totals, ["bucket", "part"]).drop("part")
+
+
 def _in_blocks(members: DataFrame) -> DataFrame:
     """``members`` of each ``bucket`` in groups (i, j) in which any two of them meet.
 
@@ -138,11 +148,10 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     most, and each two blocks meet in a group of their own, so that groups stay small and no
     pair is left out.
     """
-    blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
-    sizes = members.groupBy("bucket").agg(blocks.alias("blocks"))
-    dealt = members.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    blocks = F.greatest(F.ceil(F.col("all") / BLOCK), F.ceil(F.col("all_n_shingles") / BLOCK_SHINGLES))
+    dealt = _with_total(members, "n_shingles").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return dealt.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("own", "other", "blocks")
+    return dealt.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("own", "other", "blocks", "all", "all_n_shingles")
 
 
 def _likely_members(members: DataFrame) -> DataFrame:
@@ -269,11 +278,10 @@ def find_groups(docs: DataFrame) -> DataFrame:
     def with_group(members: DataFrame) -> DataFrame:
         return members.join(group, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
 
-    members = stage(_of_several_groups(with_group(crowded)).distinct(), "members")
-    sizes = members.groupBy("bucket").agg((F.count("*") > BLOCK).alias("large"))
-    large = members.join(sizes.where("large").select("bucket"), "bucket", "left_semi").select("doc_id").distinct()
+    members = stage(_with_total(_of_several_groups(with_group(crowded)).distinct()), "members")
+    large = members.where(F.col("all") > BLOCK).select("doc_id").distinct()
     rare = _of_several_groups(with_group(_by_rare_shingles(sets.join(large, "doc_id", "left_semi"))))
-    compared = members.join(sizes.where("not large").select("bucket"), "bucket", "left_semi").unionByName(rare)
+    compared = members.where(F.col("all") <= BLOCK).drop("all").unionByName(rare)
     brief = single.select("doc_id", "n_shingles", "brief").dropDuplicates(["doc_id"])
     likely = stage(_likely_members(compared.join(brief, "doc_id")), "likely")
     more = _linked_members(likely.join(sets, "doc_id"))
