@@ -13,6 +13,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockflow.operators import ordering
 
@@ -95,3 +96,16 @@ def test_batch_plan_equals_ranks(spark, seed):
     ranks = brute_ledger_ranks(rows)
     got = {(r.tenant_id, r.ledger_id): r.batch_no for r in ordering.plan_export_batches(df, 9).collect()}
     assert got == {k: math.ceil(v / 9) for k, v in ranks.items()}
+
+
+def test_rows_of_one_day_are_numbered_in_ranges(spark):
+    rows = spark.range(20_000).select((F.col("id") % 10 == 0).cast("long").alias("tenant_id"), F.xxhash64("id").alias("key"), F.lit(1).alias("day"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = ordering.number_by_ranges(rows, ["tenant_id"], [F.col("day"), F.col("key")], "number")
+        assert found.select(F.input_file_name()).distinct().count() > 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for tenant in (0, 1):
+        got = [r.number for r in found.filter(F.col("tenant_id") == tenant).orderBy("key").collect()]
+        assert got == list(range(1, len(got) + 1))
