@@ -127,3 +127,20 @@ def plan_export_batches(records: DataFrame, n: int) -> DataFrame:
         F.ceil(F.col("ledger_rank") / F.lit(n)).cast("int").alias("batch_no"),
     )
     return records.join(ranks, ["tenant_id", "ledger_id"])
+
+
+def number_by_ranges(rows: DataFrame, groups: list[str], order: list[Column], id_col: str) -> DataFrame:
+    """``rows`` numbered from 1 within ``groups`` in the full ``order``.
+
+    Rows are dealt to tasks by sampled ranges of that order, so that a group, or a day,
+    that holds nearly all rows is numbered by many tasks. They are written once in order, and
+    each range goes on from the counts of those before it. ``groups`` are not NULL.
+    """
+    by = [*map(F.col, groups), *order]
+    place = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    placed = stage(rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumns(place), "ordered")
+    ranges = placed.groupBy(*groups, "_range").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    so_far = F.sum("_n").over(Window.partitionBy(*groups).orderBy("_range"))
+    starts = ranges.select(*groups, "_range", (so_far - F.col("_n") - F.col("_first") + 1).alias("_start"))
+    numbered = placed.join(starts, [*groups, "_range"])
+    return numbered.select(*rows.columns, (F.col("_row") + F.col("_start")).alias(id_col))

@@ -21,7 +21,7 @@ from stockflow.config import (
     RunConfig,
 )
 from stockflow.operators import scope
-from stockflow.operators.ordering import assign_ordered_ids
+from stockflow.operators.ordering import number_by_ranges
 from stockflow.schemas import DEC, REBUILD_FEED_COLUMNS, SUM_DEC
 from stockflow.sources.tables import Sources
 
@@ -376,15 +376,11 @@ def build_ledger(feed_rows: DataFrame) -> DataFrame:
 def number_ledger_rows(rows: DataFrame) -> DataFrame:
     """Ledger rows (:func:`rebuild_ledger`) numbered as headers and lines.
 
-    Numbering reads ``rows`` twice; a run passes rows it has already written.
+    Nearly all opening rows of a tenant can share one date, so rows are numbered by ranges.
     """
-    numbered = assign_ordered_ids(
-        rows,
-        ["tenant_id"],
-        [F.col("bill_type"), F.coalesce(F.col("busi_date"), F.lit("9999-12-31").cast("date"))],
-        [F.col("source_id").asc_nulls_last(), F.col("dept_id"), F.col("goods_id"), F.col("goods_qty")],
-        id_col="header_id",
-    )
+    day = F.coalesce(F.col("busi_date"), F.lit("9999-12-31").cast("date"))
+    order = [F.col("bill_type"), day, F.col("source_id").asc_nulls_last(), F.col("dept_id"), F.col("goods_id"), F.col("goods_qty")]
+    numbered = number_by_ranges(rows, ["tenant_id"], order, "header_id")
     return numbered.select(
         "tenant_id",
         "header_id",

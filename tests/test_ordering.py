@@ -103,7 +103,7 @@ def test_rows_of_one_day_are_numbered_in_ranges(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         found = ordering.number_by_ranges(rows, ["tenant_id"], [F.col("day"), F.col("key")], "number")
-        assert found.select(F.input_file_name()).distinct().count() > 4
+        assert len(found.inputFiles()) > 4
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     for tenant in (0, 1):
