@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.config import RunConfig
-from stockflow.operators import balances, coverage, diagnostics, movements, opening, ordering, payments, records, scope, state
+from stockflow.operators import balances, coverage, diagnostics, lots, margins, movements, opening, ordering, payments, records, scope, state
 from stockflow.operators import rebuild as _rebuild
 from stockflow.plans import export as export_plan
 from stockflow.plans import history
@@ -375,6 +375,16 @@ def stock_roll_forward(spark: SparkSession, root: str) -> DataFrame:
     return balances.stock_roll_forward(_src(spark, root))
 
 
+def fifo_sales_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and first-in-first-out cost of each store's sales, by item and month."""
+    return margins.fifo_sales_margin(_src(spark, root))
+
+
+def trace_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Where each lot of each item went, and what was sold of it, also after expiry."""
+    return lots.trace_lots(_src(spark, root))
+
+
 # ---- rebuild -------------------------------------------------------------
 
 

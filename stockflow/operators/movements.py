@@ -386,18 +386,16 @@ def attach_source_documents(src: Sources) -> DataFrame:
     )
 
 
+def classified_movements(src: Sources) -> DataFrame:
+    """Every distinct ledger row that matches a rule, with its feed, document and master data."""
+    linked = _with_goods_and_supplier(link_documents(_ledger_columns(src.ledger_doc), src), src)
+    return _classified(linked).filter(F.col("feed").isNotNull())
+
+
 def classify_movements(src: Sources) -> DataFrame:
     """Feed and bill type of every distinct ledger row that matches a rule."""
-    linked = _with_goods_and_supplier(link_documents(_ledger_columns(src.ledger_doc), src), src)
-    return (
-        _classified(linked)
-        .filter(F.col("feed").isNotNull())
-        .select(
-            "tenant_id",
-            "ledger_id",
-            F.regexp_replace("feed", f"^{FEED_PREFIX}", "").alias("feed"),
-            "bill_type",
-        )
+    return classified_movements(src).select(
+        "tenant_id", "ledger_id", F.regexp_replace("feed", f"^{FEED_PREFIX}", "").alias("feed"), "bill_type"
     )
 
 
