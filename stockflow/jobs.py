@@ -358,14 +358,32 @@ def insured_payment_totals(spark: SparkSession, root: str, cfg: RunConfig = DEFA
     return payments.insured_payment_totals(export_plan.committed_movement_records(store), src.ledger_doc, src.doc_lines)
 
 
+def _runs_over_time(src, store: ReportStore, cfg: RunConfig, cuts: tuple[dt.datetime | None, ...]) -> None:
+    """Runs '1', '2', ..., each over the ledger rows created before its cut (None: all)."""
+    for number, cut in enumerate(cuts, 1):
+        seen = src.ledger_doc if cut is None else src.ledger_doc.filter(F.col("create_time") < F.lit(cut))
+        export_plan.export_run(src.replace(ledger_doc=seen), store, replace(cfg, run_id=str(number)))
+
+
+def withdraw_export_run(
+    spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN, cuts: tuple[dt.datetime | None, ...] = YEARLY_RUNS
+) -> DataFrame:
+    """Records readers see after the second of several runs is withdrawn and one more run follows."""
+    src, store = _src(spark, root), _store(spark)
+    _runs_over_time(src, store, cfg, cuts)
+    store.withdraw("2")
+    export_plan.export_run(src, store, replace(cfg, run_id=str(len(cuts) + 1)))
+    return export_plan.sent_records(store).select(
+        "tenant_id", "record_id", "run_id", "ledger_id", "feed", "bill_type", "goods_code", "goods_qty", "money"
+    )
+
+
 def acknowledged_history(
     spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN, cuts: tuple[dt.datetime | None, ...] = YEARLY_RUNS
 ) -> DataFrame:
     """Ledger rows sent and left by successive runs, each made when ``cuts`` says."""
     src, store = _src(spark, root), _store(spark)
-    for number, cut in enumerate(cuts, 1):
-        seen = src.ledger_doc if cut is None else src.ledger_doc.filter(F.col("create_time") < F.lit(cut))
-        export_plan.export_run(src.replace(ledger_doc=seen), store, replace(cfg, run_id=str(number)))
+    _runs_over_time(src, store, cfg, cuts)
     runs = spark.createDataFrame([(str(n), cut) for n, cut in enumerate(cuts, 1)], "run_id string, seen_before timestamp_ntz")
     return history.acknowledged_history(src, store, runs)
 

@@ -97,8 +97,12 @@ def run_ledger(src: Sources) -> DataFrame:
 
 
 def highest_committed_ids(store: ReportStore) -> DataFrame:
-    """``(tenant_id, start)``: each tenant's highest committed movement record id."""
-    marks = store.read_committed("highwater", HIGHWATER_SCHEMA, "export")
+    """``(tenant_id, start)``: each tenant's highest committed movement record id.
+
+    Ids of withdrawn runs count, as whoever received their records must not get others
+    under the same ids.
+    """
+    marks = store.read_committed("highwater", HIGHWATER_SCHEMA, "export", withdrawn=True)
     return marks.groupBy("tenant_id").agg(F.max("max_record_id").alias("start"))
 
 
@@ -206,6 +210,11 @@ def run_records(store: ReportStore, run_id: str) -> DataFrame:
     return _result(committed_movement_records(store).filter(F.col("run_id") == run_id))
 
 
+def sent_records(store: ReportStore) -> DataFrame:
+    """The movement records of all committed runs in the run-result columns, with ``run_id``."""
+    return _result(committed_movement_records(store), "run_id")
+
+
 def _result(recs: DataFrame, *more: str) -> DataFrame:
     return recs.select(
         "tenant_id",

@@ -9,7 +9,8 @@ stock is one snapshot per run, movement records an append per run, and the
 acknowledgement table is the union of committed runs' acknowledgements.
 Ledger rebuilds are stored the same way and replace a tenant's ledger
 logically: readers take the latest committed rebuild of a rebuilt tenant
-instead of its source rows.
+instead of its source rows. A run that sent wrong records is withdrawn by one
+more marker, which hides everything it wrote at once.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("run_ts", T.TimestampNTZType()),
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("tenants", T.ArrayType(T.LongType())),
+        T.StructField("withdraws", T.ArrayType(T.StringType())),
     ]
 )
 PARTITION_FIELDS = [
@@ -77,8 +79,24 @@ class ReportStore:
         tenants: list[int] | None = None,
     ) -> None:
         """Write the commit marker of an attempt; call it after every other write."""
+        self._mark(run_id, attempt, kind, run_ts, tenants, None)
+
+    def withdraw(self, run_id: str, kind: str = "export") -> bool:
+        """Hide all that a committed run wrote; False if there is no such run to withdraw.
+
+        The marker names the withdrawn attempts and stays as a note of them. No file of any
+        run is touched. The run id can be used again.
+        """
+        marks = self.commits(kind).filter(F.col("run_id") == run_id).select("run_ts").collect()
+        if marks:
+            attempts = self._read("commits", COMMIT_SCHEMA, "json").filter((F.col("run_id") == run_id) & (F.col("kind") == kind))
+            names = [r["attempt"] for r in attempts.filter(F.col("withdraws").isNull()).select("attempt").collect()]
+            self._mark(run_id, self.new_attempt(), kind, marks[0]["run_ts"], None, names)
+        return bool(marks)
+
+    def _mark(self, run_id: str, attempt: str, kind: str, run_ts, tenants, withdraws) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        marker = self.spark.createDataFrame([(kind, run_ts, now, tenants)], COMMIT_SCHEMA)
+        marker = self.spark.createDataFrame([(kind, run_ts, now, tenants, withdraws)], COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(self.path("commits", run_id, attempt))
 
     # ---- reading -------------------------------------------------------
@@ -92,14 +110,23 @@ class ReportStore:
                 return self.spark.createDataFrame([], full)
             raise
 
-    def commits(self, kind: str | None = None) -> DataFrame:
-        """Committed attempts: one per kind and run id (the first to commit), with run_ts."""
+    def commits(self, kind: str | None = None, withdrawn: bool = False) -> DataFrame:
+        """Committed attempts: one per kind and run id (the first to commit), with run_ts.
+
+        ``withdrawn`` gives every committed attempt instead, those of withdrawn runs included.
+        """
         marks = self._read("commits", COMMIT_SCHEMA, "json")
         if kind is not None:
             marks = marks.filter(F.col("kind") == kind)
-        first = Window.partitionBy("kind", "run_id").orderBy("committed_at", "attempt")
+        if withdrawn:
+            return marks.filter(F.col("withdraws").isNull())
+        run = Window.partitionBy("kind", "run_id")
+        hidden = F.flatten(F.collect_list("withdraws").over(run))
+        marks = marks.withColumn("_hidden", hidden).filter(F.col("withdraws").isNull() & ~F.array_contains("_hidden", F.col("attempt")))
+        first = run.orderBy("committed_at", "attempt")
         return (
-            marks.withColumn("_n", F.row_number().over(first))
+            marks.drop("_hidden")
+            .withColumn("_n", F.row_number().over(first))
             .filter(F.col("_n") == 1)
             .drop("_n")
         )
@@ -109,9 +136,11 @@ class ReportStore:
         rows = self.commits(kind).filter(F.col("run_id") == run_id).select("attempt").collect()
         return rows[0]["attempt"] if rows else None
 
-    def read_committed(self, table: str, schema: T.StructType, kind: str | None = None) -> DataFrame:
+    def read_committed(
+        self, table: str, schema: T.StructType, kind: str | None = None, withdrawn: bool = False
+    ) -> DataFrame:
         """Rows of ``table`` from committed attempts only, with run_id and run_ts."""
-        marks = self.commits(kind).select("run_id", "attempt", "run_ts", "committed_at")
+        marks = self.commits(kind, withdrawn).select("run_id", "attempt", "run_ts", "committed_at")
         return self._read(table, schema).join(marks, ["run_id", "attempt"])
 
     def read_attempt(self, table: str, schema: T.StructType, run_id: str, attempt: str) -> DataFrame:

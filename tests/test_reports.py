@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockflow.config import RunConfig
 from stockflow.operators import balances, coverage, payments, rebuild
+from stockflow.operators.reconciliation import reconcile
 from stockflow.plans import export, history
 from stockflow.plans import rebuild as rebuild_plan
 from stockflow.session import new_work_dir
@@ -124,3 +125,44 @@ def test_unreadable_tenant_stops_no_other_and_is_sent_once_repaired(spark):
     assert export.run_acknowledgements(kept, "a").filter("tenant_id = 2").count() == 0
     second = export.export_extracts(spark, src.tenants, repaired, kept, RunConfig(run_id="b"))
     assert sorted(map(tuple, second.collect())) == [(1, "exported", 1, 0), (2, "exported", 1, 1), (3, "skipped", 0, 0)]
+
+
+def test_withdrawn_run_is_sent_again_under_new_ids(spark):
+    days = [dt.datetime(year, 6, 1) for year in (2022, 2023, 2024)]
+    t = base(
+        ledger_doc=[ledger(1, 10 + i, "StOf", 100 + i, busi=day) for i, day in enumerate(days)],
+        doc_lines=[line("war_stof", 1, 100 + i, 5) for i in range(3)],
+        doc_headers=[header("war_stof", 1, 5)],
+    )
+    src, kept = sources(spark, **t), reports(spark)
+    for run, day in enumerate(days, 1):
+        export.export_run(src.replace(ledger_doc=src.ledger_doc.filter(F.col("create_time") <= day)), kept, RunConfig(run_id=str(run)))
+    assert not kept.withdraw("9") and kept.withdraw("2") and not kept.withdraw("2")
+
+    def seen():
+        return sorted((r.run_id, r.ledger_id, r.record_id) for r in export.sent_records(kept).collect())
+
+    assert seen() == [("1", 10, 1), ("3", 12, 3)]
+    assert {r.run_id for r in export.run_acknowledgements(kept, "2").collect()} == set()
+    export.export_run(src, kept, RunConfig(run_id="4"))
+    assert seen() == [("1", 10, 1), ("3", 12, 3), ("4", 11, 4)]
+    # The last run is withdrawn and its id used again.
+    assert kept.withdraw("4")
+    export.export_run(src, kept, RunConfig(run_id="4"))
+    assert seen() == [("1", 10, 1), ("3", 12, 3), ("4", 11, 5)]
+
+
+def test_received_records_are_compared_with_what_was_sent(spark):
+    schema = "tenant_id long, record_id long, code string, money decimal(18,4)"
+    row = (Decimal(5),)
+    sent = [(1, 1, "a", *row), (1, 2, "a", *row), (1, 3, "", *row), (1, 4, "a", None), (1, 5, "a", *row), (2, 1, None, None)]
+    got = [(1, 2, "a", *row), (1, 2, "a", *row), (1, 3, None, *row), (1, 4, "a ", *row), (1, 5, "a", *row), (1, 5, "b", *row), (2, 1, "", None), (2, 9, "a", *row), (2, None, "a", *row)]
+    found = reconcile(spark.createDataFrame(sent, schema), spark.createDataFrame(got, schema)).collect()
+    assert {tuple(r[:2]): tuple(r[2:]) for r in found} == {
+        (1, 1): ("lost", 1, 0, []),
+        (1, 2): ("repeated", 1, 2, []),
+        (1, 4): ("altered", 1, 1, ["code", "money"]),
+        (1, 5): ("altered", 1, 2, ["code"]),
+        (2, 9): ("unknown", 0, 1, []),
+        (2, None): ("unknown", 0, 1, []),
+    }
