@@ -83,6 +83,7 @@ OPENING_SCHEMA = T.StructType(
         T.StructField("tenant_id", L),
     ]
 )
+REPLACED_SCHEMA = T.StructType([T.StructField("id", L), T.StructField("ledger_id", L), T.StructField("tenant_id", L)])
 MALFORMED_TEXT_MONEY = "malformed_text_money"
 
 
@@ -112,7 +113,7 @@ def staged_rows(src: Sources, store: ReportStore, cfg: RunConfig) -> DataFrame:
     return movements.movement_rows(src, cfg, ledger=run_ledger(src), acks=acks)
 
 
-def _opening_ids(src: Sources) -> DataFrame:
+def opening_ids(src: Sources) -> DataFrame:
     """Opening rows; they stay pending in later runs whichever feed sent them."""
     openings = run_ledger(src).filter(state.is_opening())
     return openings.select("tenant_id", F.col("id").alias("ledger_id"), F.lit(True).alias("_opening")).distinct()
@@ -183,7 +184,7 @@ def export_run(
     if deliver is not None:
         deliver(written)
     opened = store.read_attempt("opening", OPENING_SCHEMA, run_id, attempt)
-    sent = written.select("tenant_id", "ledger_id").distinct().join(_opening_ids(src), ["tenant_id", "ledger_id"], "left")
+    sent = written.select("tenant_id", "ledger_id").distinct().join(opening_ids(src), ["tenant_id", "ledger_id"], "left")
     acks = sent.select("tenant_id", "ledger_id", F.coalesce("_opening", F.lit(False)).alias("is_opening")).unionByName(
         opened.select("tenant_id", "ledger_id", F.lit(True).alias("is_opening"))
     )
@@ -201,8 +202,12 @@ def export_run(
 
 
 def committed_movement_records(store: ReportStore) -> DataFrame:
-    """Every committed movement record (49-column layout) with run_id and run_ts."""
-    return store.read_committed("movements", MOVEMENT_RECORD_SCHEMA, "export")
+    """Every committed movement record (49-column layout) with run_id and run_ts.
+
+    Records that a correction withdrew are left out (:mod:`stockflow.plans.corrections`).
+    """
+    replaced = store.read_committed("replaced", REPLACED_SCHEMA, "export").select("tenant_id", "id")
+    return store.read_committed("movements", MOVEMENT_RECORD_SCHEMA, "export").join(replaced, ["tenant_id", "id"], "left_anti")
 
 
 def run_records(store: ReportStore, run_id: str) -> DataFrame:
@@ -347,7 +352,7 @@ def drain_export_batches(src: Sources, store: ReportStore, cfg: RunConfig, n: in
     ranked = store.spark.read.schema(ranked.schema).parquet(store.path("ranked", plan, attempt))
     numbered = ordering.assign_record_ids(ranked, highest_committed_ids(store), first=("batch_no",))
     batch_of = ranked.select("tenant_id", "ledger_id", "batch_no").distinct()
-    batch_of = batch_of.join(_opening_ids(src), ["tenant_id", "ledger_id"], "left")
+    batch_of = batch_of.join(opening_ids(src), ["tenant_id", "ledger_id"], "left")
     ready = records.to_movement_records(numbered, src, cfg.run_date).join(batch_of, ["tenant_id", "ledger_id"])
     store.write("batches", ready.repartition("batch_no"), plan, attempt, partition_by=("batch_no",))
     ready = store.spark.read.schema(ready.schema).parquet(store.path("batches", plan, attempt))

@@ -107,7 +107,8 @@ class ReportStore:
             return reader.format(fmt).load(self.path(table))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return self.spark.createDataFrame([], full)
+                # Catalyst drops a relation without rows from the plan, and joins with it.
+                return self.spark.createDataFrame([], full).limit(0)
             raise
 
     def commits(self, kind: str | None = None, withdrawn: bool = False) -> DataFrame:
