@@ -23,6 +23,7 @@ from stockflow.plans import history
 from stockflow.plans import rebuild as rebuild_plan
 from stockflow.session import apply_recommended_conf, new_work_dir, stage
 from stockflow.sinks.store import ReportStore, merge_into, merged_rows
+from stockflow.sources import documents
 from stockflow.sources.tables import load_sources
 from stockflow.sources.tenants import load_tenant_sources as _load_tenant_sources
 
@@ -131,6 +132,14 @@ def export_movements(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RU
     return movements.export_movements(_src(spark, root), cfg)
 
 
+def export_landed_documents(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """All movement feeds, linked to documents that were landed in bucketed tables."""
+    src, folder = _src(spark, root), new_work_dir(spark, "documents")
+    name = folder.rsplit("/", 1)[-1].replace("-", "_")
+    documents.land_documents(src, folder, name)
+    return movements.export_movements(documents.landed_documents(src, name), cfg)
+
+
 def attach_source_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each movement ledger row with its source document line and header."""
     return movements.attach_source_documents(_src(spark, root))

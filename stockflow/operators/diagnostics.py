@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.config import MOVEMENT_FEEDS, OPENING_FEED, RunConfig
-from stockflow.operators import movements, opening, scope, state
+from stockflow.operators import movements, scope, state
 from stockflow.sources.tables import Sources
 
 RETAIL_FEEDS = ("export_sale", "export_sale_return")
@@ -62,45 +62,38 @@ def pending_backlog_by_reason(src: Sources, cfg: RunConfig = RunConfig()) -> Dat
 
     Rows: active rows (status 1) of exported tenants that are opening rows or
     not yet reported, and that neither the opening export nor a movement feed
-    reports. The first failing test names the reason.
+    reports. The first failing test names the reason. The ledger and its documents
+    are read once: each row is tested here by the rules that both exports apply.
     """
-    led = scope.distinct_ledger(
-        src.ledger_doc.filter(
-            (F.col("status") == 1)
-            & (state.is_opening() | ~F.col("yb_complete_flag").eqNullSafe(True))
-        )
-    ).join(scope.exported_tenants(src.tenants, cfg.default_vendor).select("tenant_id"), "tenant_id", "left_semi")
-    emitted = (
-        opening.export_opening_stock(src, cfg)
-        .select("tenant_id", "ledger_id")
-        .unionByName(movements.export_movements(src, cfg).select("tenant_id", "ledger_id"))
-        .distinct()
-    )
-    rows = movements._ledger_columns_all(led).join(emitted, ["tenant_id", "ledger_id"], "left_anti")
-    insured = scope.insured_goods(src.goods_mapping, cfg.scheme).withColumn("_insured", F.lit(True))
-    enrolled = (
-        scope.enrolled_stores(src.store_enrolment, src.store_master, cfg.scheme)
-        .select("tenant_id", F.col("store_id").alias("create_dept_id"))
-        .withColumn("_enrolled", F.lit(True))
+    opening_row, unreported = state.is_opening(), ~F.col("yb_complete_flag").eqNullSafe(True)
+    waiting = src.ledger_doc.filter((F.col("status") == 1) & (opening_row | unreported))
+    exported = scope.exported_tenants(src.tenants, cfg.default_vendor).select("tenant_id")
+    rows = movements._ledger_columns_all(waiting).join(exported, "tenant_id", "left_semi")
+    found = F.lit(True)
+    insured = scope.insured_goods(src.goods_mapping, cfg.scheme).withColumn("_insured", found)
+    hidden = scope.hidden_goods(src.tenants).withColumn("_hidden", found)
+    codes = scope.item_codes(src.goods_mapping).select("tenant_id", F.col("goods_id").alias("item_key")).distinct()
+    stores = scope.store_scope(src.store_enrolment, src.store_master, cfg.scheme).select(
+        "tenant_id", F.col("store_id").alias("create_dept_id"), "is_dept", found.alias("_enrolled")
     )
-    hidden = scope.hidden_goods(src.tenants).withColumn("_hidden", F.lit(True))
-    classified = movements.classify_movements(src).select("tenant_id", "ledger_id", F.lit(True).alias("_rule"))
     joined = (
-        rows.join(insured, ["tenant_id", "goods_id"], "left")
-        .join(enrolled, ["tenant_id", "create_dept_id"], "left")
+        movements.classify(movements.link_documents(rows, src), src)
+        .join(insured, ["tenant_id", "goods_id"], "left")
+        .join(stores, ["tenant_id", "create_dept_id"], "left")
         .join(hidden, ["tenant_id", "goods_id"], "left")
-        .join(classified, ["tenant_id", "ledger_id"], "left")
+        .join(codes.withColumn("_coded", found), ["tenant_id", "item_key"], "left")
     )
-    opening_row = state.is_opening()
+    retail, ruled = F.col("retail_flag").eqNullSafe(True), F.col("feed").isNotNull()
+    is_balance = opening_row & F.col("is_dept").eqNullSafe(True)
     reason = (
-        F.when(~opening_row & ~F.col("retail_flag").eqNullSafe(True), F.lit("not_retail"))
+        F.when(~opening_row & ~retail, F.lit("not_retail"))
         .when(F.col("_insured").isNull(), F.lit("not_insured"))
         .when(F.col("_enrolled").isNull(), F.lit("not_enrolled"))
         .when(F.col("_hidden").isNotNull(), F.lit("hidden"))
-        .when(~opening_row & F.col("_rule").isNull(), F.lit("no_rule"))
-        .otherwise(F.lit("no_record"))
+        .when(~opening_row & ~ruled, F.lit("no_rule"))
+        .when(~(is_balance | (unreported & retail & ruled & F.col("_coded").isNotNull())), F.lit("no_record"))
     )
-    return joined.select("tenant_id", "ledger_id", "come_from", reason.alias("reason"))
+    return joined.select("tenant_id", "ledger_id", "come_from", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def run_report(

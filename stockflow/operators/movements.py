@@ -178,6 +178,12 @@ def _headers(src: Sources, families: tuple[str, ...] = MOVEMENT_FAMILIES) -> Dat
     )
 
 
+def _link_family(reference: str) -> Column:
+    """The family to join on; rows without a ``reference`` get one of many labels that no document has."""
+    spread = F.pmod(F.xxhash64("ledger_id"), F.lit(UNLINKED_SPREAD)).cast("string")
+    return F.when(F.col(reference).isNull(), F.concat(F.lit("unlinked-"), spread)).otherwise(F.col("family"))
+
+
 def link_documents(
     ledger_rows: DataFrame, src: Sources, families: tuple[str, ...] = MOVEMENT_FAMILIES
 ) -> DataFrame:
@@ -186,21 +192,18 @@ def link_documents(
     Copies of a ledger row are removed here. Missing lines or headers leave
     their columns NULL. The ledger side is hash-partitioned on the line key
     before de-duplication, so removing copies and joining the lines share
-    one shuffle. Rows without a ``source_id`` can link to nothing; their
-    join family is an 'unlinked-N' label no line carries, spread over many
-    values, so they are dealt over many partitions instead of the one a
-    NULL key hashes to. ``families`` limits the document scans to the
-    families the ledger rows can point into.
+    one shuffle. Rows without a ``source_id`` can link to nothing, nor can rows
+    without a line find a header; their join family is an 'unlinked-N' label no
+    document carries, spread over many values, so they are dealt over many
+    partitions instead of the one a NULL key hashes to. ``families`` limits the
+    document scans to the families the ledger rows can point into.
     """
-    spread = F.pmod(F.xxhash64("ledger_id"), F.lit(UNLINKED_SPREAD)).cast("string")
-    link_family = F.when(F.col("source_id").isNull(), F.concat(F.lit("unlinked-"), spread)).otherwise(
-        F.col("family")
-    )
     key = ["tenant_id", "_link_family", "source_id"]
-    keyed = ledger_rows.withColumn("_link_family", link_family).repartition(*key).distinct()
+    keyed = ledger_rows.withColumn("_link_family", _link_family("source_id")).repartition(*key).distinct()
     lines = _lines(src, families).withColumnRenamed("family", "_link_family")
-    linked = keyed.join(lines, key, "left").drop("_link_family")
-    return linked.join(_headers(src, families), ["tenant_id", "family", "doc_id"], "left")
+    linked = keyed.join(lines, key, "left").withColumn("_link_family", _link_family("doc_id"))
+    headers = _headers(src, families).withColumnRenamed("family", "_link_family")
+    return linked.join(headers, ["tenant_id", "_link_family", "doc_id"], "left").drop("_link_family")
 
 
 def _ledger_columns_all(ledger: DataFrame) -> DataFrame:
@@ -215,6 +218,7 @@ def _ledger_columns_all(ledger: DataFrame) -> DataFrame:
         "goods_id",
         "create_dept_id",
         "retail_flag",
+        "yb_complete_flag",
         ledger_family().alias("family"),
     )
 
@@ -262,6 +266,11 @@ def _with_goods_and_supplier(linked: DataFrame, src: Sources) -> DataFrame:
     return out.join(suppliers, ["tenant_id", "supplier_key"], "left")
 
 
+def classify(linked: DataFrame, src: Sources) -> DataFrame:
+    """Linked ledger rows with item, supplier, and the feed they belong to (NULL: none)."""
+    return _classified(_with_goods_and_supplier(linked, src))
+
+
 def _reject_field() -> Column:
     """Which retail text money field is malformed ('both' for two), else NULL."""
     sb_bad = ~text_money_valid("yb_sb_money")
@@ -320,8 +329,7 @@ def movement_rows(
     )
     if acks is not None:
         rows = rows.join(acks.select("tenant_id", "ledger_id"), ["tenant_id", "ledger_id"], "left_anti")
-    linked = _with_goods_and_supplier(link_documents(rows, src, families), src)
-    classified = _classified(linked).filter(F.col("feed").isNotNull())
+    classified = classify(link_documents(rows, src, families), src).filter(F.col("feed").isNotNull())
     if feeds is not None:
         classified = classified.filter(F.col("feed").isin(*feeds))
     codes = scope.item_codes(src.goods_mapping).withColumnRenamed("goods_id", "item_key")
@@ -388,8 +396,8 @@ def attach_source_documents(src: Sources) -> DataFrame:
 
 def classified_movements(src: Sources) -> DataFrame:
     """Every distinct ledger row that matches a rule, with its feed, document and master data."""
-    linked = _with_goods_and_supplier(link_documents(_ledger_columns(src.ledger_doc), src), src)
-    return _classified(linked).filter(F.col("feed").isNotNull())
+    linked = link_documents(_ledger_columns(src.ledger_doc), src)
+    return classify(linked, src).filter(F.col("feed").isNotNull())
 
 
 def classify_movements(src: Sources) -> DataFrame:

@@ -354,7 +354,7 @@ def drain_export_batches(src: Sources, store: ReportStore, cfg: RunConfig, n: in
     batch_of = ranked.select("tenant_id", "ledger_id", "batch_no").distinct()
     batch_of = batch_of.join(opening_ids(src), ["tenant_id", "ledger_id"], "left")
     ready = records.to_movement_records(numbered, src, cfg.run_date).join(batch_of, ["tenant_id", "ledger_id"])
-    store.write("batches", ready.repartition("batch_no"), plan, attempt, partition_by=("batch_no",))
+    store.write("batches", ready, plan, attempt, partition_by=("batch_no",))
     ready = store.spark.read.schema(ready.schema).parquet(store.path("batches", plan, attempt))
 
     # A drain with nothing to send still has its snapshot and rejects to commit.

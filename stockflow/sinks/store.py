@@ -37,6 +37,9 @@ PARTITION_FIELDS = [
     T.StructField("attempt", T.StringType()),
 ]
 
+# Ids of one tenant that a merge rewrites together.
+MERGE_SPAN = 1_000_000
+
 
 class ReportStore:
     """Committed, retry-safe report tables under ``root`` (a shared folder)."""
@@ -64,7 +67,13 @@ class ReportStore:
         attempt: str,
         partition_by: tuple[str, ...] = ("tenant_id",),
     ) -> None:
-        """Write one attempt's rows of ``table``; an attempt folder is written once."""
+        """Write one attempt's rows of ``table``; an attempt folder is written once.
+
+        Rows of a partition are brought together first, or every task would write a file to
+        each; Spark splits partitions that are too large for one task.
+        """
+        if partition_by:
+            df = df.hint("rebalance", *[F.col(name) for name in partition_by])
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -197,34 +206,45 @@ def merge_into(
     staged: DataFrame,
     keys: list[str],
     version_id: str,
+    span: int = MERGE_SPAN,
 ) -> DataFrame:
     """Upsert ``staged`` into the keyed table ``table`` as a new committed version.
 
-    The new version holds the current version's rows whose key is not staged,
-    plus every staged row; a version id already committed is not merged again,
-    so repeating a merge never duplicates rows. Returns the current rows.
+    A staged row replaces the one with its key, if any; all others stay. The first of
+    ``keys`` is the tenant and the last an integer id. Rows are kept by tenant and range of
+    ``span`` ids, and a version holds only the ranges that staged keys fall into, so a merge
+    rewrites nothing else; ``span`` has to stay the same for a table. A version id already
+    committed is not merged again, so repeating a merge never duplicates rows. Returns the
+    current rows.
     """
-    schema = staged.schema
-    kind = f"merge:{table}"
-    current = _current_version(store, table, schema, kind)
+    schema, kind = staged.schema, f"merge:{table}"
     if store.committed_attempt(version_id, kind) is None:
         attempt = store.new_attempt()
-        merged = current.drop("run_id", "attempt").join(
-            staged.select(*keys).distinct(), keys, "left_anti"
-        ).unionByName(staged)
-        store.write(table, merged.select(*schema.fieldNames()), version_id, attempt)
+        part = [keys[0], "id_range"]
+        ranged = staged.withColumn("id_range", F.col(keys[-1]) - F.pmod(keys[-1], F.lit(span).cast("long")))
+        store.write(f"{table}_ranges", ranged.select(*part).distinct(), version_id, attempt, partition_by=())
+        touched = store.spark.read.schema(_ranges(schema, keys[0])).parquet(store.path(f"{table}_ranges", version_id, attempt))
+        kept = _current_rows(store, table, schema, keys[0]).join(touched, part, "left_semi")
+        merged = kept.join(staged.select(*keys).distinct(), keys, "left_anti").unionByName(ranged)
+        store.write(table, merged, version_id, attempt, partition_by=tuple(part))
         store.commit(version_id, attempt, _dt.datetime(1970, 1, 1), kind=kind)
-        current = _current_version(store, table, schema, kind)
-    return current.drop("run_id", "attempt")
+    return merged_rows(store, table, schema, keys[0])
 
 
-def merged_rows(store: ReportStore, table: str, schema: T.StructType) -> DataFrame:
+def merged_rows(store: ReportStore, table: str, schema: T.StructType, tenant: str = "tenant_id") -> DataFrame:
     """The current rows of a table that :func:`merge_into` has written."""
-    return _current_version(store, table, schema, f"merge:{table}").drop("run_id", "attempt")
+    return _current_rows(store, table, schema, tenant).select(*schema.fieldNames())
+
+
+def _ranges(schema: T.StructType, tenant: str) -> T.StructType:
+    return T.StructType([schema[tenant], T.StructField("id_range", T.LongType())])
 
 
-def _current_version(store: ReportStore, table: str, schema: T.StructType, kind: str) -> DataFrame:
-    marks = store.commits(kind)
-    latest = marks.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).limit(1)
-    rows = store._read(table, schema)
-    return rows.join(latest.select("run_id", "attempt"), ["run_id", "attempt"], "left_semi")
+def _current_rows(store: ReportStore, table: str, schema: T.StructType, tenant: str) -> DataFrame:
+    """Each id range as the last version that touched it wrote it, with ``id_range``."""
+    part = [tenant, "id_range"]
+    touched = store.read_committed(f"{table}_ranges", _ranges(schema, tenant), f"merge:{table}")
+    latest = touched.groupBy(*part).agg(F.max(F.struct("committed_at", "run_id", "attempt")).alias("_last"))
+    latest = latest.select(*part, "_last.run_id", "_last.attempt")
+    rows = store._read(table, T.StructType([*schema.fields, T.StructField("id_range", T.LongType())]))
+    return rows.join(latest, [*part, "run_id", "attempt"], "left_semi").drop("run_id", "attempt")

@@ -123,6 +123,26 @@ def test_ledger_is_shuffled_once_before_the_line_join(spark):
     shuffles = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan)
     keys = [tuple(re.sub(r"#\d+L?", "", k.strip()) for k in s.split(",")[:-1]) for s in shuffles]
     line_key = ("tenant_id", "_link_family", "source_id")
-    header_key = ("tenant_id", "family", "doc_id")
+    header_key = ("tenant_id", "_link_family", "doc_id")
     # One shuffle per side of each join; none of them repartitions the ledger again.
     assert sorted(keys) == sorted([line_key, line_key, header_key, header_key])
+
+
+def test_backlog_reads_ledger_and_documents_once(spark):
+    plan = formatted_plan(jobs.pending_backlog_by_reason(spark, tables_root("sf0.001")))
+    for table in ("ledger_doc", "doc_lines", "doc_headers"):
+        assert len(scans(plan, table)) == 1, table
+
+
+def test_landed_documents_are_not_shuffled(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = formatted_plan(jobs.export_landed_documents(spark, tables_root("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Bucketed: true") == 2
+    shuffles = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan)
+    keys = [tuple(re.sub(r"#\d+L?", "", k.strip()) for k in s.split(",")[:-1]) for s in shuffles]
+    # The ledger rows move once to the lines and once to the headers; neither of these moves.
+    assert keys.count(("tenant_id", "_link_family", "source_id")) == 1
+    assert keys.count(("tenant_id", "_link_family", "doc_id")) == 1

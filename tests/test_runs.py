@@ -17,6 +17,7 @@ from stockflow.operators import diagnostics, movements
 from stockflow.plans import export
 from stockflow.session import new_work_dir
 from stockflow.sinks.store import ReportStore, merge_into, merged_rows
+from stockflow.sources import documents
 from stockflow.sources.tenants import load_tenant_sources, read_manifest
 from stockflow.streaming import ledger as streaming
 
@@ -106,6 +107,41 @@ def test_merge_replaces_a_key_and_keeps_the_others(spark):
     assert sorted(map(tuple, got)) == [(1, 1, "a"), (1, 2, "new"), (1, 3, "d"), (2, 1, "c")]
 
 
+def test_merge_writes_only_the_ranges_it_touches(spark):
+    reports = ReportStore(spark, new_work_dir(spark, "runs"))
+    for version, rows in (("1", [(1, 1), (1, 25), (2, 1)]), ("2", [(1, 27)]), ("3", [(1, -1)])):
+        staged = spark.createDataFrame([(*row, version) for row in rows], "tenant_id long, record_id long, v string")
+        merge_into(reports, "merged", staged, ["tenant_id", "record_id"], version, span=10)
+    files = spark.read.parquet(reports.path("merged"))
+    written = files.groupBy("run_id", "tenant_id", "id_range").count().collect()
+    assert sorted(map(tuple, written)) == [(1, 1, 0, 1), (1, 1, 20, 1), (1, 2, 0, 1), (2, 1, 20, 2), (3, 1, -10, 1)]
+    got = merged_rows(reports, "merged", staged.schema).collect()
+    assert sorted(map(tuple, got)) == [(1, -1, "3"), (1, 1, "1"), (1, 25, "1"), (1, 27, "2"), (2, 1, "1")]
+
+
+def test_a_tenant_is_written_to_one_file_not_to_one_for_each_task(spark):
+    reports = ReportStore(spark, new_work_dir(spark, "runs"))
+    reports.write("rows", spark.range(0, 4000, 1, 8).select("id", (F.col("id") % 4).alias("tenant_id")), "a", "1")
+    rows = spark.read.parquet(reports.path("rows"))
+    assert (rows.count(), rows.select(F.input_file_name()).distinct().count()) == (4000, 4)
+
+
+def test_documents_are_landed_once_and_later_ones_added(spark):
+    lines = [line("war_stof", 1, 100 + i, 5) for i in range(3)]
+    t = base(
+        ledger_doc=[ledger(1, 10 + i, "StOf", 100 + i) for i in range(3)] + [ledger(1, 20, "StOf", None)],
+        doc_headers=[header("war_stof", 1, 5)],
+    )
+    folder = new_work_dir(spark, "documents")
+    name = folder.rsplit("/", 1)[-1].replace("-", "_")
+    for known in (2, 2, 3):
+        src = sources(spark, **t, doc_lines=lines[:known])
+        documents.land_documents(src, folder, name, buckets=4)
+        landed = documents.landed_documents(src, name)
+        assert landed.doc_lines.count() == known and landed.doc_headers.count() == 1
+        assert sorted(r.ledger_id for r in movements.export_movements(landed).collect()) == [10, 11, 12][:known]
+
+
 def test_late_tenant_is_landed_and_copies_are_not(spark):
     work = new_work_dir(spark, "late")
     reports = ReportStore(spark, f"{work}/landed")
