@@ -15,8 +15,10 @@ def _cell(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (decimal.Decimal, float, int)):
-        return round(float(v), 6)
+    if isinstance(v, float):
+        v = decimal.Decimal(repr(round(v, 6)))
+    if isinstance(v, (decimal.Decimal, int)):
+        return decimal.Decimal(v).normalize()
     if isinstance(v, _dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, _dt.date):
