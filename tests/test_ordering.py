@@ -76,6 +76,13 @@ def test_record_ids_equal_a_plain_sort(spark, seed):
     assert got == brute_record_ids(rows, start)
 
 
+def test_record_ids_go_on_from_slice_to_slice(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 5)
+    rows = generate(4)
+    got = {tuple(r)[:5]: r.record_id for r in ordering.assign_record_ids(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == brute_record_ids(rows, {})
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 @pytest.mark.parametrize("n", [1, 7, 40])
 def test_next_batch_equals_oldest_n_ledger_rows(spark, seed, n):

@@ -91,6 +91,20 @@ def test_stopped_drain_goes_on_until_nothing_is_left(spark, monkeypatch):
     assert reports.acknowledgements(export.ACK_SCHEMA).count() == 4
 
 
+def test_a_drain_of_many_batches_takes_few_runs(spark):
+    days = [dt.datetime(2023, 5, 1 + i) for i in range(12)]
+    t = base(
+        store_master=[store(1, 1, is_dept=False)],
+        ledger_doc=[ledger(1, 10 + i, "StOf", 100 + i, busi=d) for i, d in enumerate(days)],
+        doc_lines=[line("war_stof", 1, 100 + i, 50 + i) for i in range(12)],
+        doc_headers=[header("war_stof", 1, 50 + i, busi=d) for i, d in enumerate(days)],
+    )
+    reports = ReportStore(spark, new_work_dir(spark, "runs"))
+    got = export.drain_export_batches(sources(spark, **t), reports, RunConfig(run_id="a"), 1).collect()
+    assert sorted((r.ledger_id, r.batch_no, r.record_id) for r in got) == [(10 + i, 1 + i, 1 + i) for i in range(12)]
+    assert sorted(r.run_id for r in reports.commits().collect()) == ["a-b1", "a-b12", "a-b2", "a-b4", "a-b8"]
+
+
 def test_registered_drain_writes_and_acknowledges(spark, monkeypatch):
     stores, new = [], jobs._store
     monkeypatch.setattr(jobs, "_store", lambda session: stores.append(new(session)) or stores[-1])
