@@ -41,6 +41,19 @@ def test_opening_rows_are_sent_in_every_run_and_others_once(spark):
     assert min(r.record_id for r in second) > max(r.record_id for r in first)
 
 
+def test_only_documents_of_exported_tenants_are_linked(spark, monkeypatch):
+    t = base(
+        tenants=[tenant(1), tenant(2, third_party=1)],
+        ledger_doc=[ledger(1, 10, "StOf", 100)],
+        doc_lines=[line("war_stof", k, 100, 5) for k in (1, 2)],
+        doc_headers=[header("war_stof", k, 5) for k in (1, 2)],
+    )
+    seen, link = [], movements.link_documents
+    monkeypatch.setattr(movements, "link_documents", lambda rows, src, *more: seen.append(src) or link(rows, src, *more))
+    assert [r.ledger_id for r in movements.export_movements(sources(spark, **t)).collect()] == [10]
+    assert [[r.tenant_id for r in seen[0][name].collect()] for name in ("doc_lines", "doc_headers")] == [[1], [1]]
+
+
 def test_a_run_id_belongs_to_its_kind_of_run(spark):
     reports = ReportStore(spark, new_work_dir(spark, "runs"))
     reports.commit("x", "1", dt.datetime(2025, 1, 1), kind="rebuild", tenants=[1])
