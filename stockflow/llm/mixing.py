@@ -4,6 +4,7 @@ The mix is a sequence of slots of equally many words. Multiples of the golden ra
 evenly on the weights laid end to end, so every stretch of the sequence holds each source
 near its share. A source's documents are shuffled, laid end to end and cut into blocks of
 one slot each; its k-th slot takes its k-th block, and starts over when all are taken.
+Documents come in the order of the slots that take them first.
 
 Only DataFrame functions are used. Ranks and running sums are taken within hashed parts of
 a source plus the totals of the parts before, so that no source is sorted in one task.
@@ -56,7 +57,8 @@ def _cell(point: str) -> Column:
 
 
 def _schedule(spark: SparkSession, sources: DataFrame, slots: int, repeats: int, block: int) -> DataFrame:
-    """How often the slots take each block: ``number`` of the source, ``block``, ``uses``."""
+    """How often the slots take each block (``uses``), and by which one in each pass over
+    the source: ``number`` of the source, ``block``, ``slot0``, ``slot1``, ..."""
     line = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     end = F.sum("target").over(line) / F.sum("target").over(whole)
@@ -76,12 +78,15 @@ def _schedule(spark: SparkSession, sources: DataFrame, slots: int, repeats: int,
     rank = F.row_number().over(Window.partitionBy("number", "part").orderBy("id")) - 1 + F.col("offset")
     blocks = F.ceil(F.col("source_size") / block)
     ranked = drawn.join(offsets, ["number", "part"]).withColumn("rank", rank).where(F.col("rank") < blocks * repeats)
-    return ranked.groupBy("number", (F.col("rank") % blocks).alias("block")).agg(F.count("*").alias("uses"))
+    passes = F.floor(F.col("rank") / blocks)
+    slots_of = [F.min(F.when(passes == k, F.col("id"))).alias(f"slot{k}") for k in range(repeats)]
+    return ranked.groupBy("number", (F.col("rank") % blocks).alias("block")).agg(F.count("*").alias("uses"), *slots_of)
 
 
 def mix(docs: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, repeats: int = REPEATS, block: int = BLOCK_WORDS, seed: int = 1) -> DataFrame:
-    """``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` of the source
-    and ``taken``, the words that the mix takes of every row of ``docs``.
+    """``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` of the source,
+    ``taken``, the words that the mix takes of every row of ``docs``, and ``slots``, its places
+    in the mix: the first slot that takes of it in each pass over its source.
 
     A NULL or blank text has size 0 and nothing is taken of it. Documents without a source
     form one. The order depends on ``seed``, ``doc_id`` and size only, so a rerun gives the
@@ -100,21 +105,23 @@ def mix(docs: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, share: float = S
     laid = parted.withColumn("end", F.sum("size").over(within)).join(offsets, ["number", "part"]).select("row", "number", (F.col("offset") + F.col("end") - F.col("size")).alias("begin"), (F.col("offset") + F.col("end")).alias("end"))
     cut = laid.withColumn("block", F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor((F.col("end") - 1) / block))))
     words = F.least("end", (F.col("block") + 1) * block) - F.greatest("begin", F.col("block") * block)
-    taken = cut.join(_schedule(docs.sparkSession, sources, slots, repeats, block), ["number", "block"]).groupBy("row").agg(F.sum(words * F.col("uses")).alias("taken"))
-    return named.join(taken, "row", "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    places = F.array_compact(F.array(*[F.min(f"slot{k}") for k in range(repeats)]))
+    taken = cut.join(_schedule(docs.sparkSession, sources, slots, repeats, block), ["number", "block"]).groupBy("row").agg(F.sum(words * F.col("uses")).alias("taken"), places.alias("slots"))
+    return named.join(taken, "row", "left").select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("slots", F.array().cast("array<bigint>")).alias("slots"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as often as the mix takes them, all columns as they are.
+    """``docs`` as often and in the order that the mix takes them, all columns as they are.
 
     Documents stay whole: one that the mix takes in part is in it if that is at least half.
     A ``doc_id`` that several rows share counts by the first of them.
     """
-    times = mix(docs).where("size > 0").groupBy("doc_id").agg(F.max(F.floor(F.col("taken") / F.col("size") + 0.5)).alias("times")).where("times > 0")
-    rows = docs.select(F.col("doc_id"), F.struct(*docs.columns).alias("row")).join(times, "doc_id")
-    return rows.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select("row.*")
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    places = mix(docs).where("size > 0").groupBy("doc_id").agg(F.max(F.struct(times.alias("times"), "slots")).alias("of")).where("of.times > 0")
+    rows = docs.select(F.col("doc_id"), F.struct(*docs.columns).alias("row")).join(places, "doc_id")
+    return rows.select("doc_id", "row", F.explode(F.slice("of.slots", F.lit(1), F.col("of.times"))).alias("slot")).orderBy("slot", "doc_id").select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that the mix takes of every document."""
-    return mix(spark.read.parquet(f"{root}/documents.parquet")).select("doc_id", "size", "source_size", "target", "taken")
+    """Words that the mix takes of every document, and the slot that takes it first."""
+    return mix(spark.read.parquet(f"{root}/documents.parquet")).select("doc_id", "size", "source_size", "target", "taken", F.get("slots", F.lit(0)).alias("first_slot"))

@@ -248,6 +248,15 @@ def test_mix_meets_its_targets(docs):
     assert sorted(rows, key=lambda r: r.doc_id) == sorted(mixing.mix(docs.repartition(3)).collect(), key=lambda r: r.doc_id)
 
 
+def test_mix_takes_sources_in_turn(spark):
+    texts = [" ".join(["word"] * mixing.BLOCK_WORDS)] * 400
+    docs = frame(spark, texts).withColumn("source", F.when(F.col("doc_id") < 200, "a").otherwise("b"))
+    order = [r.source for r in mixing.mixed_documents(docs).collect()]
+    # Source a may be taken twice at most; b has what is left of about 600 documents.
+    assert order.count("a") == 400 and abs(len(order) - 600) <= 3
+    assert all(abs(order[:n].count("a") - n * 2 / 3) < 4 for n in range(len(order)))
+
+
 def test_fingerprints_merge_and_estimate(spark):
     a, b = prose(1, 3000), prose(2, 3000)
     row = spark.createDataFrame([(a, a + " " + b, None)], "a string, both string, none string")
