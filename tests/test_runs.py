@@ -48,9 +48,10 @@ def test_only_documents_of_exported_tenants_are_linked(spark, monkeypatch):
         doc_lines=[line("war_stof", k, 100, 5) for k in (1, 2)],
         doc_headers=[header("war_stof", k, 5) for k in (1, 2)],
     )
+    reports = ReportStore(spark, new_work_dir(spark, "runs"))
     seen, link = [], movements.link_documents
     monkeypatch.setattr(movements, "link_documents", lambda rows, src, *more: seen.append(src) or link(rows, src, *more))
-    assert [r.ledger_id for r in movements.export_movements(sources(spark, **t)).collect()] == [10]
+    assert [r.ledger_id for r in export.staged_rows(sources(spark, **t), reports, RunConfig()).collect()] == [10]
     assert [[r.tenant_id for r in seen[0][name].collect()] for name in ("doc_lines", "doc_headers")] == [[1], [1]]
 
 
