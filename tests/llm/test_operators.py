@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -237,6 +238,24 @@ def test_labels_of_few_texts_with_many_copies_are_learned(spark):
         assert sizes["de"] == 300 and 5 <= sizes["en"] <= 40
 
 
+def test_network_learns_from_findings_beyond_the_first(spark):
+    # Keys made up for the test. Those with a slash are never among the first findings.
+    draw = random.Random(8)
+    made = lambda letters, n: ["".join(draw.choices(letters, k=14)) for _ in range(n)]
+    rows = [(w, 0) for w in made("GHKLMN", 900)] + [(w, 1) for w in made("0123456789", 600)]
+    keys = spark.createDataFrame([(w[:7] + "/" + w[8:],) for w in made("GHKLMN", 1200)], "word string")
+    late = [r.word for r in keys.where("pmod(xxhash64(cast(word as binary), 5), 1 << 30) >= 1 << 29").collect()]
+    rows += [(w, 1) for w in late[50:]]
+    network = secrets.fit(spark.createDataFrame([(w.encode(), 0, 14, v) for w, v in rows], "window binary, skip long, size long, label long"), most=60, steps=100)
+
+    def taken(words):
+        codes, offset = secrets._codes(pa.array([w.encode() for w in words]), np.zeros(len(words), int), np.full(len(words), 14))
+        logit = secrets._logit(network.kernel, network.weight, codes, offset)
+        return (secrets._chance(network.scale[0] * logit + network.scale[1]) >= network.threshold[1]).mean()
+
+    assert taken(late[:50]) >= 0.9 and taken(made("GHKLMN", 50)) <= 0.1
+
+
 def test_mix_meets_its_targets(docs):
     mixed = mixing.mix(docs)
     rows = mixed.collect()
