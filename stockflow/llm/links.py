@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.session import stage
@@ -24,11 +24,12 @@ def ends(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     ``part`` of the key that ``rows`` has.
 
     Joined on the keys and ``part``, they reach all rows of a key without bringing them
-    together in one task.
+    together in one task. The parts of a key are noted as bits, so that rows move once.
     """
-    own = Window.partitionBy(*keys)
-    by_part = rows.groupBy(*keys, "part").agg(F.min(value).alias("low"), F.max(value).alias("high"))
-    return by_part.withColumn("low", F.min("low").over(own)).withColumn("high", F.max("high").over(own))
+    parts = F.bit_or(F.expr("shiftleft(1L, cast(part as int))"))
+    by_key = rows.groupBy(*keys).agg(F.min(value).alias("low"), F.max(value).alias("high"), parts.alias("parts"))
+    held = F.expr(f"filter(sequence(0L, {PARTS - 1}L), p -> getbit(parts, cast(p as int)) = 1)")
+    return by_key.select(*keys, F.explode(held).alias("part"), "low", "high")
 
 
 def _with_least(edges: DataFrame) -> DataFrame:

@@ -39,6 +39,8 @@ BLOCK, BLOCK_SHINGLES = 512, 1 << 19
 COUNTERS = 1 << 16
 #: Members that are compared with one copy of a document's set.
 FOLLOWERS = 128
+#: Bytes of text that a task cuts into shingles at a time.
+CUT_BYTES = 1 << 20
 
 _HASHES = BANDS * BAND_VALUES // 2
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, _HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -83,7 +85,7 @@ def _signed(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text.slices(batch, "text"):
+            for part in text.slices(batch, "text", CUT_BYTES):
                 hashes, first = shingles(part.column("text"))
                 size = np.diff(first)
                 full = size > 0
@@ -171,13 +173,27 @@ def _likely_members(members: DataFrame) -> DataFrame:
     return _in_blocks(members).groupBy("bucket", "i", "j").applyInArrow(compare, "bucket long, doc_id long").distinct()
 
 
+def _different_buckets(members: DataFrame, tried: DataFrame) -> DataFrame:
+    """``members`` (bucket, doc_id), each once, of one bucket among those with the same members.
+
+    Documents that are alike meet in many buckets, but have to be compared in one only, and
+    in none if they are two that were ``tried`` (a, b; a is smaller) before.
+    """
+    marks = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"mark_{i}") for i in range(2)]
+    ends = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")]
+    same = members.groupBy("bucket").agg(*marks, *ends).groupBy("mark_0", "mark_1", "low", "high", "n")
+    known = tried.select(F.col("a").alias("low"), F.col("b").alias("high"), F.lit(2).cast("long").alias("n"))
+    left = same.agg(F.min("bucket").alias("bucket")).join(known, ["low", "high", "n"], "left_anti")
+    return members.join(left.select("bucket"), "bucket", "left_semi")
+
+
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``shingles``, eight bytes for each, of ``wanted`` documents
     and of some others."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text.slices(batch, "text"):
+            for part in text.slices(batch, "text", CUT_BYTES):
                 hashes, first = shingles(part.column("text"))
                 sets = [hashes[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first)), pa.array(sets, pa.binary())], ["doc_id", "n_shingles", "shingles"])
@@ -222,8 +238,8 @@ def _of_several_groups(members: DataFrame) -> DataFrame:
     return dealt.join(mixed, ["bucket", "part"]).drop("part")
 
 
-def _linked_members(members: DataFrame) -> DataFrame:
-    """Compare the full sets of all ``members`` of each bucket.
+def _linked_members(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare the full ``sets`` of all ``members`` of each bucket.
 
     Returns a pair (a, b) for each member b that links connect to others in its group, a
     being the first of them, and not every link.
@@ -250,7 +266,9 @@ def _linked_members(members: DataFrame) -> DataFrame:
         b = np.flatnonzero(first != np.arange(len(doc)))
         return pa.table({"a": pa.array(doc[first[b]], pa.int64()), "b": pa.array(doc[b], pa.int64())})
 
-    return _in_blocks(members).groupBy("bucket", "i", "j").applyInArrow(connect, "a long, b long").distinct()
+    # Sets come last, as they are large and dealing out blocks moves all columns.
+    blocks = _in_blocks(members).join(sets.select("doc_id", "shingles"), "doc_id")
+    return blocks.groupBy("bucket", "i", "j").applyInArrow(connect, "a long, b long").distinct()
 
 
 def find_groups(docs: DataFrame) -> DataFrame:
@@ -270,7 +288,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
     single = full.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     banded = single.select("doc_id", "part", F.explode("bands").alias("bucket"))
     crowded = stage(banded.join(links.ends(banded, ["bucket"], "doc_id").where("low != high"), ["bucket", "part"]).select("bucket", "doc_id", F.col("low").alias("head")), "buckets")
-    sets = _sets(docs, crowded.select("doc_id").distinct()).dropDuplicates(["doc_id"])
+    held = _sets(docs, crowded.select("doc_id").distinct())
+    sets = held.dropDuplicates(["doc_id"])
     tried = crowded.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     found = stage(_confirmed(tried, sets), "confirmed")
     group = stage(links.components(found), "groups")
@@ -284,7 +303,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
     compared = members.where(F.col("all") <= BLOCK).drop("all").unionByName(rare)
     brief = single.select("doc_id", "n_shingles", "brief").dropDuplicates(["doc_id"])
     likely = stage(_likely_members(compared.join(brief, "doc_id")), "likely")
-    more = _linked_members(likely.join(sets, "doc_id"))
+    needed = links.listed(held, likely.select("doc_id").distinct()).where("listed").drop("listed").dropDuplicates(["doc_id"])
+    more = _linked_members(_different_buckets(likely, tried).join(brief.drop("brief"), "doc_id"), needed)
     group = links.components(found.unionByName(more).unionByName(copies))
     component = F.coalesce("component", "doc_id")
     return every.select("doc_id", "n_shingles").join(group, "doc_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))

@@ -238,6 +238,14 @@ def test_labels_of_few_texts_with_many_copies_are_learned(spark):
         assert sizes["de"] == 300 and 5 <= sizes["en"] <= 40
 
 
+def test_documents_that_meet_in_many_buckets_are_compared_once(spark):
+    groups = {1: [1, 2, 3], 2: [1, 2, 3], 3: [1, 2], 4: [4, 5], 5: [4, 5], 6: [1, 4]}
+    members = spark.createDataFrame([(b, d) for b, own in groups.items() for d in own], "bucket long, doc_id long")
+    tried = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    left = near_duplicates._different_buckets(members, tried).collect()
+    assert sorted((r.bucket, r.doc_id) for r in left) == [(1, 1), (1, 2), (1, 3), (4, 4), (4, 5), (6, 1), (6, 4)]
+
+
 def test_network_learns_from_findings_beyond_the_first(spark):
     # Keys made up for the test. Those with a slash are never among the first findings.
     draw = random.Random(8)
