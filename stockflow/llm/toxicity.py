@@ -38,6 +38,8 @@ LEAST_ADDED = 0.05
 LONG, LEAST_ODDS = 4, 0.01
 #: Length in bytes of the word beginnings that count as features besides whole words.
 BEGINNING = 4
+#: Bytes of text that a task cuts into words at a time. It needs about a hundred times as much memory.
+CUT_BYTES = 1 << 20
 
 _ENDS = np.zeros(256, np.int64)
 _ENDS[list(b".!?\n")] = 1
@@ -82,7 +84,7 @@ def _telling_features(sample: DataFrame, most: int, weight: tuple[float, float])
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text.slices(batch, "text"):
+            for part in text.slices(batch, "text", CUT_BYTES):
                 x = _features(part.column("text"))
                 row = np.searchsorted(x.first_sentence, x.sentence, "right") - 1
                 pairs = np.unique(np.stack([x.key.view(np.int64), row]), axis=1) if len(row) else np.zeros((2, 0), np.int64)
@@ -174,7 +176,7 @@ def fit(docs: DataFrame, labels: DataFrame | None = None, *, most: int = TRAININ
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text.slices(batch, "text"):
+            for part in text.slices(batch, "text", CUT_BYTES):
                 x = _features(part.column("text"))
                 at = np.minimum(np.searchsorted(chosen, x.key), len(chosen) - 1)
                 hit = np.unique(np.stack([x.sentence, at])[:, chosen[at] == x.key], axis=1)
@@ -231,7 +233,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text.slices(batch, "text"):
+            for part in text.slices(batch, "text", CUT_BYTES):
                 total, worst, top, x = _score(model, part.column("text"))
                 some = worst >= 0
                 number = (x.first_sentence[:-1] + worst)[some]
@@ -250,7 +252,7 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> D
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text.slices(batch, "text"):
+            for part in text.slices(batch, "text", CUT_BYTES):
                 yield part.filter(pa.array(_score(model, part.column("text"))[0] < threshold))
 
     return docs.mapInArrow(keep, docs.schema)

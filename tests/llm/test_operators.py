@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockflow.llm import contamination, fingerprints, language, lattice, likelihood, mixing, near_duplicates, secrets, token_files, toxicity, warc
+from stockflow.llm import contamination, fingerprints, language, lattice, likelihood, mixing, near_duplicates, secrets, text, token_files, toxicity, warc
 from stockflow.session import new_work_dir
 from tests.conftest import tables_root
 
@@ -246,6 +247,18 @@ def test_documents_that_meet_in_many_buckets_are_compared_once(spark):
     assert sorted((r.bucket, r.doc_id) for r in left) == [(1, 1), (1, 2), (1, 3), (4, 4), (4, 5), (6, 1), (6, 4)]
 
 
+def test_toxicity_of_a_large_batch_takes_little_memory():
+    texts = pa.RecordBatch.from_arrays([pa.array([prose(i, 150) for i in range(100)] * 80)], ["text"])
+    model = toxicity.Model(np.arange(9, dtype=np.uint64), np.zeros(9), -6.0, 1.0)
+    tracemalloc.start()
+    try:
+        for part in text.slices(texts, "text", toxicity.CUT_BYTES):
+            toxicity._score(model, part.column("text"))
+        assert tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_network_learns_from_findings_beyond_the_first(spark):
     # Keys made up for the test. Those with a slash are never among the first findings.
     draw = random.Random(8)
