@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm import links, text
@@ -133,32 +133,51 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return needed.select("a", "doc_id", "role", "shingles").mapInArrow(compare, "a long, b long")
 
 
-def _with_total(members: DataFrame, *sums: str) -> DataFrame:
-    """``members`` with the number of them in their ``bucket``, ``all``, and its total of each
-    of ``sums``, as ``all_<name>``. No bucket meets in one task."""
-    dealt, own = members.withColumn("part", links.part_of("doc_id")), Window.partitionBy("bucket")
-    names = {"all": F.count("*"), **{f"all_{c}": F.sum(c) for c in sums}}
-    by_part = dealt.groupBy("bucket", "part").agg(*[v.alias(n) for n, v in names.items()])
-    totals = by_part.select("bucket", "part", *[F.sum(n).over(own).alias(n) for n in names])
+def _with_total(members: DataFrame) -> DataFrame:
+    """``members`` with the number of them in their ``bucket``, ``all``. No bucket meets in one task."""
+    dealt = members.withColumn("part", links.part_of("doc_id"))
+    by_part = dealt.groupBy("bucket", "part").agg(F.count("*").alias("n"))
+    totals = by_part.select("bucket", "part", F.sum("n").over(Window.partitionBy("bucket")).alias("all"))
     return dealt.join(totals, ["bucket", "part"]).drop("part")
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """``members`` of each ``bucket`` in groups (i, j) in which any two of them meet.
+    """``members`` of each ``bucket`` in groups (i, j) in which any two of different components meet.
 
-    A bucket is cut into blocks of about ``BLOCK`` members and ``BLOCK_SHINGLES`` shingles at
-    most, and each two blocks meet in a group of their own, so that groups stay small and no
-    pair is left out.
+    The members of the bucket's largest component and all others are each cut into blocks of
+    about ``BLOCK`` members and ``BLOCK_SHINGLES`` shingles at most. Each two blocks meet in a
+    group of their own, other than two of the largest component, as its members are linked
+    already. So a large component is not repeated for the few documents beside it.
     """
-    blocks = F.greatest(F.ceil(F.col("all") / BLOCK), F.ceil(F.col("all_n_shingles") / BLOCK_SHINGLES))
-    dealt = _with_total(members, "n_shingles").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return dealt.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("own", "other", "blocks", "all", "all_n_shingles")
+    key = ["bucket", "component", "part"]
+    dealt = members.withColumn("part", links.part_of("doc_id"))
+    counts = dealt.groupBy(*key).agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    counts = counts.withColumn("own", F.sum("n").over(Window.partitionBy("bucket", "component")))
+    bucket = Window.partitionBy("bucket")
+    counts = counts.withColumn("main", F.col("component") == F.max(F.struct("own", "component")).over(bucket)["component"])
+
+    def blocks(where: Column) -> Column:
+        members, size = (F.coalesce(F.sum(F.when(where, F.col(c))).over(bucket), F.lit(0)) for c in ("n", "size"))
+        return F.greatest(F.ceil(members / BLOCK), F.ceil(size / BLOCK_SHINGLES), F.lit(1))
+
+    cut = counts.select(*key, "main", blocks(F.col("main")).alias("mains"), blocks(~F.col("main")).alias("others"))
+    own = F.pmod(F.xxhash64("doc_id"), F.when(F.col("main"), F.col("mains")).otherwise(F.col("others")))
+    placed = dealt.join(cut, key).withColumn("own", own)
+    mains, others = (F.sequence(F.lit(0).cast("long"), F.col(c) - 1) for c in ("mains", "others"))
+
+    def group(i: Column, j: Column) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"))
+
+    with_main = F.transform(mains, lambda k: group(k, F.col("own")))
+    apart = F.filter(others, lambda k: k != F.col("own"))
+    with_others = F.transform(apart, lambda k: group(-1 - F.least("own", k), F.greatest("own", k)))
+    groups = F.when(F.col("main"), F.transform(others, lambda k: group(F.col("own"), k))).otherwise(F.concat(with_main, with_others))
+    return placed.withColumn("group", F.explode(groups)).select(*members.columns, "group.i", "group.j")
 
 
 def _likely_members(members: DataFrame) -> DataFrame:
-    """``bucket`` and ``doc_id`` of members that, by their short signatures, may be linked to
-    one of another component in the bucket."""
+    """Members that, by their short signatures, may be linked to one of another component in
+    the bucket, without these signatures."""
 
     def compare(_: tuple, table: pa.Table) -> pa.Table:
         group, size = table["component"].to_numpy(), table["n_shingles"].to_numpy()
@@ -168,13 +187,13 @@ def _likely_members(members: DataFrame) -> DataFrame:
             at = np.flatnonzero((group != group[r]) & (100 * np.minimum(size, size[r]) >= SIMILARITY * np.maximum(size, size[r])))
             # Six standard deviations below the least similarity.
             likely[r] = ((brief[at] == brief[r]).mean(1) >= SIMILARITY / 100 - 6 * np.sqrt(0.1875 / (2 * _HASHES))).any()
-        return table.select(["bucket", "doc_id"]).filter(pa.array(likely))
+        return table.select(["bucket", "doc_id", "component", "n_shingles"]).filter(pa.array(likely))
 
-    return _in_blocks(members).groupBy("bucket", "i", "j").applyInArrow(compare, "bucket long, doc_id long").distinct()
+    return _in_blocks(members).groupBy("bucket", "i", "j").applyInArrow(compare, "bucket long, doc_id long, component long, n_shingles long").distinct()
 
 
 def _different_buckets(members: DataFrame, tried: DataFrame) -> DataFrame:
-    """``members`` (bucket, doc_id), each once, of one bucket among those with the same members.
+    """``members``, each once, of one bucket among those with the same members.
 
     Documents that are alike meet in many buckets, but have to be compared in one only, and
     in none if they are two that were ``tried`` (a, b; a is smaller) before.
@@ -239,7 +258,7 @@ def _of_several_groups(members: DataFrame) -> DataFrame:
 
 
 def _linked_members(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare the full ``sets`` of all ``members`` of each bucket.
+    """Compare the full ``sets`` of ``members`` of different components in each bucket.
 
     Returns a pair (a, b) for each member b that links connect to others in its group, a
     being the first of them, and not every link.
@@ -287,7 +306,10 @@ def find_groups(docs: DataFrame) -> DataFrame:
     copies = stage(full.select(*identity, "part", "doc_id").join(firsts, [*identity, "part"]).where("doc_id != low").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct(), "copies")
     single = full.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     banded = single.select("doc_id", "part", F.explode("bands").alias("bucket"))
-    crowded = stage(banded.join(links.ends(banded, ["bucket"], "doc_id").where("low != high"), ["bucket", "part"]).select("bucket", "doc_id", F.col("low").alias("head")), "buckets")
+    # Most buckets hold one document. Their rows need not move a second time.
+    shared = stage(links.ends(banded, ["bucket"], "doc_id").where("low != high"), "shared-buckets")
+    likely = links.listed(banded, shared.select("bucket"), "bucket").where("listed")
+    crowded = stage(likely.join(shared, ["bucket", "part"]).select("bucket", "doc_id", F.col("low").alias("head")), "buckets")
     held = _sets(docs, crowded.select("doc_id").distinct())
     sets = held.dropDuplicates(["doc_id"])
     tried = crowded.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
@@ -304,7 +326,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     brief = single.select("doc_id", "n_shingles", "brief").dropDuplicates(["doc_id"])
     likely = stage(_likely_members(compared.join(brief, "doc_id")), "likely")
     needed = links.listed(held, likely.select("doc_id").distinct()).where("listed").drop("listed").dropDuplicates(["doc_id"])
-    more = _linked_members(_different_buckets(likely, tried).join(brief.drop("brief"), "doc_id"), needed)
+    more = _linked_members(_different_buckets(likely, tried), needed)
     group = links.components(found.unionByName(more).unionByName(copies))
     component = F.coalesce("component", "doc_id")
     return every.select("doc_id", "n_shingles").join(group, "doc_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))

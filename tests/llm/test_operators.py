@@ -247,6 +247,22 @@ def test_documents_that_meet_in_many_buckets_are_compared_once(spark):
     assert sorted((r.bucket, r.doc_id) for r in left) == [(1, 1), (1, 2), (1, 3), (4, 4), (4, 5), (6, 1), (6, 4)]
 
 
+def test_large_component_is_not_repeated_for_the_few_beside_it(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    # Members and their components: a large one, and more than a block of others.
+    component = {d: 0 if d < 200 else d // 2 for d in range(230)}
+    for beside in (3, 30):
+        own = {d: c for d, c in component.items() if d < 200 + beside}
+        members = spark.createDataFrame([(7, d, c, 5) for d, c in own.items()], "bucket long, doc_id long, component long, n_shingles long")
+        groups = {}
+        for r in near_duplicates._in_blocks(members).collect():
+            groups.setdefault((r.i, r.j), []).append(r.doc_id)
+        met = {(a, b) for g in groups.values() for a in g for b in g}
+        assert all((a, b) in met for a in own for b in own if own[a] != own[b])
+        # Once for each block of the others.
+        assert sum(0 in g for g in groups.values()) == (1 if beside == 3 else 2)
+
+
 def test_toxicity_of_a_large_batch_takes_little_memory():
     texts = pa.RecordBatch.from_arrays([pa.array([prose(i, 150) for i in range(100)] * 80)], ["text"])
     model = toxicity.Model(np.arange(9, dtype=np.uint64), np.zeros(9), -6.0, 1.0)
