@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm import links, text
+from stockflow.operators.listing import listed
 from stockflow.session import stage
 
 SHINGLE_WORDS = 5
@@ -217,7 +218,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 sets = [hashes[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first)), pa.array(sets, pa.binary())], ["doc_id", "n_shingles", "shingles"])
 
-    chosen = links.listed(docs.select("doc_id", "text"), wanted).where("listed").select("doc_id", "text")
+    chosen = listed(docs.select("doc_id", "text"), wanted).where("listed").select("doc_id", "text")
     return stage(chosen.mapInArrow(collect, "doc_id long, n_shingles long, shingles binary"), "sets")
 
 
@@ -308,7 +309,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     banded = single.select("doc_id", "part", F.explode("bands").alias("bucket"))
     # Most buckets hold one document. Their rows need not move a second time.
     shared = stage(links.ends(banded, ["bucket"], "doc_id").where("low != high"), "shared-buckets")
-    likely = links.listed(banded, shared.select("bucket"), "bucket").where("listed")
+    likely = listed(banded, shared.select("bucket"), "bucket").where("listed")
     crowded = stage(likely.join(shared, ["bucket", "part"]).select("bucket", "doc_id", F.col("low").alias("head")), "buckets")
     held = _sets(docs, crowded.select("doc_id").distinct())
     sets = held.dropDuplicates(["doc_id"])
@@ -325,7 +326,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     compared = members.where(F.col("all") <= BLOCK).drop("all").unionByName(rare)
     brief = single.select("doc_id", "n_shingles", "brief").dropDuplicates(["doc_id"])
     likely = stage(_likely_members(compared.join(brief, "doc_id")), "likely")
-    needed = links.listed(held, likely.select("doc_id").distinct()).where("listed").drop("listed").dropDuplicates(["doc_id"])
+    needed = listed(held, likely.select("doc_id").distinct()).where("listed").drop("listed").dropDuplicates(["doc_id"])
     more = _linked_members(_different_buckets(likely, tried), needed)
     group = links.components(found.unionByName(more).unionByName(copies))
     component = F.coalesce("component", "doc_id")
@@ -335,7 +336,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest ``doc_id`` of each group only, all columns as they are."""
     gone = stage(find_groups(docs).where(~F.col("kept")).select("doc_id").distinct(), "duplicates")
-    marked = links.listed(docs, gone)
+    marked = listed(docs, gone)
     doubtful = marked.where("listed").join(gone, "doc_id", "left_anti")
     return marked.where(~F.col("listed")).select(*docs.columns).unionByName(doubtful.select(*docs.columns))
 

@@ -55,6 +55,25 @@ def test_only_documents_of_exported_tenants_are_linked(spark, monkeypatch):
     assert [[r.tenant_id for r in seen[0][name].collect()] for name in ("doc_lines", "doc_headers")] == [[1], [1]]
 
 
+def test_documents_of_reported_rows_are_not_linked_again(spark, monkeypatch):
+    t = base(
+        ledger_doc=[ledger(1, 10, "StOf", 100)],
+        doc_lines=[line("war_stof", 1, 100, 5)],
+        doc_headers=[header("war_stof", 1, 5)],
+    )
+    later = base(
+        ledger_doc=[*t["ledger_doc"], ledger(1, 11, "StOf", 101), ledger(1, 12, "StOf", None)],
+        doc_lines=[*t["doc_lines"], line("war_stof", 1, 101, 6)],
+        doc_headers=[*t["doc_headers"], header("war_stof", 1, 6)],
+    )
+    reports = ReportStore(spark, new_work_dir(spark, "runs"))
+    export.export_run(sources(spark, **t), reports, RunConfig(run_id="a"))
+    seen, link = [], movements.link_documents
+    monkeypatch.setattr(movements, "link_documents", lambda rows, src, *more: seen.append(src) or link(rows, src, *more))
+    assert [r.ledger_id for r in export.export_run(sources(spark, **later), reports, RunConfig(run_id="b")).collect()] == [11]
+    assert [[r.id for r in seen[0][name].collect()] for name in ("doc_lines", "doc_headers")] == [[101], [6]]
+
+
 def test_a_run_id_belongs_to_its_kind_of_run(spark):
     reports = ReportStore(spark, new_work_dir(spark, "runs"))
     reports.commit("x", "1", dt.datetime(2025, 1, 1), kind="rebuild", tenants=[1])
