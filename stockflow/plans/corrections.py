@@ -36,7 +36,7 @@ def _correct(src: Sources, store: ReportStore, cfg: RunConfig, attempt: str) ->
     current = export.committed_movement_records(store)
     reported = current.select("tenant_id", F.col("ledger_id").alias("id")).distinct()
     ledger = src.ledger_doc.join(reported, ["tenant_id", "id"], "left_semi").withColumn("yb_complete_flag", F.lit(False))
-    rows = movements.movement_rows(src, cfg, ledger=ledger).filter("reject_field is null")
+    rows = movements.movement_rows(src, cfg, ledger=ledger, pending_first=True).filter("reject_field is null")
     store.write("staged", rows, run_id, attempt, partition_by=())
     staged = spark.read.schema(rows.schema).parquet(store.path("staged", run_id, attempt))
 
