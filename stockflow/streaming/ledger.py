@@ -122,7 +122,7 @@ def export_batch(src: Sources, store: ReportStore, cfg: RunConfig, batch: DataFr
     attempt = store.new_attempt()
     store.write("stream_candidates", candidates, run_id, attempt)
     staged = store.read_attempt("stream_candidates", schema, run_id, attempt).select(*schema.fieldNames())
-    records = movements.export_movements(src, cfg, ledger=staged)
+    records = movements.export_movements(src, cfg, ledger=staged, pending_first=True)
     store.write("stream_records", records, run_id, attempt)
     written = store.read_attempt("stream_records", _record_schema(), run_id, attempt)
     still = staged.join(
