@@ -28,6 +28,8 @@ from stockflow.llm import text
 ERROR_RATE = 0.05
 #: Bytes of items that are looked for in one pass over the documents.
 ITEM_BYTES = 2 << 20
+#: Bytes of text that a task searches at a time. It needs about twenty times as much memory.
+CUT_BYTES = 1 << 20
 
 #: Characters of scripts that write words without spaces between them.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
@@ -214,7 +216,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, *, rate: float = ERROR_RAT
 
         def search(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in text.slices(batch, "text"):
+                for part in text.slices(batch, "text", CUT_BYTES):
                     found = list(shared.value.matches(part.column("text")))
                     row, item, edits, passage = zip(*found, strict=True) if found else [()] * 4
                     yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row, pa.int64())), pa.array(item, item_type), pa.array(edits, pa.int64()), pa.array(passage, pa.string())], ["doc_id", "item_id", "edits", "passage"])
@@ -233,7 +235,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, rate: float = ER
 
         def keep(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in text.slices(batch, "text"):
+                for part in text.slices(batch, "text", CUT_BYTES):
                     clean = np.ones(len(part), bool)
                     clean[[row for row, *_ in shared.value.matches(part.column("text"))]] = False
                     yield part.filter(pa.array(clean))

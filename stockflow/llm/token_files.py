@@ -34,6 +34,8 @@ END = 1
 BLOCK = 1024
 #: Blocks that are read at a time.
 READ_BLOCKS = 1024
+#: Bytes of text that a task encodes at a time.
+CUT_BYTES = 1 << 20
 
 #: Selector s packs COUNT[s] ids of WIDTH[s] bits; selector 0 is an escape.
 COUNT = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -172,7 +174,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, folder: str, *, end: int = EN
                 words += len(own)
 
             for batch in batches:
-                for part in text.slices(batch, "text"):
+                for part in text.slices(batch, "text", CUT_BYTES):
                     ids, many = _token_ids(shared.value, part.column("text"), end)
                     ids = np.concatenate([rest, ids.astype(np.uint64)])
                     full = len(ids) // BLOCK * BLOCK

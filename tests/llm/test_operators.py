@@ -275,6 +275,20 @@ def test_toxicity_of_a_large_batch_takes_little_memory():
         tracemalloc.stop()
 
 
+def test_search_and_encoding_of_a_large_batch_take_little_memory():
+    texts = pa.RecordBatch.from_arrays([pa.array([prose(i, 150) for i in range(100)] * 80)], ["text"])
+    known = vocabulary()
+    steps = ((contamination.CUT_BYTES, contamination.plain), (token_files.CUT_BYTES, lambda part: token_files._token_ids(known, part, 1)))
+    for size, work in steps:
+        tracemalloc.start()
+        try:
+            for part in text.slices(texts, "text", size):
+                work(part.column("text"))
+            assert tracemalloc.get_traced_memory()[1] < 60 << 20
+        finally:
+            tracemalloc.stop()
+
+
 def test_network_learns_from_findings_beyond_the_first(spark):
     # Keys made up for the test. Those with a slash are never among the first findings.
     draw = random.Random(8)
