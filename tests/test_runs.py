@@ -26,6 +26,18 @@ from .test_cases import base
 from .tiny import enrol, frame, header, ledger, line, mapping, sources, store, tenant
 
 
+def test_acknowledged_rows_are_dealt_once(spark, capsys):
+    key = "tenant_id long, ledger_id long"
+    # Ledger rows 10 and 11 are opening rows; a movement feed sent 11, and two records of 12.
+    written, opened = (spark.createDataFrame([(1, i) for i in ids], key) for ids in ((11, 12, 12), (10,)))
+    openings = spark.createDataFrame([(1, 10, True), (1, 11, True), (1, 13, True)], f"{key}, _opening boolean")
+    acks = export.acknowledged(written, opened, openings)
+    acks.explain()
+    # Once for the records and once for the opening rows that they are compared with.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert sorted(acks.collect()) == [(1, 10, True), (1, 11, True), (1, 12, False)]
+
+
 def test_opening_rows_are_sent_in_every_run_and_others_once(spark):
     # Without a department, the opening row is sent by a movement feed.
     t = base(
